@@ -14,14 +14,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.operators import extract as X
+from gleaner.operators import fetch as FE
 from gleaner.operators import html as H
 from gleaner.operators import pairing as P
 from gleaner.operators import report as R
+from gleaner.operators import urls as UR
+from gleaner.plans import download as D
 from gleaner.plans import listing as L
 from gleaner.profile import DEFAULT_PROFILE
 from gleaner.session import work_dir
 from gleaner.sources import archive as A
 from gleaner.sources import csv as C
+from gleaner.sources import urllist as U
 from gleaner.sources.tables import Harvest
 
 
@@ -177,3 +181,100 @@ def venue_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 def approx_check_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_check_quantiles(_listing_rows(spark, folder))
 
+
+
+# ---- URL lists -----------------------------------------------------------------
+
+def _urls(spark: SparkSession, folder: str) -> DataFrame:
+    return U.read_url_list(Harvest(spark, folder).url_lines)
+
+
+def read_url_list(spark: SparkSession, folder: str) -> DataFrame:
+    return _urls(spark, folder)
+
+
+def url_list_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return U.url_list_rejects(Harvest(spark, folder).url_lines)
+
+
+def write_url_list(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(work_dir(spark, "url-lists"), "lists")
+    U.write_url_list(_urls(spark, folder), path)
+    return U.written_lines(spark, path)
+
+
+def url_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    return UR.url_occurrences(_urls(spark, folder))
+
+
+def approx_distinct_venues(spark: SparkSession, folder: str) -> DataFrame:
+    return UR.approx_distinct_venues(_urls(spark, folder))
+
+
+def approx_top_venues(spark: SparkSession, folder: str) -> DataFrame:
+    return UR.approx_top_venues(_urls(spark, folder))
+
+
+# ---- fetching ------------------------------------------------------------------
+
+FETCH_COLUMNS = ["id", "url", "final_url", "http_status", "html", "status", "error"]
+
+
+def fetch_pages(spark: SparkSession, folder: str, attempt: int = 1, rule: str = "lenient") -> DataFrame:
+    h = Harvest(spark, folder)
+    return FE.fetch_pages(_urls(spark, folder), h.responses, attempt, rule).select(*FETCH_COLUMNS)
+
+
+def download_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the download job (archive, manifest, totals) and return its results."""
+    h = Harvest(spark, folder)
+    return D.run_download(spark, _urls(spark, folder), h.responses,
+                          work_dir(spark, "download"))["results"]
+
+
+def resume_download(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    out = D.resume_download(spark, _urls(spark, folder), h.responses, work_dir(spark, "resume"))
+    return out["results"]
+
+
+def _first_attempt(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return FE.fetch_pages(_urls(spark, folder), h.responses, 1, "lenient")
+
+
+def fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.status_totals(_first_attempt(spark, folder))
+
+
+def error_samples(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return FE.error_samples(_first_attempt(spark, folder), n)
+
+
+def fetch_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.fetch_failure_report(_first_attempt(spark, folder))
+
+
+def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.retry_queue(_urls(spark, folder), Harvest(spark, folder).responses)
+
+
+def merge_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.merge_attempts(_urls(spark, folder), Harvest(spark, folder).responses)
+
+
+def retry_until_settled(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.retry_until_settled(_urls(spark, folder), Harvest(spark, folder).responses)
+
+
+def write_page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(work_dir(spark, "archive"), "archive")
+    A.write_page_archive(_first_attempt(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def write_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(work_dir(spark, "manifest"), "manifest")
+    ok = FE.with_archive_names(_first_attempt(spark, folder)).where("status = 'success'")
+    A.write_manifest(ok, path)
+    return spark.read.schema("id bigint, filename string, url string, quick_name string").json(path)
