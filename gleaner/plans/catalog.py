@@ -12,13 +12,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gleaner.operators import crawl as CR
 from gleaner.operators import extract as X
 from gleaner.operators import fetch as FE
 from gleaner.operators import html as H
 from gleaner.operators import pairing as P
 from gleaner.operators import report as R
 from gleaner.operators import urls as UR
+from gleaner.plans import collect as CO
 from gleaner.plans import download as D
 from gleaner.plans import listing as L
 from gleaner.profile import DEFAULT_PROFILE
@@ -278,3 +281,92 @@ def write_manifest(spark: SparkSession, folder: str) -> DataFrame:
     ok = FE.with_archive_names(_first_attempt(spark, folder)).where("status = 'success'")
     A.write_manifest(ok, path)
     return spark.read.schema("id bigint, filename string, url string, quick_name string").json(path)
+
+
+# ---- crawls --------------------------------------------------------------------
+
+def _states(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.page_states(Harvest(spark, folder).result_snapshots)
+
+
+def _kept(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return CR.cut_crawl(CR.page_states(h.result_snapshots), h.searches)
+
+
+def harvest_links(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.harvest_links(_states(spark, folder))
+
+
+def listing_state(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.listing_state(_states(spark, folder))
+
+
+def top_links(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return CR.top_links(CR.harvest_links(_states(spark, folder)), k)
+
+
+def detect_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.detect_stalls(_states(spark, folder)).select(
+        "crawl_id", "seq", "first_href", "repeat_count", "stalled")
+
+
+def cut_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    return _kept(spark, folder).select("crawl_id", "seq", "stop_reason")
+
+
+def crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.crawl_progress(_kept(spark, folder))
+
+
+def number_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.number_urls(_kept(spark, folder))
+
+
+def estimate_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.estimate_depth(_states(spark, folder))
+
+
+def crawl_report(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    states = CR.page_states(h.result_snapshots)
+    path = os.path.join(work_dir(spark, "crawl-states"), "states")
+    states.write.mode("overwrite").parquet(path)
+    states = spark.read.parquet(path)
+    return CR.crawl_report(states, CR.cut_crawl(states, h.searches))
+
+
+def plan_listing_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.plan_listing_urls(Harvest(spark, folder).searches)
+
+
+def snapshot_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.snapshot_quality(Harvest(spark, folder).result_snapshots)
+
+
+def collect_url_list(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return CO.collect_url_list(spark, h.result_snapshots, h.searches, work_dir(spark, "collect"))
+
+
+def collect_and_download(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return CO.collect_and_download(spark, h.result_snapshots, h.searches, h.responses,
+                                   work_dir(spark, "collect-download"))["results"]
+
+
+def redirect_report(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    links = CR.number_urls(CR.cut_crawl(CR.page_states(h.result_snapshots), h.searches))
+    res = CO.fetch_with_retry(links, h.responses)
+    harvested = links.select("id", F.col("url").alias("requested_url"))
+    ok = res.where(F.col("status") == "success").select("id", "final_url", "attempts")
+    return (ok.join(harvested, "id")
+            .where(~F.col("final_url").eqNullSafe(F.col("requested_url")))
+            .select("id", "requested_url", "final_url", "attempts"))
+
+
+def search_to_listing(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return CO.search_to_listing(spark, h.result_snapshots, h.searches, h.responses,
+                                work_dir(spark, "search-listing"))["table"]
