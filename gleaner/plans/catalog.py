@@ -20,9 +20,11 @@ from gleaner.operators import fetch as FE
 from gleaner.operators import html as H
 from gleaner.operators import pairing as P
 from gleaner.operators import report as R
+from gleaner.operators import specs as SP
 from gleaner.operators import urls as UR
 from gleaner.plans import collect as CO
 from gleaner.plans import download as D
+from gleaner.plans import profile as PR
 from gleaner.plans import listing as L
 from gleaner.profile import DEFAULT_PROFILE
 from gleaner.session import work_dir
@@ -370,3 +372,51 @@ def search_to_listing(spark: SparkSession, folder: str) -> DataFrame:
     h = Harvest(spark, folder)
     return CO.search_to_listing(spark, h.result_snapshots, h.searches, h.responses,
                                 work_dir(spark, "search-listing"))["table"]
+
+
+# ---- rule-driven fields ---------------------------------------------------------
+
+def reextract_fields(spark: SparkSession, folder: str, spec: str = "extra") -> DataFrame:
+    h = Harvest(spark, folder)
+    return SP.extract_fields(_pages(spark, folder), SP.read_specs(h.field_specs, spec))
+
+
+def body_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.body_fields(_pages(spark, folder), Harvest(spark, folder).field_specs).select(
+        "filename", "id", "name", "address", "rating", "reviews", "schedule", "website",
+        "avg_check", "category")
+
+
+def contact_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.contact_fields(_pages(spark, folder), Harvest(spark, folder).field_specs).select(
+        "filename", "id", "name", "email", "instagram", "about")
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return PR.run_profile_job(spark, h.manifests, h.page_archive, h.field_specs,
+                              work_dir(spark, "profile"))["table"]
+
+
+def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    good, _bad = P.split_errors(PR.profile_rows(h.manifests, h.page_archive, h.field_specs))
+    return L.coverage(good, ("phone", "rating", "website"),
+                      ("with_phone", "with_rating", "with_website"))
+
+
+def contact_table(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return PR.run_contact_job(spark, h.manifests, h.page_archive, h.field_specs,
+                              work_dir(spark, "contact"))["table"]
+
+
+def html_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Node table of archived pages and of result snapshots, tagged by source."""
+    h = Harvest(spark, folder)
+    pages = _pages(spark, folder).select(
+        F.lit("page_archive").alias("source"), F.col("filename").alias("page"), "html")
+    snaps = h.result_snapshots.dropDuplicates(["crawl_id", "seq"]).select(
+        F.lit("result_snapshots").alias("source"),
+        F.concat_ws("#", "crawl_id", F.col("seq").cast("string")).alias("page"), "html")
+    return H.html_nodes(pages.unionByName(snaps), ["source", "page"])
