@@ -257,6 +257,48 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
         "n_late")
 
 
+def page_url(base: Column, style: Column, page: Column) -> Column:
+    """URL of result page ``page`` of a search: 'bare' uses the base URL for
+    page 1 and '/page/N' after it, 'path' '/page/N', 'query' '?p=N-1'."""
+    p = page.cast("string")
+    return (F.when((style == "bare") & (page == 1), base)
+            .when(style.isin("bare", "path"), F.concat(base, F.lit("/page/"), p))
+            .when(style == "query", F.concat(base, F.lit("?p="), (page - 1).cast("string"))))
+
+
+def crawl_frontier(states: DataFrame, searches: DataFrame,
+                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Result pages of each search reached by following next-page actions
+    from page 1, until a page ends the results or its successor was never
+    visited.
+
+    A 'numbered' or 'forward' action leads from page p to page p + 1, so the
+    walk is a chain: the frontier stops at the first page (by number) that is
+    unvisited or says 'end'.  Visits are matched to pages by URL.  One row
+    per page reached: crawl_id, page, url, visited, next_action, last (the
+    page where the walk stopped).  Pages of a search beyond its cap are not
+    followed.
+    """
+    cap = F.coalesce(F.col("max_pages"), F.lit(profile.default_max_pages))
+    planned = searches.select(
+        "crawl_id", "base_url", "page_style", cap.alias("_cap"),
+        F.explode(F.sequence(F.lit(1), F.greatest(cap, F.lit(1)))).alias("page"))
+    planned = planned.select("crawl_id", "page", "_cap",
+                             page_url(F.col("base_url"), F.col("page_style"), F.col("page")).alias("url"))
+    visits = (states.select("crawl_id", "url", "next_action", "seq")
+              .groupBy("crawl_id", "url").agg(F.min(F.struct("seq", "next_action")).alias("v")))
+    joined = planned.where(F.col("url").isNotNull()).join(visits, ["crawl_id", "url"], "left")
+    stop_here = (F.col("v").isNull() | (F.col("v.next_action") == "end")
+                 | (F.col("page") >= F.col("_cap")))
+    stops = joined.groupBy("crawl_id").agg(F.min(F.when(stop_here, F.col("page"))).alias("stop"))
+    walk = joined.join(stops, "crawl_id").where(F.col("page") <= F.col("stop"))
+    return walk.select(
+        "crawl_id", F.col("page").cast("int").alias("page"), "url",
+        F.col("v").isNotNull().alias("visited"),
+        F.col("v.next_action").alias("next_action"),
+        (F.col("page") == F.col("stop")).alias("last"))
+
+
 # DuckDB SQL stating snapshot_quality over the raw table.
 SNAPSHOT_QUALITY_SQL = r"""
 WITH pages AS (

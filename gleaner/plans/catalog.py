@@ -25,13 +25,15 @@ from gleaner.operators import urls as UR
 from gleaner.plans import collect as CO
 from gleaner.plans import download as D
 from gleaner.plans import profile as PR
+from gleaner.plans import refresh as RF
 from gleaner.plans import listing as L
 from gleaner.profile import DEFAULT_PROFILE
 from gleaner.session import work_dir
 from gleaner.sources import archive as A
 from gleaner.sources import csv as C
 from gleaner.sources import urllist as U
-from gleaner.sources.tables import Harvest
+from gleaner.sources.tables import Harvest, table_path
+from gleaner.streaming import jobs as ST
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,3 +422,41 @@ def html_nodes(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("result_snapshots").alias("source"),
         F.concat_ws("#", "crawl_id", F.col("seq").cast("string")).alias("page"), "html")
     return H.html_nodes(pages.unionByName(snaps), ["source", "page"])
+
+
+# ---- streams -------------------------------------------------------------------
+
+def stream_listing_table(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return ST.stream_listing_table(spark, table_path(folder, "page_archive"), h.manifests,
+                                   work_dir(spark, "stream-listing"))
+
+
+def stream_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_fetch_status(spark, table_path(folder, "responses"),
+                                  work_dir(spark, "stream-fetch"))
+
+
+def stream_crawl_cut(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return ST.stream_crawl_cut(spark, table_path(folder, "result_snapshots"), h.searches,
+                               work_dir(spark, "stream-cut"))
+
+
+def stream_url_numbering(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return ST.stream_url_numbering(spark, table_path(folder, "result_snapshots"), h.searches,
+                                   work_dir(spark, "stream-numbering"))
+
+
+def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return CR.crawl_frontier(CR.page_states(h.result_snapshots), h.searches)
+
+
+def incremental_listing_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new store twice (build, then a no-change refresh)."""
+    h = Harvest(spark, folder)
+    store = work_dir(spark, "listing-store")
+    RF.refresh_listing(spark, h.manifests, h.page_archive, store)
+    return RF.refresh_listing(spark, h.manifests, h.page_archive, store)
