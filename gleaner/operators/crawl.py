@@ -107,19 +107,21 @@ def top_links(links: DataFrame, k: int = 3) -> DataFrame:
     return links.where(F.col("link_pos") < k)
 
 
-_w = Window.partitionBy("crawl_id").orderBy("seq")
+def _by_seq() -> Window:
+    """Pages of one crawl in visit order."""
+    return Window.partitionBy("crawl_id").orderBy("seq")
 
 
 def detect_stalls(states: DataFrame, limit: int = DEFAULT_PROFILE.stall_limit) -> DataFrame:
     """Add repeat_count (consecutive pages repeating the previous page's first
     link) and stalled (repeat_count >= limit)."""
-    prev = F.lag("first_href").over(_w)
+    prev = F.lag("first_href").over(_by_seq())
     step = states.select(
-        "*", F.row_number().over(_w).alias("_rn"),
+        "*", F.row_number().over(_by_seq()).alias("_rn"),
         (F.col("first_href").isNotNull() & prev.isNotNull()
          & (F.col("first_href") == prev)).alias("_same"))
     run_start = F.max(F.when(~F.col("_same"), F.col("_rn"))).over(
-        _w.rowsBetween(Window.unboundedPreceding, 0))
+        _by_seq().rowsBetween(Window.unboundedPreceding, 0))
     counted = step.withColumn("repeat_count", (F.col("_rn") - run_start).cast("int"))
     return counted.withColumn("stalled", F.col("repeat_count") >= limit).drop("_rn", "_same")
 
@@ -159,7 +161,7 @@ def crawl_progress(kept: DataFrame) -> DataFrame:
     n = F.size("links").cast("bigint")
     return kept.select(
         "crawl_id", "seq", "ui_page", n.alias("n_links"),
-        F.sum(n).over(_w.rowsBetween(Window.unboundedPreceding, 0)).alias("total_links"))
+        F.sum(n).over(_by_seq().rowsBetween(Window.unboundedPreceding, 0)).alias("total_links"))
 
 
 def number_urls(kept: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def estimate_depth(states: DataFrame, max_pages: int = 20, low: int = 10,
     good = states.where((F.col("seq") >= 1) & (F.col("seq") <= max_pages)
                         & (F.size("links") > 0)).select("crawl_id", "seq")
     # at most max_pages rows per crawl reach this window
-    ranked = good.withColumn("_rn", F.row_number().over(_w))
+    ranked = good.withColumn("_rn", F.row_number().over(_by_seq()))
     depth = (ranked.where(F.col("seq") == F.col("_rn")).groupBy("crawl_id")
              .agg(F.count(F.lit(1)).alias("n_pages")))
     crawls = states.select("crawl_id").distinct()
