@@ -23,16 +23,18 @@ def title_parts(title: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column
     return F.transform(F.split(bare, ",", -1), lambda p: ustrip(p))
 
 
-def split_title(title: Column | str, profile: SiteProfile = DEFAULT_PROFILE) -> tuple[Column, Column]:
+def split_title(title: Column | str, profile: SiteProfile = DEFAULT_PROFILE,
+                parts: Column | None = None) -> tuple[Column, Column]:
     """(name, address) of a page title.
 
     The name is the first comma-separated part.  The address runs from the
     first later part containing an address keyword (lower-case, literal,
     also inside words) to the end; without a keyword it is the last two parts
     when there are three or more, else the last part.  One part: no address.
+    ``parts`` may pass title_parts computed in an earlier projection.
     """
     title = col_(title)
-    parts = title_parts(title, profile)
+    parts = title_parts(title, profile) if parts is None else parts
     n = F.size(parts)
     kw = profile.keyword_re
     later = F.filter(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
@@ -103,10 +105,14 @@ def phone_raw(nodes: Column) -> Column:
     return nonempty(ustrip(F.replace(N.attr(a, "href"), F.lit("tel:"), F.lit(""))))
 
 
-def phone_digits(nodes: Column) -> Column:
-    """Profile phone: the first anchor whose href contains 'tel:'; the href
-    without 'tel:', '+', '-', '(', ')' and ordinary spaces, or the anchor text
-    when nothing is left."""
-    a = N.first(nodes, lambda n: N.is_element(n, "a") & N.attr(n, "href").contains("tel:"))
-    digits = F.translate(F.replace(N.attr(a, "href"), F.lit("tel:"), F.lit("")), "+-() ", "")
-    return F.when(a.isNotNull(), F.coalesce(nonempty(digits), a["text"]))
+def tel_anchor(nodes: Column) -> Column:
+    """First anchor whose href contains 'tel:' anywhere (profile rule)."""
+    return N.first(nodes, lambda n: N.is_element(n, "a") & N.attr(n, "href").contains("tel:"))
+
+
+def phone_digits(anchor: Column) -> Column:
+    """Profile phone from a staged :func:`tel_anchor`: the href without
+    'tel:', '+', '-', '(', ')' and ordinary spaces, or the anchor text when
+    nothing is left."""
+    digits = F.translate(F.replace(N.attr(anchor, "href"), F.lit("tel:"), F.lit("")), "+-() ", "")
+    return F.when(anchor.isNotNull(), F.coalesce(nonempty(digits), anchor["text"]))

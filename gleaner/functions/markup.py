@@ -42,9 +42,11 @@ RAW_TEXT_TAGS = frozenset({"script", "style"})
 
 
 class _Tokenizer(HTMLParser):
-    def __init__(self, keep_tags: frozenset[str] | None, keep_text: bool):
+    def __init__(self, keep_tags: frozenset[str] | None, keep_text: bool,
+                 keep_attrs: frozenset[str] | None = None):
         super().__init__(convert_charrefs=True)
         self.keep_tags = keep_tags
+        self.keep_attrs = keep_attrs
         self.keep_text = keep_text
         self.nodes: list[dict] = []
         # open elements: [tag, node dict or None, index into pieces, raw text parts]
@@ -83,10 +85,12 @@ class _Tokenizer(HTMLParser):
             else:
                 node["text"] = "".join(self.pieces[start:])
 
-    @staticmethod
-    def _attrs(attrs: list[tuple[str, str | None]]) -> list[tuple[str, str]]:
+    def _attrs(self, attrs: list[tuple[str, str | None]]) -> list[tuple[str, str]]:
         out: dict[str, str] = {}
+        keep = self.keep_attrs
         for k, v in attrs:
+            if keep is not None and k not in keep:
+                continue
             v = "" if v is None else v
             if k in TOKEN_LIST_ATTRS:
                 v = " ".join(v.split())
@@ -147,14 +151,16 @@ class _Tokenizer(HTMLParser):
         return self.nodes
 
 
-def tokenize(html: str, tags: frozenset[str] | None = None, text: bool = True) -> list[dict]:
+def tokenize(html: str, tags: frozenset[str] | None = None, text: bool = True,
+             attrs: frozenset[str] | None = None) -> list[dict]:
     """Nodes of one page.
 
-    ``tags`` limits the elements returned (all when None); ``text`` says
-    whether text pieces are returned.  Structure is always tracked in full, so
-    positions and element text do not depend on what is returned.
+    ``tags`` limits the elements returned (all when None), ``text`` says
+    whether text pieces are returned and ``attrs`` which attributes are kept
+    (all when None).  Structure is always tracked in full, so positions and
+    element text do not depend on what is returned.
     """
-    t = _Tokenizer(tags, text)
+    t = _Tokenizer(tags, text, attrs)
     try:
         t.feed(html)
         return t.finish()

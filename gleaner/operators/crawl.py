@@ -54,7 +54,8 @@ def page_states(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
     """
     marker = profile.detail_marker if marker is None else marker
     pre = snapshots.select("crawl_id", "seq", "url", "html")
-    parsed = parse_nodes(pre, tags=None, text=False, keep_html=False).withColumn(
+    parsed = parse_nodes(pre, tags=None, text=False, keep_html=False,
+                         attrs=("href", "class")).withColumn(
         "has_html", F.col("nodes").isNotNull())
     ns = F.col("nodes")
     anchors = F.filter(ns, lambda n: N.is_element(n, "a")
@@ -66,19 +67,25 @@ def page_states(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
         F.coalesce(links, F.array().cast("array<string>")).alias("links"),
         pager.alias("pager"))
     pg = F.col("pager")
-    active = N.first(ns, lambda n: N.is_element(n) & N.inside(n, pg)
-                     & N.has_class(n, profile.active_class))
-    active_text = ustrip(active["text"])
+    staged = staged.withColumns({
+        "_active": ustrip(N.first(ns, lambda n: N.is_element(n) & N.inside(n, pg)
+                                  & N.has_class(n, profile.active_class))["text"]),
+        "_buttons": F.filter(ns, lambda n: N.is_element(n) & N.inside(n, pg)
+                             & (N.has_class(n, profile.button_class)
+                                | N.has_class(n, profile.disabled_button_class))),
+    })
+    active_text = F.col("_active")
     ui_page = F.coalesce(F.when(ascii_digits(active_text), active_text.try_cast("int")), F.lit(1))
-    staged = staged.withColumn("ui_page", ui_page)
+    buttons = F.col("_buttons")
+    staged = staged.withColumns({
+        "ui_page": ui_page,
+        "_button": F.when(F.size(buttons) == 1, F.element_at(buttons, 1)).when(
+            F.size(buttons) >= 2, F.element_at(buttons, 2)),
+    })
     nxt = (F.col("ui_page") + 1).cast("string")
     numbered = F.exists(ns, lambda n: N.is_element(n, "a") & N.inside(n, pg)
                         & N.has_class(n, profile.page_link_class) & (ustrip(n["text"]) == nxt))
-    buttons = F.filter(ns, lambda n: N.is_element(n) & N.inside(n, pg)
-                       & (N.has_class(n, profile.button_class)
-                          | N.has_class(n, profile.disabled_button_class)))
-    button = F.when(F.size(buttons) == 1, F.element_at(buttons, 1)).when(
-        F.size(buttons) >= 2, F.element_at(buttons, 2))
+    button = F.col("_button")
     action = (F.when(pg.isNull(), F.lit("end"))
               .when(numbered, F.lit("numbered"))
               .when(button.isNotNull(),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions import fields as FX
 from gleaner.functions.text import nonempty
-from gleaner.operators.html import head_columns, og_fallback, parse_nodes
+from gleaner.operators.html import HEAD_ATTRS, head_nodes, head_values, og_fallback, parse_nodes
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 
 LISTING_TAGS = ("title", "meta", "link", "a")
@@ -28,8 +28,8 @@ def with_head(pages: DataFrame, keys: tuple[str, ...] = ("filename", "id"),
     """Parse pages once and add title, description, og_description, url and
     the node array (for further selectors)."""
     pre = pages.select(*keys, "html", og_fallback().alias("og_raw"))
-    parsed = parse_nodes(pre, tags=tags, text=text)
-    return parsed.select(*keys, *head_columns(), "nodes")
+    parsed = parse_nodes(pre, tags=tags, text=text, attrs=HEAD_ATTRS)
+    return parsed.withColumns(head_nodes()).select(*keys, *head_values(), "nodes")
 
 
 def split_titles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -72,9 +72,12 @@ def extract_phones(pages: DataFrame, style: str = "raw") -> DataFrame:
     """filename, id, phone by the 'raw' (listing) or 'digits' (profile) rule."""
     if style not in ("raw", "digits"):
         raise ValueError("style must be 'raw' or 'digits'")
-    parsed = parse_nodes(readable(pages).select("filename", "id", "html"), tags=("a",), text=False)
-    rule = FX.phone_raw if style == "raw" else FX.phone_digits
-    return parsed.select("filename", "id", rule(F.col("nodes")).alias("phone"))
+    parsed = parse_nodes(readable(pages).select("filename", "id", "html"), tags=("a",), text=False,
+                         attrs=("href",))
+    if style == "raw":
+        return parsed.select("filename", "id", FX.phone_raw(F.col("nodes")).alias("phone"))
+    staged = parsed.withColumn("_a", FX.tel_anchor(F.col("nodes")))
+    return staged.select("filename", "id", FX.phone_digits(F.col("_a")).alias("phone"))
 
 
 def listing_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
@@ -90,7 +93,7 @@ def listing_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                          F.col("url").alias("canonical"),
                          FX.phone_raw(F.col("nodes")).alias("phone"),
                          FX.title_parts(F.col("title"), profile).alias("_parts"))
-    name, address = FX.split_title(F.col("title"), profile)
+    name, address = FX.split_title(F.col("title"), profile, parts=F.col("_parts"))
     m = FX.merge_metrics(FX.og_metrics(F.col("og_description")),
                          FX.description_metrics(F.col("description")))
     return staged.select(

@@ -34,15 +34,16 @@ _ARROW_NODES = pa.list_(_ARROW_NODE)
 _CHUNK_ROWS = 256
 
 
-def _tokenize_batches(html_col: str, out_names: list[str], tags, text: bool):
+def _tokenize_batches(html_col: str, out_names: list[str], tags, text: bool, attrs):
     tag_set = None if tags is None else frozenset(t.lower() for t in tags)
+    attr_set = None if attrs is None else frozenset(a.lower() for a in attrs)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _CHUNK_ROWS):
                 part = batch.slice(start, _CHUNK_ROWS)
                 pages = part.column(html_col).to_pylist()
-                parsed = [None if h is None else tokenize(h, tag_set, text) for h in pages]
+                parsed = [None if h is None else tokenize(h, tag_set, text, attr_set) for h in pages]
                 cols = [part.column(n) for n in out_names]
                 cols.append(pa.array(parsed, type=_ARROW_NODES))
                 yield pa.RecordBatch.from_arrays(cols, names=out_names + ["nodes"])
@@ -51,12 +52,13 @@ def _tokenize_batches(html_col: str, out_names: list[str], tags, text: bool):
 
 
 def parse_nodes(df: DataFrame, html_col: str = "html", tags: Iterable[str] | None = None,
-                text: bool = True, keep_html: bool = False) -> DataFrame:
+                text: bool = True, keep_html: bool = False,
+                attrs: Iterable[str] | None = None) -> DataFrame:
     """Add a ``nodes`` array (see :mod:`gleaner.functions.markup`) to each row.
 
-    ``tags`` limits the element kinds kept (all when None) and ``text``
-    whether text pieces are kept; asking only for what a job reads keeps the
-    arrays small.  The markup column is dropped unless ``keep_html``.
+    ``tags`` limits the element kinds kept (all when None), ``text`` whether
+    text pieces are kept and ``attrs`` the attributes kept (all when None);
+    asking only for what a job reads keeps the arrays small.  The markup column is dropped unless ``keep_html``.
     Filters and projections cannot pass through this step, so callers select
     and filter before it.
     """
@@ -65,7 +67,8 @@ def parse_nodes(df: DataFrame, html_col: str = "html", tags: Iterable[str] | Non
     out_fields = [f for f in df.schema.fields if keep_html or f.name != html_col]
     out_schema = T.StructType(out_fields + [T.StructField("nodes", N.NODES)])
     fn = _tokenize_batches(html_col, [f.name for f in out_fields],
-                           None if tags is None else list(tags), text)
+                           None if tags is None else list(tags), text,
+                           None if attrs is None else list(attrs))
     return df.mapInArrow(fn, out_schema)
 
 
@@ -80,20 +83,31 @@ def og_fallback(html: str = "html"):
     return capture(F.col(html), OG_RAW_RE)
 
 
-def head_columns(nodes: str = "nodes", og_raw: str = "og_raw") -> list:
-    """title, description, og_description, url (canonical) from nodes.
+HEAD_ATTRS = ("name", "property", "content", "rel", "href")
+
+
+def head_nodes(nodes: str = "nodes") -> dict:
+    """First title, description meta, og:description meta and canonical link
+    (one node column each, so every selector scans the array once)."""
+    ns = F.col(nodes)
+    return {
+        "_title": N.first(ns, lambda n: N.is_element(n, "title")),
+        "_desc": N.first(ns, lambda n: N.is_element(n, "meta")
+                         & (N.attr(n, "name") == F.lit("description"))),
+        "_og": N.first(ns, lambda n: N.is_element(n, "meta")
+                       & (N.attr(n, "property") == F.lit("og:description"))),
+        "_canon": N.first(ns, lambda n: N.is_element(n, "link")
+                          & N.has_token(N.attr(n, "rel"), "canonical")),
+    }
+
+
+def head_values(og_raw: str = "og_raw") -> list:
+    """title, description, og_description, url from the staged head nodes.
 
     ``og_raw`` is the raw-text fallback computed from the markup before
     parsing (see :func:`og_fallback`).
     """
-    ns = F.col(nodes)
-    title = N.first(ns, lambda n: N.is_element(n, "title"))
-    desc = N.first(ns, lambda n: N.is_element(n, "meta")
-                   & (N.attr(n, "name") == F.lit("description")))
-    og = N.first(ns, lambda n: N.is_element(n, "meta")
-                 & (N.attr(n, "property") == F.lit("og:description")))
-    canon = N.first(ns, lambda n: N.is_element(n, "link")
-                    & N.has_token(N.attr(n, "rel"), "canonical"))
+    title, desc, og, canon = (F.col(c) for c in ("_title", "_desc", "_og", "_canon"))
     og_value = F.coalesce(N.attr(og, "content"), F.lit(""))
     return [
         F.when(title.isNotNull(), ustrip(title["text"])).alias("title"),
@@ -125,8 +139,9 @@ def head_fields(pages: DataFrame) -> DataFrame:
     """filename, id, title, description, og_description, url per readable page."""
     good = pages.where(F.col("html").isNotNull()).select(
         "filename", "id", "html", og_fallback().alias("og_raw"))
-    parsed = parse_nodes(good, tags=HEAD_TAGS, text=False)
-    return parsed.select("filename", "id", *head_columns())
+    parsed = parse_nodes(good, tags=HEAD_TAGS, text=False, attrs=HEAD_ATTRS)
+    staged = parsed.withColumns(head_nodes())
+    return staged.select("filename", "id", *head_values())
 
 
 def meta_tags(pages: DataFrame, max_chars: int = 100) -> DataFrame:

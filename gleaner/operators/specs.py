@@ -103,39 +103,58 @@ def selector_value(sel: Selector, node: Column) -> Column:
     return v
 
 
-def field_column(nodes: Column, selectors: list[Selector]) -> Column:
-    """First selector that finds a node gives the value; NULL if none does."""
+def field_column(node_cols: list[Column], selectors: list[Selector]) -> Column:
+    """First selector that found a node gives the value; NULL if none did.
+
+    ``node_cols`` hold each selector's node, staged in an earlier projection
+    so that every selector scans the node array once.
+    """
     out = None
-    for sel in selectors:
-        node = N.first(nodes, selector_predicate(sel))
+    for node, sel in zip(node_cols, selectors):
         val = selector_value(sel, node)
         out = F.when(node.isNotNull(), val) if out is None else out.when(node.isNotNull(), val)
     return out if out is not None else F.lit(None).cast("string")
 
 
-def spec_tags(rules: dict[str, list[Selector]]) -> tuple[list[str], bool]:
-    tags = sorted({s.tag.lower() for sels in rules.values() for s in sels if s.tag != "#text"})
-    text = any(s.tag == "#text" for sels in rules.values() for s in sels)
-    return tags, text
+def spec_tags(rules: dict[str, list[Selector]]) -> tuple[list[str], bool, list[str]]:
+    """Element tags, whether text pieces are needed, and attributes read."""
+    sels = [s for group in rules.values() for s in group]
+    tags = sorted({s.tag.lower() for s in sels if s.tag != "#text"})
+    text = any(s.tag == "#text" for s in sels)
+    attrs = {s.attr.lower() for s in sels if s.attr} | {s.value.lower() for s in sels if s.value != "text"}
+    return tags, text, sorted(attrs)
 
 
 def extract_fields(pages: DataFrame, rules: dict[str, list[Selector]],
                    keys: tuple[str, ...] = ("filename", "id"),
-                   more_tags: tuple[str, ...] = (), extra=None,
+                   more_tags: tuple[str, ...] = (), more_attrs: tuple[str, ...] = (),
+                   extra_nodes: dict | None = None, extra=None,
                    readable_only: bool = True) -> DataFrame:
     """One row per page: keys plus one column per field.
 
     Pages without html are skipped, or kept with NULL fields when
-    ``readable_only`` is False.  ``extra`` may add Columns computed from the
-    same node array (e.g. a phone rule), so the page is still parsed once.
+    ``readable_only`` is False.  ``extra_nodes`` stages more node columns from
+    the same array and ``extra`` turns them into more output columns (e.g. a
+    phone rule), so the page is still parsed once.
     """
-    tags, text = spec_tags(rules)
+    tags, text, attrs = spec_tags(rules)
     src = pages.select(*keys, "html")
     if readable_only:
         src = src.where(F.col("html").isNotNull())
-    parsed = parse_nodes(src, tags=sorted(set(tags) | set(more_tags)), text=text)
+    parsed = parse_nodes(src, tags=sorted(set(tags) | set(more_tags)), text=text,
+                         attrs=sorted(set(attrs) | set(more_attrs)))
     ns = F.col("nodes")
-    cols = [field_column(ns, sels).alias(f) for f, sels in rules.items()]
+    staged_nodes = {}
+    names: dict[str, list[str]] = {}
+    for i, (f, sels) in enumerate(rules.items()):
+        names[f] = []
+        for j, sel in enumerate(sels):
+            name = f"_n{i}_{j}"
+            staged_nodes[name] = N.first(ns, selector_predicate(sel))
+            names[f].append(name)
+    staged_nodes.update(extra_nodes or {})
+    staged = parsed.withColumns(staged_nodes) if staged_nodes else parsed
+    cols = [field_column([F.col(n) for n in names[f]], sels).alias(f) for f, sels in rules.items()]
     if extra is not None:
-        cols += extra(ns)
-    return parsed.select(*keys, *cols)
+        cols += extra()
+    return staged.select(*keys, *cols)

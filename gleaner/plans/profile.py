@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.functions.fields import phone_digits
+from gleaner.functions.fields import phone_digits, tel_anchor
 from gleaner.functions.text import capture
 from gleaner.operators.pairing import attach_pages_full, split_errors
 from gleaner.operators.specs import extract_fields, read_specs
@@ -49,9 +49,10 @@ def body_fields(pages: DataFrame, field_specs: DataFrame, keys=("filename", "id"
     its text and reviews the first digit run.  ``with_phone`` adds the
     profile phone from the same parse."""
     rules = read_specs(field_specs, "profile")
-    extra = (lambda ns: [phone_digits(ns).alias("phone")]) if with_phone else None
-    raw = extract_fields(pages, rules, keys=keys, more_tags=("a",), extra=extra,
-                         readable_only=readable_only)
+    nodes = {"_tel": tel_anchor(F.col("nodes"))} if with_phone else None
+    extra = (lambda: [phone_digits(F.col("_tel")).alias("phone")]) if with_phone else None
+    raw = extract_fields(pages, rules, keys=keys, more_tags=("a",), more_attrs=("href",),
+                         extra_nodes=nodes, extra=extra, readable_only=readable_only)
     return (raw.withColumn("rating", capture(F.col("rating"), RATING_NUMBER_RE))
                .withColumn("reviews", capture(F.col("reviews"), FIRST_DIGITS_RE)))
 
