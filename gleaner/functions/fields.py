@@ -23,23 +23,29 @@ def title_parts(title: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column
     return F.transform(F.split(bare, ",", -1), lambda p: ustrip(p))
 
 
+def address_start(parts: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """1-based index of the first part after the first whose lower-case form
+    contains an address keyword; NULL when there is none."""
+    flags = F.transform(parts, lambda p: F.lower(p).rlike(profile.keyword_re))
+    pos = F.array_position(F.slice(flags, 2, F.greatest(F.size(parts) - 1, F.lit(0))), True)
+    return F.when(pos > 0, (pos + 1).cast("int"))
+
+
 def split_title(title: Column | str, profile: SiteProfile = DEFAULT_PROFILE,
-                parts: Column | None = None) -> tuple[Column, Column]:
+                parts: Column | None = None, start: Column | None = None) -> tuple[Column, Column]:
     """(name, address) of a page title.
 
     The name is the first comma-separated part.  The address runs from the
     first later part containing an address keyword (lower-case, literal,
     also inside words) to the end; without a keyword it is the last two parts
     when there are three or more, else the last part.  One part: no address.
-    ``parts`` may pass title_parts computed in an earlier projection.
+    ``parts`` and ``start`` may pass :func:`title_parts` and
+    :func:`address_start` computed in an earlier projection.
     """
     title = col_(title)
     parts = title_parts(title, profile) if parts is None else parts
+    start = address_start(parts, profile) if start is None else start
     n = F.size(parts)
-    kw = profile.keyword_re
-    later = F.filter(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
-                     lambda i: (i <= n) & F.lower(F.element_at(parts, i)).rlike(kw))
-    start = F.try_element_at(later, F.lit(1))
     missing = title.isNull() | (title == F.lit(""))
     name = F.when(~missing, F.element_at(parts, 1))
     address = (F.when(missing | (n == 1), F.lit(None).cast("string"))
@@ -92,8 +98,8 @@ def categories(desc: Column | str, limit: int = 5, profile: SiteProfile = DEFAUL
     raw = capture(col_(desc), profile.categories_re)
     items = F.filter(F.transform(F.split(raw, ",", -1), lambda p: ustrip(p)),
                      lambda p: p != F.lit(""))
-    kept = F.slice(items, 1, limit)
-    return F.when(F.size(kept) > 0, F.array_join(kept, ", "))
+    # kept items are never empty, so an empty join means nothing was kept
+    return F.nullif(F.array_join(F.slice(items, 1, limit), ", "), F.lit(""))
 
 
 # ---- phones -----------------------------------------------------------------

@@ -35,8 +35,10 @@ def with_head(pages: DataFrame, keys: tuple[str, ...] = ("filename", "id"),
 def split_titles(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """filename, id, title, name, address of each readable page."""
     head = with_head(readable(pages), tags=("title",)).select("filename", "id", "title")
-    name, address = FX.split_title(F.col("title"), profile)
-    return head.select("filename", "id", "title", name.alias("name"), address.alias("address"))
+    staged = head.withColumn("_parts", FX.title_parts(F.col("title"), profile))
+    staged = staged.withColumn("_start", FX.address_start(F.col("_parts"), profile))
+    name, address = FX.split_title(F.col("title"), profile, F.col("_parts"), F.col("_start"))
+    return staged.select("filename", "id", "title", name.alias("name"), address.alias("address"))
 
 
 def description_metrics(pages: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def listing_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                          F.col("url").alias("canonical"),
                          FX.phone_raw(F.col("nodes")).alias("phone"),
                          FX.title_parts(F.col("title"), profile).alias("_parts"))
-    name, address = FX.split_title(F.col("title"), profile, parts=F.col("_parts"))
+    staged = staged.withColumn("_start", FX.address_start(F.col("_parts"), profile))
+    name, address = FX.split_title(F.col("title"), profile, parts=F.col("_parts"),
+                                   start=F.col("_start"))
     m = FX.merge_metrics(FX.og_metrics(F.col("og_description")),
                          FX.description_metrics(F.col("description")))
     return staged.select(
