@@ -1,4 +1,7 @@
-"""Stall, stop and numbering rules on hand-made crawls."""
+"""Stall, stop and numbering rules on hand-made crawls.
+
+Every page, title, response and URL below is made up for the tests.
+"""
 
 from __future__ import annotations
 

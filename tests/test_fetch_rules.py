@@ -1,4 +1,7 @@
-"""Fetch replay rules, retries and resumable downloads on hand-made responses."""
+"""Fetch replay rules, retries and resumable downloads on hand-made responses.
+
+Every page, title, response and URL below is made up for the tests.
+"""
 
 from __future__ import annotations
 

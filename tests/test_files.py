@@ -1,4 +1,7 @@
-"""Archive decoding, manifest pairing and the file sinks, with round trips."""
+"""Archive decoding, manifest pairing and the file sinks, with round trips.
+
+Every page, title, response and URL below is made up for the tests.
+"""
 
 from __future__ import annotations
 

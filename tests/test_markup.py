@@ -1,4 +1,7 @@
-"""Tokenizer structure and page-level rules on hand-made markup."""
+"""Tokenizer structure and page-level rules on hand-made markup.
+
+Every page, title, response and URL below is made up for the tests.
+"""
 
 from __future__ import annotations
 

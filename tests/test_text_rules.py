@@ -1,4 +1,7 @@
-"""Title, metric, category and URL-line rules on hand-made rows."""
+"""Title, metric, category and URL-line rules on hand-made rows.
+
+Every page, title, response and URL below is made up for the tests.
+"""
 
 from __future__ import annotations
 
