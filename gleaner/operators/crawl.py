@@ -97,7 +97,9 @@ def page_states(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
         F.try_element_at(F.col("links"), F.lit(1)).alias("first_href"),
         F.col("ui_page").cast("int").alias("ui_page"),
         action.alias("next_action"), "has_html")
-    return out.dropDuplicates(["crawl_id", "seq"])
+    # one exchange by crawl serves both the removal of repeated snapshots and
+    # the per-crawl windows that follow
+    return out.repartition("crawl_id").dropDuplicates(["crawl_id", "seq"])
 
 
 def harvest_links(states: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Fetching listed URLs, replayed from recorded HTTP responses.
 
 A fetch is a left join of the URL table with the responses of one attempt.
-Identical repeated responses are removed with a ``dropDuplicates`` on
-(url, attempt), and the URL side joins on the same two columns, so the
-response bodies are shuffled once for both steps.  A URL listed many times
+Identical repeated responses of the attempt are removed with a
+``dropDuplicates`` on url, the join key, so the response bodies are shuffled
+once for both steps.  A URL listed many times
 (the promoted venue) is one hot join key on the URL side only; the responses
 side has one row for it, and adaptive execution splits the hot partition.
 """
@@ -40,13 +40,17 @@ def accepted(rule: str, status: F.Column, final_url: F.Column,
 
 def response_attempt(responses: DataFrame, attempt: int | None = None,
                      with_body: bool = True) -> DataFrame:
-    """Recorded responses of one attempt (all when None), repeats removed."""
+    """Recorded responses of one attempt (all when None), repeats removed.
+
+    For one attempt the repeats are removed by URL alone, the key the fetch
+    join uses, so bodies are shuffled once for both steps.
+    """
     cols = ["url", "attempt", "response_id", "final_url", "http_status", "error"]
     if with_body:
         cols.append("body")
     r = responses.select(*cols)
     if attempt is not None:
-        r = r.where(F.col("attempt") == attempt)
+        return r.where(F.col("attempt") == attempt).dropDuplicates(["url"])
     return r.dropDuplicates(["url", "attempt"])
 
 
@@ -68,8 +72,7 @@ def fetch_pages(urls: DataFrame, responses: DataFrame, attempt: int = 1, rule: s
     id, url, final_url, http_status, html, status, error, responded (whether a
     response was recorded) and the ``keep`` columns."""
     resp = response_attempt(responses, attempt)
-    left = urls.select("id", "url", *keep).withColumn("attempt", F.lit(attempt))
-    j = left.join(resp, ["url", "attempt"], "left")
+    j = urls.select("id", "url", *keep).join(resp, "url", "left")
     ok = accepted(rule, F.col("http_status"), F.col("final_url"), profile)
     has_row = F.col("response_id").isNotNull()
     return j.select(

@@ -77,13 +77,24 @@ def listing_table(manifests: DataFrame, archive: DataFrame,
     return present_table(good)
 
 
+def summary(rows: DataFrame, fields: tuple[str, ...] = ("phone", "rating", "avg_check"),
+            names: tuple[str, ...] = ("with_phone", "with_rating", "with_check")) -> DataFrame:
+    """Coverage of the good rows and success/error totals of all rows, in one
+    aggregate: n_rows, with_<field>..., n_success, n_error."""
+    good = F.col("error").isNull()
+    return rows.agg(F.count_if(good).alias("n_rows"),
+                    *[F.count_if(good & F.col(f).isNotNull()).alias(n) for f, n in zip(fields, names)],
+                    F.count_if(good).alias("n_success"), F.count_if(~good).alias("n_error"))
+
+
 def run_listing_job(spark: SparkSession, manifests: DataFrame, archive: DataFrame, out_dir: str,
                     profile: SiteProfile = DEFAULT_PROFILE) -> dict[str, DataFrame]:
     """Run the whole listing job into ``out_dir``.
 
     Writes ``rows`` (extracted values, Parquet), ``quarantine`` (Parquet),
-    ``listing_csv`` (CSV with BOM and export labels, sorted by id),
-    ``coverage`` and ``status`` (JSON).  Returns the outputs read back.
+    ``summary`` (coverage and success/error totals, JSON) and ``listing_csv``
+    (CSV with BOM and export labels, sorted by id).  Returns the outputs read
+    back.
     """
     rows_path = os.path.join(out_dir, "rows")
     listing_rows(manifests, archive, profile).write.mode("overwrite").parquet(rows_path)
@@ -91,13 +102,17 @@ def run_listing_job(spark: SparkSession, manifests: DataFrame, archive: DataFram
     good, bad = split_errors(rows)
     table = present_table(good)
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    write_table_csv(table, os.path.join(out_dir, "listing_csv"), profile.listing_labels)
-    coverage(good).write.mode("overwrite").json(os.path.join(out_dir, "coverage"))
-    status_counts(rows).write.mode("overwrite").json(os.path.join(out_dir, "status"))
+    counts = summary(rows).first()
+    spark.createDataFrame([counts]).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
+    write_table_csv(table, os.path.join(out_dir, "listing_csv"), profile.listing_labels,
+                    n_rows=counts["n_rows"])
+    cov = ["n_rows", "with_phone", "with_rating", "with_check"]
     return {
         "rows": rows,
         "table": table,
         "quarantine": spark.read.parquet(os.path.join(out_dir, "quarantine")),
-        "coverage": spark.read.json(os.path.join(out_dir, "coverage")),
-        "status": spark.read.json(os.path.join(out_dir, "status")),
+        "coverage": spark.createDataFrame([tuple(counts[c] for c in cov)],
+                                          ", ".join(f"{c} bigint" for c in cov)),
+        "status": spark.createDataFrame([(counts["n_success"], counts["n_error"])],
+                                        "n_success bigint, n_error bigint"),
     }

@@ -16,7 +16,7 @@ from gleaner.functions.fields import phone_digits, tel_anchor
 from gleaner.functions.text import capture
 from gleaner.operators.pairing import attach_pages_full, split_errors
 from gleaner.operators.specs import extract_fields, read_specs
-from gleaner.plans.listing import coverage
+from gleaner.plans.listing import summary
 from gleaner.profile import DEFAULT_CATEGORY, NO_RATING, NOT_GIVEN, ZERO
 from gleaner.sources.csv import write_table_csv
 
@@ -91,14 +91,12 @@ def run_table_job(spark: SparkSession, rows: DataFrame, out_dir: str, columns: l
     good, bad = split_errors(rows)
     table = fill(good, columns, placeholders)
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    write_table_csv(table, os.path.join(out_dir, "csv"), labels)
-    out = {"rows": rows, "table": table,
-           "quarantine": spark.read.parquet(os.path.join(out_dir, "quarantine"))}
-    if covered:
-        names = tuple(f"with_{c}" for c in covered)
-        coverage(good, covered, names).write.mode("overwrite").json(os.path.join(out_dir, "coverage"))
-        out["coverage"] = spark.read.json(os.path.join(out_dir, "coverage"))
-    return out
+    names = tuple(f"with_{c}" for c in covered)
+    counts = summary(rows, covered, names).first()
+    spark.createDataFrame([counts]).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
+    write_table_csv(table, os.path.join(out_dir, "csv"), labels, n_rows=counts["n_rows"])
+    return {"rows": rows, "table": table, "summary": counts,
+            "quarantine": spark.read.parquet(os.path.join(out_dir, "quarantine"))}
 
 
 def run_profile_job(spark: SparkSession, manifests: DataFrame, archive: DataFrame,

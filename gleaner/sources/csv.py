@@ -26,14 +26,15 @@ CSV_WRITE_OPTIONS = {
 
 
 def write_table_csv(table: DataFrame, path: str, labels: list[str] | tuple[str, ...] | None = None,
-                    order_by: str = "id") -> bool:
+                    order_by: str = "id", n_rows: int | None = None) -> bool:
     """Write ``table`` sorted by ``order_by`` as CSV under ``path``.
 
     ``labels`` replace the column names in the header.  Each part file starts
     with a byte-order mark, written as the first character of the first
-    label.  An empty table writes nothing and returns False.
+    label.  An empty table writes nothing and returns False; ``n_rows`` may
+    pass a row count already known, to skip the emptiness check.
     """
-    if table.isEmpty():
+    if (n_rows == 0) if n_rows is not None else table.isEmpty():
         return False
     names = list(labels) if labels is not None else table.columns
     if len(names) != len(table.columns):
