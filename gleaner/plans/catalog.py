@@ -32,7 +32,7 @@ from gleaner.session import work_dir
 from gleaner.sources import archive as A
 from gleaner.sources import csv as C
 from gleaner.sources import urllist as U
-from gleaner.sources.tables import Harvest, table_path
+from gleaner.sources.tables import Harvest, read_table, table_path
 from gleaner.streaming import jobs as ST
 
 
@@ -427,8 +427,8 @@ def html_nodes(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streams -------------------------------------------------------------------
 
 def stream_listing_table(spark: SparkSession, folder: str) -> DataFrame:
-    h = Harvest(spark, folder)
-    return ST.stream_listing_table(spark, table_path(folder, "page_archive"), h.manifests,
+    return ST.stream_listing_table(spark, table_path(folder, "page_archive"),
+                                   lambda: read_table(spark, folder, "manifests"),
                                    work_dir(spark, "stream-listing"))
 
 

@@ -14,6 +14,7 @@ runs and tests); ``trigger=None`` keeps the query running.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path))
 
 
+# Keys of settling passes sort after every micro-batch id.
+SETTLE_BASE = 10 ** 18
+
+
 def _write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     """Idempotent append: the batch's own folder is replaced on replay."""
     df.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
@@ -72,35 +77,60 @@ def latest_batch(stored: DataFrame, key: str) -> DataFrame:
 
 # ---- listing table from arriving archive files ----------------------------------
 
-def stream_listing_table(spark: SparkSession, archive_path: str, manifests: DataFrame, out_dir: str,
+def stream_listing_table(spark: SparkSession, archive_path: str, manifests, out_dir: str,
                          profile: SiteProfile = DEFAULT_PROFILE, trigger: str | None = "available",
                          max_files: int | None = None) -> DataFrame:
     """Listing table kept from archive files as they arrive.
 
-    Each batch stores its files' metadata and extracts the pages that pair
-    with a manifest entry now; files whose entry is not there yet stay in
-    the store and are paired by a later batch.  The table holds, per id, the
-    row of the file with the greatest path (as the batch job does);
+    ``manifests`` is a DataFrame, or a function returning one that is called
+    for every batch so that entries added later are seen.  Each batch
+    extracts the pages of its own files that pair with a manifest entry.
+    Files whose entry is not there yet go to a pending store and are tried
+    again by later batches, and once more when an available-now run ends,
+    until their id is extracted; so a batch reads only its new files and the
+    small pending set, never the whole history.  The table holds, per id, the
+    row of the file with the greatest path, as the batch job does;
     undecodable pages go to the quarantine.
     """
-    files = os.path.join(out_dir, "files")
+    pending = os.path.join(out_dir, "pending")
     rows = os.path.join(out_dir, "rows")
+    cols = ["path", "modified_at", "length", "content"]
+    names = F.substring_index("path", "/", -1)
+
+    def current_manifests() -> DataFrame:
+        return manifests() if callable(manifests) else manifests
+
+    def process(new: DataFrame, key: int) -> None:
+        man = current_manifests()
+        listed = man.join(new.select(names.alias("filename")).distinct(), "filename", "left_semi")
+        candidates = new
+        if _exists(spark, pending):
+            waiting = spark.read.parquet(pending).drop("batch").select(*cols)
+            open_entries = man
+            if _exists(spark, rows):
+                open_entries = man.join(spark.read.parquet(rows).select("id").distinct(), "id",
+                                        "left_anti")
+            late = open_entries.join(waiting.select(names.alias("filename")).distinct(),
+                                     "filename", "left_semi")
+            listed = listed.unionByName(late).dropDuplicates(["id"])
+            candidates = new.unionByName(waiting)
+        _write_batch(listing_rows(listed, candidates, profile), rows, key)
+        unpaired = (new.withColumn("filename", names)
+                    .join(man.select("filename"), "filename", "left_anti").drop("filename"))
+        _write_batch(unpaired, pending, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("path", "modified_at", "length", "content"), files, batch_id)
-        seen = spark.read.parquet(files).drop("batch")
-        new = spark.read.parquet(os.path.join(files, f"batch={batch_id}")).select(
-            F.substring_index("path", "/", -1).alias("filename"))
-        # manifest entries whose file arrived now, or whose file waited for them
-        done = spark.read.parquet(rows).select("id").distinct() if _exists(spark, rows) else None
-        listed = manifests.join(new.distinct(), "filename", "left_semi")
-        if done is not None:
-            waiting = manifests.join(done, "id", "left_anti")
-            listed = listed.unionByName(waiting).dropDuplicates(["id"])
-        _write_batch(listing_rows(listed, seen, profile), rows, batch_id)
+        new = batch.select(*cols).persist()
+        try:
+            process(new, batch_id)
+        finally:
+            new.unpersist()
 
     run_stream(stream_source(spark, archive_path, "page_archive", max_files), handle,
                os.path.join(out_dir, "checkpoint"), trigger)
+    if trigger == "available" and _exists(spark, pending):
+        empty = spark.createDataFrame([], SCHEMAS["page_archive"]).select(*cols)
+        process(empty, SETTLE_BASE + time.time_ns() // 1000)
     return listing_from_store(spark, rows)
 
 

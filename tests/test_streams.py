@@ -62,3 +62,24 @@ def test_stream_fetch_status(spark, sf001, tmp_dir):
         ok = row["http_status"] is not None and row["http_status"] < 400
         exp[row["attempt"]] = (n + 1, s + ok, e + (not ok))
     assert {x["attempt"]: (x["n_rows"], x["n_success"], x["n_error"]) for x in got.collect()} == exp
+
+
+def test_file_before_its_manifest_entry(spark, sf001, tmp_dir):
+    man_src = pq.read_table(f"{sf001}/manifests.parquet")
+    man_dir = os.path.join(tmp_dir, "manifests")
+    os.makedirs(man_dir)
+    half = man_src.num_rows // 2
+    pq.write_table(man_src.slice(0, half), os.path.join(man_dir, "part-0.parquet"))
+    archive = _split(f"{sf001}/page_archive.parquet", os.path.join(tmp_dir, "arch"), 2)
+    out = os.path.join(tmp_dir, "listing")
+
+    def manifests():
+        return spark.read.schema(read_table(spark, sf001, "manifests").schema).parquet(man_dir)
+
+    first = ST.stream_listing_table(spark, archive, manifests, out)
+    assert first.count() < C.present_table(spark, sf001).count()
+    # the rest of the manifest arrives after all files did
+    pq.write_table(man_src.slice(half), os.path.join(man_dir, "part-1.parquet"))
+    table = ST.stream_listing_table(spark, archive, manifests, out)
+    expected = C.present_table(spark, sf001)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, expected.collect()))
