@@ -92,3 +92,21 @@ def validate_manifest_names(manifests: DataFrame, archive: DataFrame) -> DataFra
         quick_name("html").alias("page_name"))
     return named.where(~F.col("manifest_name").eqNullSafe(F.col("page_name"))).select(
         "id", "filename", "manifest_name", "page_name")
+
+
+def quarantine_report(manifests: DataFrame, archive: DataFrame) -> DataFrame:
+    """Pages each table job quarantines, by job and reason, from the pairing
+    alone (no page is parsed): job ('listing', 'profile', 'contact'),
+    reason ('undecodable' or 'missing_file'), n_pages.
+
+    The listing job skips listed names without a file; the profile and
+    contact jobs quarantine them.
+    """
+    pairs = attach_pages_full(manifests, archive, "error", extra=())
+    reason = F.when(F.col("error") == MISSING_FILE, F.lit("missing_file")).otherwise(F.lit("undecodable"))
+    counts = (pairs.where(F.col("error").isNotNull()).groupBy(reason.alias("reason"))
+              .agg(F.count(F.lit(1)).alias("n_pages")))
+    jobs = F.explode(F.when(F.col("reason") == "missing_file",
+                            F.array(F.lit("profile"), F.lit("contact")))
+                     .otherwise(F.array(F.lit("listing"), F.lit("profile"), F.lit("contact"))))
+    return counts.select(jobs.alias("job"), "reason", "n_pages")

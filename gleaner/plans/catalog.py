@@ -460,3 +460,24 @@ def incremental_listing_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = work_dir(spark, "listing-store")
     RF.refresh_listing(spark, h.manifests, h.page_archive, store)
     return RF.refresh_listing(spark, h.manifests, h.page_archive, store)
+
+
+# ---- further reports -------------------------------------------------------------
+
+def contact_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact-table rows and rows with an e-mail, an Instagram link, an about text."""
+    h = Harvest(spark, folder)
+    good, _bad = P.split_errors(PR.contact_rows(h.manifests, h.page_archive, h.field_specs))
+    return L.coverage(good, ("email", "instagram", "about"),
+                      ("with_email", "with_instagram", "with_about"))
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return P.quarantine_report(h.manifests, h.page_archive)
+
+
+def search_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return CO.search_outcome(spark, h.result_snapshots, h.searches, h.responses,
+                             work_dir(spark, "search-outcome"))

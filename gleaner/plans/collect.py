@@ -100,3 +100,33 @@ def search_to_listing(spark: SparkSession, snapshots: DataFrame, searches: DataF
     coverage(rows).write.mode("overwrite").json(os.path.join(out_dir, "coverage"))
     out["table"] = table
     return out
+
+
+def search_outcome(spark: SparkSession, snapshots: DataFrame, searches: DataFrame,
+                   responses: DataFrame, out_dir: str,
+                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per search: city, normalised query (lower case, white space collapsed),
+    how its crawl stopped, pages kept, links and distinct venue URLs, and how
+    many of its links were downloaded (strict rule, one retry) or failed.
+    Searches without recorded pages keep their row with zero counts.
+    """
+    kept = kept_pages(snapshots, searches, profile)
+    path = os.path.join(out_dir, "kept")
+    kept.write.mode("overwrite").parquet(path)
+    kept = spark.read.parquet(path)
+    per_crawl = kept.groupBy("crawl_id").agg(
+        F.max("stop_reason").alias("stop_reason"), F.count(F.lit(1)).alias("pages_kept"))
+    links = CR.number_urls(kept)
+    fetched = fetch_with_retry(links, responses, "strict", profile).groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("n_links"),
+        F.count_if(F.col("status") == "success").alias("n_downloaded"),
+        F.count_if(F.col("status") == "error").alias("n_failed"))
+    distinct = links.groupBy("crawl_id").agg(F.countDistinct("url").alias("distinct_urls"))
+    query = F.lower(F.regexp_replace(F.regexp_replace(F.col("query"), r"(?U)\s+", " "),
+                                     r"^ | $", ""))
+    out = (searches.select("crawl_id", "city", query.alias("query"))
+           .join(per_crawl, "crawl_id", "left").join(fetched, "crawl_id", "left")
+           .join(distinct, "crawl_id", "left"))
+    counts = ["pages_kept", "n_links", "distinct_urls", "n_downloaded", "n_failed"]
+    return out.select("crawl_id", "city", "query", "stop_reason",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
