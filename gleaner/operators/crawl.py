@@ -18,6 +18,7 @@ from gleaner.functions import nodes as N
 from gleaner.functions.text import ascii_digits, ustrip
 from gleaner.operators.html import parse_nodes
 from gleaner.operators.numbering import global_index
+from gleaner.session import maybe_broadcast
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
@@ -148,7 +149,7 @@ def cut_crawl(states: DataFrame, searches: DataFrame | None,
     stalls = detect_stalls(states, limit)
     if searches is not None:
         caps = searches.select("crawl_id", F.col("max_pages").alias("_cap"))
-        stalls = stalls.join(caps, "crawl_id", "left")
+        stalls = stalls.join(maybe_broadcast(caps), "crawl_id", "left")
     else:
         stalls = stalls.withColumn("_cap", F.lit(None).cast("int"))
     cap = F.coalesce(F.col("_cap"), F.lit(profile.default_max_pages))

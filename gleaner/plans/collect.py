@@ -19,7 +19,7 @@ from gleaner.operators import crawl as CR
 from gleaner.operators.extract import listing_fields
 from gleaner.operators.fetch import fetch_pages, with_archive_names
 from gleaner.plans.download import write_outputs
-from gleaner.plans.listing import coverage, present_table
+from gleaner.plans.listing import present_table, summary
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 from gleaner.sources.csv import write_table_csv
 from gleaner.sources.urllist import write_url_list
@@ -96,8 +96,10 @@ def search_to_listing(spark: SparkSession, snapshots: DataFrame, searches: DataF
     listing_fields(pages, profile).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     table = present_table(rows)
-    write_table_csv(table, os.path.join(out_dir, "listing_csv"), profile.listing_labels)
-    coverage(rows).write.mode("overwrite").json(os.path.join(out_dir, "coverage"))
+    counts = summary(rows).first()
+    spark.createDataFrame([counts]).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
+    write_table_csv(table, os.path.join(out_dir, "listing_csv"), profile.listing_labels,
+                    n_rows=counts["n_rows"])
     out["table"] = table
     return out
 
