@@ -315,3 +315,31 @@ def page_state(html, url):
             b = btns[1] if len(btns) >= 2 else btns[0]
             action = "end" if "pgr-btn-off" in b.attrs.get("class", "").split() else "forward"
     return links, (links[0] if links else None), ui, action
+
+
+def cut_and_number(snapshots, caps, limit=3, default_cap=500):
+    """snapshots: rows (crawl_id, seq, url, html), repeats allowed; caps:
+    {crawl_id: max_pages or None}.  Returns (kept {(crawl, seq): reason},
+    numbered [(crawl, id, url)])."""
+    pages = {}
+    for crawl, seq, url, html in snapshots:
+        pages.setdefault(crawl, {})[seq] = page_state(html, url)
+    kept, links = {}, []
+    for crawl in sorted(pages):
+        cap = caps.get(crawl) or default_cap
+        seqs = sorted(pages[crawl])
+        prev, repeat, stop = None, 0, None
+        for i, seq in enumerate(seqs):
+            first = pages[crawl][seq][1]
+            repeat = repeat + 1 if i > 0 and first is not None and first == prev else 0
+            prev = first
+            reason = ("stall" if repeat >= limit else "end" if pages[crawl][seq][3] == "end"
+                      else "cap" if seq >= cap else None)
+            if reason:
+                stop = (seq, reason)
+                break
+        for seq in seqs:
+            if stop is None or seq < stop[0] or (seq == stop[0] and stop[1] != "stall"):
+                kept[(crawl, seq)] = stop[1] if stop else "exhausted"
+                links += [(crawl, u) for u in pages[crawl][seq][0]]
+    return kept, [(c, i + 1, u) for i, (c, u) in enumerate(links)]

@@ -106,3 +106,15 @@ def test_profile_phone(spark, data_dir, name):
             html = brute.decode(content)
             if html is not None:
                 assert got[nm] == brute.phone_digits(brute.parse(html)), nm
+
+
+@pytest.mark.parametrize("name", FOLDERS + ["sf0.1"])
+def test_cut_and_numbering(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    snaps = _rows(folder, "SELECT crawl_id, seq, url, html FROM '{f}/result_snapshots.parquet'")
+    caps = dict(_rows(folder, "SELECT crawl_id, max_pages FROM '{f}/searches.parquet'"))
+    kept, numbered = brute.cut_and_number(snaps, caps)
+    got = {(r["crawl_id"], r["seq"]): r["stop_reason"] for r in C.cut_crawl(spark, folder).collect()}
+    assert got == kept
+    got_links = sorted((r["crawl_id"], r["id"], r["url"]) for r in C.number_urls(spark, folder).collect())
+    assert got_links == numbered
