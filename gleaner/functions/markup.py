@@ -97,6 +97,10 @@ class _Tokenizer(HTMLParser):
             out[k] = v
         return list(out.items())
 
+    def updatepos(self, i: int, j: int) -> int:
+        # line and column bookkeeping serves only error positions, not used here
+        return j
+
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._flush()

@@ -26,19 +26,11 @@ NODES = T.ArrayType(NODE)
 Pred = Callable[[Column], Column]
 
 
-def nodes_col(name: str = "nodes") -> Column:
-    return F.col(name)
-
-
 def first(nodes: Column, pred: Pred) -> Column:
     """First node in document order satisfying ``pred`` (NULL if none)."""
     return F.try_element_at(F.filter(nodes, pred), F.lit(1))
 
 
-def select_all(nodes: Column, pred: Pred) -> Column:
-    return F.filter(nodes, pred)
-
-
 def attr(n: Column, name: str) -> Column:
     """Attribute value of element ``n`` (NULL if absent)."""
     return F.try_element_at(n["attrs"], F.lit(name.lower()))

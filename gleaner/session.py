@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import threading
 import uuid
@@ -82,12 +81,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def remove_own(path: str) -> None:
-    """Delete a local folder this run created (never a caller's path)."""
-    if "://" not in path and os.path.isdir(path):
-        shutil.rmtree(path, ignore_errors=True)
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 

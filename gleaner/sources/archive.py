@@ -126,10 +126,6 @@ def write_page_archive(fetches: DataFrame, path: str,
      .write.mode("overwrite").parquet(path))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_manifest(entries: DataFrame, path: str) -> None:
     """Write manifest entries as JSON Lines sorted by id, non-ASCII kept as is."""
     (entries.select("id", "filename", "url", "quick_name")
