@@ -83,6 +83,21 @@ def read_page_files(archive: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
     return joined.select("path", "filename", "id", html.alias("html"), error.alias("error"), *extra)
 
 
+def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """An archive folder (searched recursively) as an archive table: path,
+    modified_at, length, content.
+
+    Spark's ``binaryFile`` source lists and reads the files in parallel;
+    ``pattern`` filters file names (``pathGlobFilter``).  Name rules, repeated
+    names and decoding are applied by :func:`read_page_files`.  Empty files are
+    not listed by the source.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(folder))
+    return files.select(F.regexp_replace("path", "^file:", "").alias("path"),
+                        F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
 def read_manifest(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Manifest entries under the declared schema; collected_at may be absent.
 

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import functions as F
 
 from gleaner.operators.pairing import attach_pages, manifest_reconcile, split_errors
-from gleaner.sources.archive import read_page_files, write_manifest
+from gleaner.sources.archive import (read_archive_folder, read_manifest, read_page_files,
+                                     write_manifest)
 from gleaner.sources.csv import BOM, read_table_csv, write_table_csv
 from gleaner.sources.urllist import read_url_list, write_url_list, written_lines
 
@@ -104,3 +105,32 @@ def test_manifest_keeps_cyrillic(spark, tmp_dir):
                    for f in sorted(os.listdir(path)) if f.endswith(".json"))
     assert "Кафе «Дом»" in text
     assert text.index('"id":1') < text.index('"id":2')
+
+
+def test_archive_folder_and_manifest_files(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "archive")
+    os.makedirs(os.path.join(root, "crawl-1"))
+    os.makedirs(os.path.join(root, "crawl-2"))
+    pages = {"crawl-1/cafe_0001.html": "<h1>один</h1>".encode(), "crawl-2/cafe_0001.html": b"<h1>2</h1>",
+             "crawl-1/cafe_0002.html": b"\xff", "crawl-1/notes.txt": b"x"}
+    for rel, data in pages.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(data)
+    got = {r["filename"]: r for r in read_page_files(read_archive_folder(spark, root)).collect()}
+    assert set(got) == {"cafe_0001.html", "cafe_0002.html"}
+    assert got["cafe_0001.html"]["html"] == "<h1>2</h1>" and got["cafe_0001.html"]["path"].endswith("crawl-2/cafe_0001.html")
+    assert got["cafe_0002.html"]["error"] is not None
+    array = os.path.join(tmp_dir, "manifest.json")
+    with open(array, "w", encoding="utf-8") as fh:
+        fh.write('[\n  {"id": 1, "filename": "cafe_0001.html", "url": "u", "quick_name": "Дом"},\n'
+                 '  {"id": 2, "filename": "cafe_0002.html", "url": "v", "quick_name": "x",'
+                 ' "collected_at": "2026-01-02 03:04:05"}\n]')
+    lines = os.path.join(tmp_dir, "manifest.jsonl")
+    with open(lines, "w", encoding="utf-8") as fh:
+        fh.write('{"id": 1, "filename": "cafe_0001.html", "url": "u", "quick_name": "Дом"}\n'
+                 '{"id": 2, "filename": "cafe_0002.html", "url": "v", "quick_name": "x",'
+                 ' "collected_at": "2026-01-02 03:04:05"}\n')
+    for path in (array, lines):
+        rows = sorted(tuple(r) for r in read_manifest(spark, path).collect())
+        assert rows == [(1, "cafe_0001.html", "u", "Дом", None),
+                        (2, "cafe_0002.html", "v", "x", "2026-01-02 03:04:05")]
