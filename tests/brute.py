@@ -1,4 +1,4 @@
-"""Brute-force reference of the extraction rules, in plain Python.
+"""Brute-force reading of the extraction rules, in plain Python.
 
 Written independently of the library: a small DOM tree built with
 ``html.parser``, tree walks instead of node arrays, and the rules with
