@@ -83,13 +83,14 @@ def extract_phones(pages: DataFrame, style: str = "raw") -> DataFrame:
 
 
 def listing_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   keys: tuple[str, ...] = ("id", "filename", "error")) -> DataFrame:
     """Listing values of every page row, NULL where nothing was found.
 
-    Input: id, filename, html, error (+ ``carry`` columns).  Rows with an
-    error keep their error and get NULL fields.  '' counts as missing.
+    Input: ``keys`` and html.  Rows with an error keep it and get NULL
+    fields.  '' counts as missing.  Output: the listing columns in table
+    order, with id and filename where they are among the keys, then the
+    other keys.
     """
-    keys = ("id", "filename", "error", *carry)
     head = with_head(pages, keys=keys, tags=LISTING_TAGS)
     staged = head.select(*keys, "title", "description", "og_description",
                          F.col("url").alias("canonical"),
@@ -100,8 +101,10 @@ def listing_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                                    start=F.col("_start"))
     m = FX.merge_metrics(FX.og_metrics(F.col("og_description")),
                          FX.description_metrics(F.col("description")))
+    lead = ["id"] if "id" in keys else []
+    tail = [k for k in keys if k not in ("id", "filename")]
     return staged.select(
-        "id",
+        *lead,
         nonempty(name).alias("name"),
         nonempty(address).alias("address"),
         nonempty(F.col("phone")).alias("phone"),
@@ -111,5 +114,5 @@ def listing_fields(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
         nonempty(m["check"]).alias("avg_check"),
         nonempty(FX.categories(F.col("description"), 5, profile)).alias("categories"),
         nonempty(F.col("canonical")).alias("url"),
-        "filename", "error", *carry,
+        "filename", *tail,
     )

@@ -8,50 +8,62 @@ from pyspark.sql import functions as F
 from gleaner.functions.text import clip
 from gleaner.operators.html import quick_name
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.session import maybe_broadcast
-from gleaner.sources.archive import (MISSING_FILE, decode, file_name, latest_names, name_id,
+from gleaner.sources.archive import (MISSING_FILE, current_files, decode, file_name, name_id,
                                      name_rule)
 
 ERROR_CHARS = 100
 
 
-def attach_pages_full(manifests: DataFrame, archive: DataFrame, on_missing: str = "skip",
-                      extra: tuple[str, ...] = ("path", "modified_at"),
-                      carry: tuple[str, ...] = ()) -> DataFrame:
-    """Manifest rows paired with their archive file by exact file name.
-
-    The pairing is planned on paths only: file name -> greatest path, joined
-    with the manifest.  The archive content is then joined on ``path`` (a
-    unique key), broadcasting the pairs only when a count shows they are few.
-    Returns id, filename, url, html, error plus ``extra`` archive columns and
-    ``carry`` manifest columns.
-    With ``on_missing='error'`` listed names without a file give an error
-    row; with 'skip' they give nothing.  Unlisted files are ignored.
+def pair_pages(manifests: DataFrame, archive: DataFrame, extract=None, on_missing: str = "skip",
+               extra: tuple[str, ...] = (), manifest_cols: tuple[str, ...] = ("id", "filename", "url"),
+               ) -> DataFrame:
+    """Manifest rows paired with the archive file of the same name.
+
+    Work happens where the files lie: the current file of each name is
+    decoded (and, with ``extract``, turned into a few fields) in place, and
+    only the resulting small rows are joined with the manifest on the file
+    name, so page bytes never cross the network.  When the manifest is small
+    the files are first limited to its names (see
+    :func:`gleaner.sources.archive.current_files`).
+
+    ``extract`` maps decoded files (path, filename, html, error, ``extra``)
+    to one row per file keyed by filename that keeps ``error``; without it the
+    html itself is returned.  The result has the ``manifest_cols``, the
+    extracted columns, error and ``extra``.  With ``on_missing='error'`` a
+    listed name without a file gives a row with error 'missing file'; with
+    'skip' it gives nothing.  Unlisted files are ignored.
     """
     if on_missing not in ("skip", "error"):
         raise ValueError("on_missing must be 'skip' or 'error'")
-    files = latest_names(archive, profile=None)
-    how = "inner" if on_missing == "skip" else "left"
-    pairs = manifests.select("id", "filename", "url", *carry).join(files, "filename", how)
-    cols = ["path", "content"] + [c for c in extra if c != "path"]
-    content = archive.select(*cols)
-    found = pairs.where(F.col("path").isNotNull())
-    joined = content.join(maybe_broadcast(found), "path", "inner")
+    man = manifests.select(*manifest_cols)
+    files = current_files(archive, None, names=man.select("filename"))
     html, error = decode(F.col("content"))
-    out = joined.select("id", "filename", "url", html.alias("html"), error.alias("error"),
-                        *extra, *carry)
-    if on_missing == "error":
-        types = dict(archive.dtypes)
-        missing = pairs.where(F.col("path").isNull()).select(
-            "id", "filename", "url", F.lit(None).cast("string").alias("html"),
-            F.lit(MISSING_FILE).alias("error"),
-            *[F.lit(None).cast(types[c]).alias(c) for c in extra], *carry)
-        out = out.unionByName(missing)
-    return out
+    decoded = files.select("path", "filename", html.alias("html"), error.alias("error"),
+                           *[c for c in extra if c != "path"])
+    fields = decoded if extract is None else extract(decoded)
+    fields = fields.withColumn("_found", F.lit(True))
+    joined = man.join(fields, "filename", "inner" if on_missing == "skip" else "left")
+    out_cols = [c for c in fields.columns if c not in ("filename", "error", "_found", *extra)]
+    if extract is None:
+        out_cols = ["html"]
+    missing = F.col("_found").isNull()
+    return joined.select(
+        *manifest_cols, *out_cols,
+        F.when(missing, F.lit(MISSING_FILE)).otherwise(F.col("error")).alias("error"),
+        *extra)
+
+
+def attach_pages_full(manifests: DataFrame, archive: DataFrame, on_missing: str = "skip",
+                      extra: tuple[str, ...] = ("path", "modified_at"),
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """id, filename, url, html, error (+ ``extra`` archive columns and
+    ``carry`` manifest columns) of paired manifest rows (see pair_pages)."""
+    return pair_pages(manifests, archive, None, on_missing, extra,
+                      ("id", "filename", "url", *carry))
 
 
 def attach_pages(manifests: DataFrame, archive: DataFrame, on_missing: str = "skip") -> DataFrame:
-    """id, filename, url, html, error of paired manifest rows (see attach_pages_full)."""
+    """id, filename, url, html, error of paired manifest rows."""
     return attach_pages_full(manifests, archive, on_missing, extra=()).select(
         "id", "filename", "url", "html", "error")
 
@@ -86,10 +98,13 @@ def manifest_reconcile(manifests: DataFrame, archive: DataFrame,
 
 def validate_manifest_names(manifests: DataFrame, archive: DataFrame) -> DataFrame:
     """Manifest rows whose quick_name differs from the quick name of the page now."""
-    pages = attach_pages_full(manifests, archive, "skip", extra=(), carry=("quick_name",))
-    named = pages.where(F.col("html").isNotNull()).select(
-        "id", "filename", F.col("quick_name").alias("manifest_name"),
-        quick_name("html").alias("page_name"))
+    def page_names(files: DataFrame) -> DataFrame:
+        return files.where(F.col("html").isNotNull()).select(
+            "filename", "error", quick_name("html").alias("page_name"))
+
+    named = pair_pages(manifests, archive, page_names, "skip",
+                       manifest_cols=("id", "filename", "quick_name"))
+    named = named.withColumnRenamed("quick_name", "manifest_name")
     return named.where(~F.col("manifest_name").eqNullSafe(F.col("page_name"))).select(
         "id", "filename", "manifest_name", "page_name")
 
@@ -102,7 +117,8 @@ def quarantine_report(manifests: DataFrame, archive: DataFrame) -> DataFrame:
     The listing job skips listed names without a file; the profile and
     contact jobs quarantine them.
     """
-    pairs = attach_pages_full(manifests, archive, "error", extra=())
+    pairs = pair_pages(manifests, archive, lambda f: f.select("filename", "error"), "error",
+                       manifest_cols=("id", "filename"))
     reason = F.when(F.col("error") == MISSING_FILE, F.lit("missing_file")).otherwise(F.lit("undecodable"))
     counts = (pairs.where(F.col("error").isNotNull()).groupBy(reason.alias("reason"))
               .agg(F.count(F.lit(1)).alias("n_pages")))

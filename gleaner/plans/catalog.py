@@ -144,7 +144,8 @@ def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     h = Harvest(spark, folder)
-    pages = P.attach_pages_full(h.manifests, h.page_archive, "skip", extra=())
+    pages = P.pair_pages(h.manifests, h.page_archive, lambda f: f.select("filename", "error"), "skip",
+                         manifest_cols=("id", "filename"))
     return L.status_counts(pages)
 
 

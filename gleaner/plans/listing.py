@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.extract import listing_fields
-from gleaner.operators.pairing import attach_pages_full, split_errors
+from gleaner.operators.pairing import pair_pages, split_errors
 from gleaner.profile import (DEFAULT_CATEGORY, DEFAULT_PROFILE, NO_RATING, NOT_GIVEN, UNKNOWN_NAME,
                              ZERO, SiteProfile)
 from gleaner.sources.csv import write_table_csv
@@ -43,8 +43,11 @@ def listing_rows(manifests: DataFrame, archive: DataFrame,
                  extra: tuple[str, ...] = ("path", "modified_at")) -> DataFrame:
     """Extracted listing values (NULL = not found) of every paired page,
     quarantined pages included with their error."""
-    pages = attach_pages_full(manifests, archive, "skip", extra=extra)
-    return listing_fields(pages, profile, carry=extra)
+    def extract(files: DataFrame) -> DataFrame:
+        return listing_fields(files, profile, keys=("filename", "error", *extra))
+
+    rows = pair_pages(manifests, archive, extract, "skip", extra, manifest_cols=("id", "filename"))
+    return rows.select("id", *[c for c in rows.columns if c != "id"])
 
 
 def present_table(rows: DataFrame, columns: list[str] | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.fields import phone_digits, tel_anchor
 from gleaner.functions.text import capture
-from gleaner.operators.pairing import attach_pages_full, split_errors
+from gleaner.operators.pairing import pair_pages, split_errors
 from gleaner.operators.specs import extract_fields, read_specs
 from gleaner.plans.listing import summary
 from gleaner.profile import DEFAULT_CATEGORY, NO_RATING, NOT_GIVEN, ZERO
@@ -70,15 +70,19 @@ def fill(rows: DataFrame, columns: list[str], placeholders: dict[str, str]) -> D
 
 def profile_rows(manifests: DataFrame, archive: DataFrame, field_specs: DataFrame) -> DataFrame:
     """Profile values (NULL = not found) of every paired page, with errors."""
-    pages = attach_pages_full(manifests, archive, "error", extra=(), carry=("collected_at",))
-    keys = ("id", "filename", "url", "collected_at", "error")
-    return body_fields(pages, field_specs, keys=keys, with_phone=True, readable_only=False)
+    def extract(files: DataFrame) -> DataFrame:
+        return body_fields(files, field_specs, keys=("filename", "error"), with_phone=True,
+                           readable_only=False)
+
+    return pair_pages(manifests, archive, extract, "error",
+                      manifest_cols=("id", "filename", "url", "collected_at"))
 
 
 def contact_rows(manifests: DataFrame, archive: DataFrame, field_specs: DataFrame) -> DataFrame:
-    pages = attach_pages_full(manifests, archive, "error", extra=())
-    keys = ("id", "filename", "error")
-    return contact_fields(pages, field_specs, keys=keys, readable_only=False)
+    def extract(files: DataFrame) -> DataFrame:
+        return contact_fields(files, field_specs, keys=("filename", "error"), readable_only=False)
+
+    return pair_pages(manifests, archive, extract, "error", manifest_cols=("id", "filename"))
 
 
 def run_table_job(spark: SparkSession, rows: DataFrame, out_dir: str, columns: list[str],

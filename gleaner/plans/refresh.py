@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gleaner.operators.pairing import split_errors
 from gleaner.plans.listing import LISTING_COLUMNS, listing_rows, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.sources.archive import latest_names
+from gleaner.sources.archive import current_files
 
 POINTER = "_current"
 
@@ -46,10 +46,9 @@ def current_version(spark: SparkSession, store: str) -> str | None:
 def signatures(manifests: DataFrame, archive: DataFrame) -> DataFrame:
     """id -> signature of its manifest entry and paired file (metadata join;
     the content only enters as a hash computed where it is read)."""
-    files = latest_names(archive, profile=None)
-    meta = archive.select("path", "length", "modified_at", F.xxhash64("content").alias("content_hash"))
-    pairs = (manifests.select("id", "filename", "url", "quick_name", "collected_at")
-             .join(files, "filename").join(meta, "path"))
+    files = current_files(archive).select("filename", "path", "length", "modified_at",
+                                           F.xxhash64("content").alias("content_hash"))
+    pairs = manifests.select("id", "filename", "url", "quick_name", "collected_at").join(files, "filename")
     sig = F.xxhash64("id", "filename", "url", "quick_name", "collected_at", "path",
                      "length", "modified_at", "content_hash")
     return pairs.select("id", sig.alias("sig"))

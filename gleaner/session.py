@@ -85,15 +85,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """True when a count shows ``df`` has at most ``limit`` rows (default
+    ``gleaner.broadcastRows``)."""
+    limit = broadcast_limit(df.sparkSession) if limit is None else limit
+    return limit > 0 and df.limit(limit + 1).count() <= limit
+
+
 def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise leave the
     join to the planner (shuffle join, with AQE skew splitting)."""
-    spark = df.sparkSession
-    limit = broadcast_limit(spark) if limit is None else limit
-    if limit <= 0:
-        return df
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if is_small(df, limit) else df
 
 
 def spread(df: DataFrame) -> DataFrame:

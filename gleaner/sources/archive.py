@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import archive_name
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.session import maybe_broadcast
+from gleaner.session import is_small, maybe_broadcast
 from gleaner.sources.tables import MANIFESTS
 
 DECODE_ERROR = "cannot decode as UTF-8: invalid byte sequence"
@@ -58,15 +58,32 @@ def decode(content: F.Column) -> tuple[F.Column, F.Column]:
     return html, error
 
 
-def latest_names(archive: DataFrame, profile: SiteProfile | None = DEFAULT_PROFILE) -> DataFrame:
-    """filename -> path of the file that counts (greatest path), from paths only.
+def current_files(archive: DataFrame, profile: SiteProfile | None = None,
+                  names: DataFrame | None = None) -> DataFrame:
+    """Archive rows that count, with a ``filename`` column: for each file name
+    the row with the greatest path.
 
-    With a profile, only names following the archive naming rule are kept.
+    The content is only filtered, never shuffled: the paths superseded by a
+    greater path of the same name are found on the path column alone and
+    removed with an anti-join (broadcast when a count shows they are few, as
+    they are unless many names are stored twice).  With a profile only
+    well-named files are kept.  ``names`` (a filename column) limits the
+    files to those names when it is small enough to broadcast; a larger set
+    is left to the caller's later join.
     """
-    names = archive.select("path", file_name().alias("filename"))
+    meta = archive.select("path", file_name().alias("filename"))
+    files = archive.withColumn("filename", file_name())
     if profile is not None:
-        names = names.where(name_rule(F.col("filename"), profile))
-    return names.groupBy("filename").agg(F.max("path").alias("path"))
+        meta = meta.where(name_rule(F.col("filename"), profile))
+        files = files.where(name_rule(F.col("filename"), profile))
+    repeated = (meta.groupBy("filename")
+                .agg(F.max("path").alias("_latest"), F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1))
+    superseded = (meta.join(repeated, "filename").where(F.col("path") != F.col("_latest"))
+                  .select("path"))
+    if names is not None and is_small(names):
+        files = files.join(F.broadcast(names.select("filename").distinct()), "filename", "left_semi")
+    return files.join(maybe_broadcast(superseded), "path", "left_anti")
 
 
 def read_page_files(archive: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
@@ -75,12 +92,12 @@ def read_page_files(archive: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
 
     One row per kept file name; of files sharing a name the greatest path
     counts.  ``extra`` passes more archive columns through (e.g. modified_at).
+    No page bytes are shuffled (see :func:`current_files`).
     """
-    winners = latest_names(archive, profile).withColumn("id", name_id(F.col("filename"), profile))
-    content = archive.select("path", "content", *extra)
-    joined = content.join(maybe_broadcast(winners), "path")
+    files = current_files(archive, profile)
     html, error = decode(F.col("content"))
-    return joined.select("path", "filename", "id", html.alias("html"), error.alias("error"), *extra)
+    return files.select("path", "filename", name_id(F.col("filename"), profile).alias("id"),
+                        html.alias("html"), error.alias("error"), *extra)
 
 
 def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
