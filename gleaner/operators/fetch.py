@@ -204,3 +204,102 @@ SELECT CASE WHEN NOT has_row THEN 'no_response'
        count(*)::BIGINT AS n_ids, count(DISTINCT url)::BIGINT AS n_urls
 FROM f WHERE NOT accepted GROUP BY 1
 """
+
+
+# White space as Python's str.strip() sees it, for DuckDB (RE2) patterns.
+_DUCK_WS = r"[\t\n\x0b\f\r\x1c-\x1f \x85\p{Z}]"
+
+def quick_name_sql(b: str) -> str:
+    """DuckDB SQL: the quick name of body column ``b`` (first h1 as text,
+    tags removed, ends stripped; the unknown-name placeholder without h1)."""
+    return ("CASE WHEN " + b + " IS NULL THEN NULL "
+            "WHEN regexp_matches(" + b + ", '(?is)<h1[^>]*>.*?</h1>') THEN "
+            "regexp_replace(regexp_replace(regexp_extract(" + b + ", '(?is)<h1[^>]*>(.*?)</h1>', 1), "
+            "'<[^>]+>', '', 'g'), '^" + _DUCK_WS + "+|" + _DUCK_WS + "+$', '', 'g') "
+            "ELSE 'Неизвестно' END")
+
+
+QUICK_NAMES_SQL = ("SELECT response_id, any_value(" + quick_name_sql("body") + ") AS quick_name "
+                   "FROM responses WHERE body IS NOT NULL GROUP BY response_id")
+
+# DuckDB SQL: replayed fetch of one attempt per listed id under one rule;
+# continues the CTE list of URL_LINES_PARSED_SQL.
+FETCH_SQL_TEMPLATE = r"""
+, r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY response_id) AS k
+    FROM responses WHERE attempt = {attempt}) WHERE k = 1
+), u AS (
+  SELECT num AS id, rest AS url FROM p WHERE ok AND num IS NOT NULL
+), f AS (
+  SELECT u.id, u.url, r.final_url, r.http_status, r.body, r.response_id IS NOT NULL AS has_row,
+         coalesce({rule}, false) AS accepted, r.error AS recorded
+  FROM u LEFT JOIN r ON u.url = r.url
+), g AS (
+  SELECT id, url, final_url, http_status,
+         CASE WHEN accepted THEN body END AS html,
+         CASE WHEN accepted THEN 'success' ELSE 'error' END AS status,
+         CASE WHEN accepted THEN NULL
+              WHEN NOT has_row THEN 'no response'
+              WHEN recorded IS NOT NULL AND recorded <> '' THEN substring(recorded, 1, 100)
+              WHEN http_status IS NOT NULL THEN substring('refused: HTTP ' || http_status::VARCHAR
+                   || ' at ' || coalesce(final_url, '?'), 1, 100)
+              ELSE 'failed without status' END AS error,
+         body
+  FROM f
+)
+"""
+LENIENT_SQL = "r.http_status < 400"
+STRICT_SQL = "r.http_status = 200 AND contains(r.final_url, '/firm/')"
+
+FETCH_PAGES_SQL_TAIL = "SELECT id, url, final_url, http_status, html, status, error FROM g"
+RETRY_QUEUE_SQL_TAIL = "SELECT id, url FROM g WHERE status = 'error'"
+ERROR_SAMPLES_SQL_TAIL = ("SELECT id, url, substring(error, 1, 50) AS error FROM g "
+                          "WHERE status = 'error' ORDER BY id LIMIT 10")
+DOWNLOAD_ARCHIVE_SQL_TAIL = (
+    "SELECT id, url, final_url, http_status, status, error, "
+    "CASE WHEN status = 'success' THEN 'cafe_' || CASE WHEN id < 10000 THEN lpad(id::VARCHAR, 4, '0') "
+    "ELSE id::VARCHAR END || '.html' END AS filename, "
+    "CASE WHEN status = 'success' THEN " + quick_name_sql("html") + " END AS quick_name FROM g")
+
+RETRY_UNTIL_SETTLED_SQL_TAIL = r"""
+, rr AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, attempt ORDER BY response_id) AS k
+    FROM responses WHERE attempt BETWEEN 1 AND 3) WHERE k = 1
+), per_url AS (
+  SELECT url, min(attempt) FILTER (WHERE coalesce(http_status < 400, false)) AS won,
+         max(http_status) FILTER (WHERE attempt = 1) AS s1, max(final_url) FILTER (WHERE attempt = 1) AS f1,
+         max(http_status) FILTER (WHERE attempt = 2) AS s2, max(final_url) FILTER (WHERE attempt = 2) AS f2,
+         max(http_status) FILTER (WHERE attempt = 3) AS s3, max(final_url) FILTER (WHERE attempt = 3) AS f3
+  FROM rr GROUP BY url
+)
+SELECT u.id, u.url, coalesce(won, 3)::INTEGER AS attempts,
+       CASE WHEN won IS NOT NULL THEN 'success' ELSE 'error' END AS status,
+       CASE coalesce(won, 3) WHEN 1 THEN s1 WHEN 2 THEN s2 ELSE s3 END AS http_status,
+       CASE coalesce(won, 3) WHEN 1 THEN f1 WHEN 2 THEN f2 ELSE f3 END AS final_url
+FROM u LEFT JOIN per_url USING (url)
+"""
+
+_ARCHIVE_NAME_SQL = ("'cafe_' || CASE WHEN id < 10000 THEN lpad(id::VARCHAR, 4, '0') "
+                     "ELSE id::VARCHAR END || '.html'")
+WRITE_MANIFEST_SQL_TAIL = ("SELECT id, " + _ARCHIVE_NAME_SQL + " AS filename, url, "
+                           + quick_name_sql("html") + " AS quick_name FROM g WHERE status = 'success'")
+WRITE_PAGE_ARCHIVE_SQL_TAIL = ("SELECT " + _ARCHIVE_NAME_SQL + " AS filename, id, html FROM g "
+                               "WHERE status = 'success'")
+
+# Continues FETCH_SQL_TEMPLATE (attempt 1, strict rule) with the second attempt.
+MERGE_ATTEMPTS_SQL_TAIL = r"""
+, r2 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY response_id) AS k
+    FROM responses WHERE attempt = 2) WHERE k = 1
+), g2 AS (
+  SELECT g.id, r2.final_url, r2.http_status, r2.body,
+         coalesce(r2.http_status = 200 AND contains(r2.final_url, '/firm/'), false) AS ok
+  FROM g LEFT JOIN r2 ON g.url = r2.url WHERE g.status = 'error'
+)
+SELECT id, 1 AS attempt, url, http_status, html FROM g WHERE status = 'success'
+UNION ALL
+SELECT id, 2 AS attempt, final_url AS url, http_status, body AS html FROM g2 WHERE ok
+"""

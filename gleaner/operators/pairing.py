@@ -126,3 +126,18 @@ def quarantine_report(manifests: DataFrame, archive: DataFrame) -> DataFrame:
                             F.array(F.lit("profile"), F.lit("contact")))
                      .otherwise(F.array(F.lit("listing"), F.lit("profile"), F.lit("contact"))))
     return counts.select(jobs.alias("job"), "reason", "n_pages")
+
+
+# DuckDB SQL stating manifest_reconcile over the raw tables.
+MANIFEST_RECONCILE_SQL = r"""
+WITH names AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS filename FROM page_archive)
+SELECT m.filename, 'missing_file' AS kind, m.id FROM manifests m
+WHERE m.filename NOT IN (SELECT filename FROM names WHERE filename IS NOT NULL)
+UNION ALL
+SELECT n.filename, 'unlisted_file' AS kind,
+       TRY_CAST(regexp_extract(n.filename, 'cafe_([0-9]+)\.html', 1) AS BIGINT) AS id
+FROM names n
+WHERE starts_with(n.filename, 'cafe_') AND ends_with(n.filename, '.html')
+  AND regexp_matches(n.filename, 'cafe_[0-9]+\.html')
+  AND n.filename NOT IN (SELECT filename FROM manifests WHERE filename IS NOT NULL)
+"""

@@ -70,3 +70,9 @@ def approx_top_venues(urls: DataFrame, share: float = 0.01) -> DataFrame:
     counts = urls.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     return (counts.where(F.col("n") >= F.lit(share * total))
             .select("url", F.col("n").cast("double").alias("est_count")))
+
+WRITE_URL_LIST_SQL = URL_LINES_PARSED_SQL + r"""
+SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY num, rest)::INTEGER AS line_no,
+       num AS id, num::VARCHAR || '. ' || rest AS line
+FROM p WHERE ok AND num IS NOT NULL
+"""

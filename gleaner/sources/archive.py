@@ -163,3 +163,8 @@ def write_manifest(entries: DataFrame, path: str) -> None:
     (entries.select("id", "filename", "url", "quick_name")
      .orderBy("id")
      .write.mode("overwrite").json(path))
+
+
+# DuckDB SQL stating read_manifest over the manifests table.
+READ_MANIFEST_SQL = ("SELECT id, filename, url, quick_name, collected_at::VARCHAR AS collected_at "
+                     "FROM manifests")

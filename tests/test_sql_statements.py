@@ -7,8 +7,14 @@ import pytest
 
 from gleaner.operators import crawl as CR
 from gleaner.operators import fetch as FE
+from gleaner.operators import pairing as PA
 from gleaner.operators import urls as UR
 from gleaner.plans import catalog as C
+from gleaner.sources import archive as AR
+
+def _fetch_sql(rule: str, tail: str) -> str:
+    return UR.URL_LINES_PARSED_SQL + FE.FETCH_SQL_TEMPLATE.format(attempt=1, rule=rule) + tail
+
 
 STATED = {
     "read_url_list": (C.read_url_list, UR.READ_URL_LIST_SQL),
@@ -20,6 +26,20 @@ STATED = {
                              UR.URL_LINES_PARSED_SQL + FE.FIRST_ATTEMPT_SQL + FE.FETCH_FAILURE_REPORT_SQL_TAIL),
     "snapshot_quality": (C.snapshot_quality, CR.SNAPSHOT_QUALITY_SQL),
     "plan_listing_urls": (C.plan_listing_urls, CR.PLAN_LISTING_URLS_SQL),
+    "write_url_list": (C.write_url_list, UR.WRITE_URL_LIST_SQL),
+    "quick_names": (C.quick_names, FE.QUICK_NAMES_SQL),
+    "read_manifest": (C.read_manifest, AR.READ_MANIFEST_SQL),
+    "manifest_reconcile": (C.manifest_reconcile, PA.MANIFEST_RECONCILE_SQL),
+    "fetch_pages": (C.fetch_pages, _fetch_sql(FE.LENIENT_SQL, FE.FETCH_PAGES_SQL_TAIL)),
+    "download_archive": (C.download_archive, _fetch_sql(FE.LENIENT_SQL, FE.DOWNLOAD_ARCHIVE_SQL_TAIL)),
+    "error_samples": (C.error_samples, _fetch_sql(FE.LENIENT_SQL, FE.ERROR_SAMPLES_SQL_TAIL)),
+    "retry_queue": (C.retry_queue, _fetch_sql(FE.STRICT_SQL, FE.RETRY_QUEUE_SQL_TAIL)),
+    "retry_until_settled": (C.retry_until_settled,
+                            _fetch_sql(FE.LENIENT_SQL, FE.RETRY_UNTIL_SETTLED_SQL_TAIL)),
+    "write_manifest": (C.write_manifest, _fetch_sql(FE.LENIENT_SQL, FE.WRITE_MANIFEST_SQL_TAIL)),
+    "write_page_archive": (C.write_page_archive,
+                           _fetch_sql(FE.LENIENT_SQL, FE.WRITE_PAGE_ARCHIVE_SQL_TAIL)),
+    "merge_attempts": (C.merge_attempts, _fetch_sql(FE.STRICT_SQL, FE.MERGE_ATTEMPTS_SQL_TAIL)),
 }
 
 
