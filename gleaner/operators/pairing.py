@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gleaner.functions.text import clip
 from gleaner.operators.html import quick_name
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.sources.archive import (MISSING_FILE, current_files, decode, file_name, name_id,
-                                     name_rule)
+from gleaner.sources.archive import (CURRENT_FILES_SQL, MISSING_FILE, current_files, decode,
+                                     file_name, name_id, name_rule)
 
 ERROR_CHARS = 100
 
@@ -141,3 +141,28 @@ WHERE starts_with(n.filename, 'cafe_') AND ends_with(n.filename, '.html')
   AND regexp_matches(n.filename, 'cafe_[0-9]+\.html')
   AND n.filename NOT IN (SELECT filename FROM manifests WHERE filename IS NOT NULL)
 """
+
+_PAIRED_SQL = CURRENT_FILES_SQL.format(where="") + r"""
+, paired AS (
+  SELECT m.id, m.filename, m.url, cur.html,
+         CASE WHEN cur.filename IS NULL THEN 'missing file' ELSE cur.error END AS error,
+         cur.filename IS NOT NULL AS found
+  FROM manifests m LEFT JOIN cur ON m.filename = cur.filename
+)
+"""
+ATTACH_PAGES_SQL = _PAIRED_SQL + "SELECT id, filename, url, html, error FROM paired WHERE found"
+SPLIT_ERRORS_SQL = (_PAIRED_SQL + "SELECT id, filename, 'error' AS status, substring(error, 1, 100) "
+                    "AS error FROM paired WHERE error IS NOT NULL")
+EXTRACTION_STATUS_COUNTS_SQL = (
+    _PAIRED_SQL + "SELECT count(*) FILTER (WHERE error IS NULL)::BIGINT AS n_success, "
+    "count(*) FILTER (WHERE error IS NOT NULL)::BIGINT AS n_error FROM paired WHERE found")
+QUARANTINE_REPORT_SQL = _PAIRED_SQL + r"""
+, bad AS (
+  SELECT CASE WHEN found THEN 'undecodable' ELSE 'missing_file' END AS reason, count(*)::BIGINT AS n
+  FROM paired WHERE error IS NOT NULL GROUP BY 1
+)
+SELECT j.job, bad.reason, bad.n AS n_pages
+FROM bad JOIN (VALUES ('listing', 'undecodable'), ('profile', 'undecodable'),
+                      ('contact', 'undecodable'), ('profile', 'missing_file'),
+                      ('contact', 'missing_file')) AS j(job, reason) USING (reason)
+"""

@@ -168,3 +168,26 @@ def write_manifest(entries: DataFrame, path: str) -> None:
 # DuckDB SQL stating read_manifest over the manifests table.
 READ_MANIFEST_SQL = ("SELECT id, filename, url, quick_name, collected_at::VARCHAR AS collected_at "
                      "FROM manifests")
+
+# DuckDB SQL: the current file of each name (greatest path), decoded.
+CURRENT_FILES_SQL = r"""
+WITH f AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS filename, content FROM page_archive
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY filename ORDER BY path DESC) AS rn FROM f {where}
+), cur AS (
+  SELECT path, filename,
+         regexp_replace(try(decode(content)), '\r\n?', chr(10), 'g') AS html,
+         CASE WHEN try(decode(content)) IS NULL
+              THEN 'cannot decode as UTF-8: invalid byte sequence' END AS error
+  FROM w WHERE rn = 1
+)
+"""
+_NAME_RULE_SQL = ("WHERE starts_with(filename, 'cafe_') AND ends_with(filename, '.html') "
+                  "AND regexp_matches(filename, 'cafe_[0-9]+\\.html')")
+
+READ_PAGE_FILES_SQL = CURRENT_FILES_SQL.format(where=_NAME_RULE_SQL) + r"""
+SELECT path, filename, TRY_CAST(regexp_extract(filename, 'cafe_([0-9]+)\.html', 1) AS BIGINT) AS id,
+       html, error
+FROM cur
+"""

@@ -256,3 +256,17 @@ def prefix_sum(df: DataFrame, order_col: str, value_col: str, name: str) -> Data
         F.lit(0))).alias("_start"))
     return (local.join(F.broadcast(starts), "_pid")
             .withColumn(name, F.col("_start") + F.col("_local")).drop("_pid", "_local", "_start"))
+
+
+# DuckDB SQL stating the final result of stream_fetch_status.
+STREAM_FETCH_STATUS_SQL = r"""
+WITH r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, attempt ORDER BY response_id) AS k
+    FROM responses) WHERE k = 1
+)
+SELECT attempt, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE coalesce(http_status < 400, false))::BIGINT AS n_success,
+       count(*) FILTER (WHERE NOT coalesce(http_status < 400, false))::BIGINT AS n_error
+FROM r GROUP BY attempt
+"""

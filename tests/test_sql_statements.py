@@ -11,6 +11,7 @@ from gleaner.operators import pairing as PA
 from gleaner.operators import urls as UR
 from gleaner.plans import catalog as C
 from gleaner.sources import archive as AR
+from gleaner.streaming import jobs as ST
 
 def _fetch_sql(rule: str, tail: str) -> str:
     return UR.URL_LINES_PARSED_SQL + FE.FETCH_SQL_TEMPLATE.format(attempt=1, rule=rule) + tail
@@ -40,6 +41,13 @@ STATED = {
     "write_page_archive": (C.write_page_archive,
                            _fetch_sql(FE.LENIENT_SQL, FE.WRITE_PAGE_ARCHIVE_SQL_TAIL)),
     "merge_attempts": (C.merge_attempts, _fetch_sql(FE.STRICT_SQL, FE.MERGE_ATTEMPTS_SQL_TAIL)),
+    "resume_download": (C.resume_download, _fetch_sql(FE.LENIENT_SQL, FE.DOWNLOAD_ARCHIVE_SQL_TAIL)),
+    "stream_fetch_status": (C.stream_fetch_status, ST.STREAM_FETCH_STATUS_SQL),
+    "read_page_files": (C.read_page_files, AR.READ_PAGE_FILES_SQL),
+    "attach_pages": (C.attach_pages, PA.ATTACH_PAGES_SQL),
+    "split_errors": (C.split_errors, PA.SPLIT_ERRORS_SQL),
+    "extraction_status_counts": (C.extraction_status_counts, PA.EXTRACTION_STATUS_COUNTS_SQL),
+    "quarantine_report": (C.quarantine_report, PA.QUARANTINE_REPORT_SQL),
 }
 
 
