@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set[str] = set()
+_roots: dict[str, str] = {}
 _lock = threading.Lock()
 
 # Largest row count of a side that may be broadcast after an explicit check.
@@ -55,20 +56,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent (a local session, as in tests) a fresh folder
-    is created and set; on a cluster the setting is required, since a
+    is created for the session; on a cluster the setting is required, since a
     machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="gleaner-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or _roots.get(sc.applicationId)
+            or sc.getCheckpointDir())
+    if root and root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
+    with _lock:
+        if not root:
+            root = _roots.get(sc.applicationId)
+            if root is None:
+                if not is_local(spark):
+                    raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+                root = tempfile.mkdtemp(prefix="gleaner-work-")
+                _roots[sc.applicationId] = root
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
     return root
 
 
