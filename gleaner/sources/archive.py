@@ -8,8 +8,6 @@ bytes cross the network at most once and never pile up behind a hot key.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,29 +113,18 @@ def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*") ->
                         F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
-def read_manifest(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
     """Manifest entries under the declared schema; collected_at may be absent.
 
-    JSON input may be JSON Lines or one JSON array per file.
+    ``layout``: 'lines' (JSON Lines, as written by :func:`write_manifest`),
+    'array' (one JSON array per file) or 'parquet'.
     """
-    if fmt == "parquet":
-        return spark.read.schema(MANIFESTS).parquet(path)
-    return spark.read.schema(MANIFESTS).option("multiLine", _is_array_json(path)).json(path)
-
-
-def _is_array_json(path: str) -> bool:
-    """True when a local manifest file holds one JSON array."""
-    target = path
-    if os.path.isdir(path):
-        files = sorted(f for f in os.listdir(path) if not f.startswith(("_", ".")))
-        if not files:
-            return False
-        target = os.path.join(path, files[0])
-    if not os.path.isfile(target):
-        return False
-    with open(target, "rb") as fh:
-        head = fh.read(64).lstrip(b"\xef\xbb\xbf \t\r\n")
-    return head.startswith(b"[")
+    reader = spark.read.schema(MANIFESTS)
+    if layout == "parquet":
+        return reader.parquet(path)
+    if layout not in ("lines", "array"):
+        raise ValueError("layout must be 'lines', 'array' or 'parquet'")
+    return reader.option("multiLine", layout == "array").json(path)
 
 
 def select_manifest(manifests: DataFrame) -> DataFrame:

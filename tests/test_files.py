@@ -130,7 +130,7 @@ def test_archive_folder_and_manifest_files(spark, tmp_dir):
         fh.write('{"id": 1, "filename": "cafe_0001.html", "url": "u", "quick_name": "Дом"}\n'
                  '{"id": 2, "filename": "cafe_0002.html", "url": "v", "quick_name": "x",'
                  ' "collected_at": "2026-01-02 03:04:05"}\n')
-    for path in (array, lines):
-        rows = sorted(tuple(r) for r in read_manifest(spark, path).collect())
+    for path, layout in ((array, "array"), (lines, "lines")):
+        rows = sorted(tuple(r) for r in read_manifest(spark, path, layout).collect())
         assert rows == [(1, "cafe_0001.html", "u", "Дом", None),
                         (2, "cafe_0002.html", "v", "x", "2026-01-02 03:04:05")]
