@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import nodes as N
 from gleaner.functions.text import ascii_digits, ustrip
 from gleaner.operators.html import parse_nodes
-from gleaner.operators.numbering import global_index
+from gleaner.operators.numbering import global_index, running
 from gleaner.session import maybe_broadcast
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 
@@ -98,9 +98,7 @@ def page_states(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
         F.try_element_at(F.col("links"), F.lit(1)).alias("first_href"),
         F.col("ui_page").cast("int").alias("ui_page"),
         action.alias("next_action"), "has_html")
-    # one exchange by crawl serves both the removal of repeated snapshots and
-    # the per-crawl windows that follow
-    return out.repartition("crawl_id").dropDuplicates(["crawl_id", "seq"])
+    return out.dropDuplicates(["crawl_id", "seq"])
 
 
 def harvest_links(states: DataFrame) -> DataFrame:
@@ -124,16 +122,27 @@ def _by_seq() -> Window:
 
 def detect_stalls(states: DataFrame, limit: int = DEFAULT_PROFILE.stall_limit) -> DataFrame:
     """Add repeat_count (consecutive pages repeating the previous page's first
-    link) and stalled (repeat_count >= limit)."""
-    prev = F.lag("first_href").over(_by_seq())
-    step = states.select(
-        "*", F.row_number().over(_by_seq()).alias("_rn"),
-        (F.col("first_href").isNotNull() & prev.isNotNull()
-         & (F.col("first_href") == prev)).alias("_same"))
-    run_start = F.max(F.when(~F.col("_same"), F.col("_rn"))).over(
-        _by_seq().rowsBetween(Window.unboundedPreceding, 0))
-    counted = step.withColumn("repeat_count", (F.col("_rn") - run_start).cast("int"))
-    return counted.withColumn("stalled", F.col("repeat_count") >= limit).drop("_rn", "_same")
+    link) and stalled (repeat_count >= limit).
+
+    Pages get gap-free positions in (crawl_id, seq) order; the previous page
+    is a self-join on the position (a unique key); the start of each run of
+    repeats is a running maximum over positions (see
+    :func:`gleaner.operators.numbering.running`), which resets at every
+    crawl because a crawl's first page always starts a run.  No crawl is
+    gathered in one task, however long it is.
+    """
+    pos = global_index(states, ["crawl_id", "seq"], "_i")
+    prev = pos.select((F.col("_i") + 1).alias("_i"), F.col("crawl_id").alias("_pc"),
+                      F.col("first_href").alias("_prev"))
+    joined = pos.join(prev, "_i", "left")
+    same = F.coalesce((F.col("_pc") == F.col("crawl_id")) & F.col("first_href").isNotNull()
+                      & F.col("_prev").isNotNull() & (F.col("first_href") == F.col("_prev")),
+                      F.lit(False))
+    marked = joined.withColumn("_start", F.when(~same, F.col("_i"))).drop("_pc", "_prev")
+    counted = running(marked, ["_i"], F.col("_start"), "max", "_run")
+    return (counted.withColumn("repeat_count", (F.col("_i") - F.col("_run")).cast("int"))
+            .withColumn("stalled", F.col("repeat_count") >= limit)
+            .drop("_i", "_start", "_run"))
 
 
 def cut_crawl(states: DataFrame, searches: DataFrame | None,
@@ -143,7 +152,9 @@ def cut_crawl(states: DataFrame, searches: DataFrame | None,
     The stop is the first page that is stalled ('stall'), ends the results
     ('end') or reaches the crawl's cap ('cap'), in that order of precedence
     on one page.  A stalled stop page is dropped; an 'end' or 'cap' page is
-    kept.  A crawl without a stop keeps every page ('exhausted').
+    kept.  A crawl without a stop keeps every page ('exhausted').  The stop of
+    each crawl is a partial aggregate (one row per crawl) joined back with a
+    size-checked broadcast.
     """
     limit = profile.stall_limit if limit is None else limit
     stalls = detect_stalls(states, limit)
@@ -156,9 +167,9 @@ def cut_crawl(states: DataFrame, searches: DataFrame | None,
     here = (F.when(F.col("stalled"), F.lit("stall"))
             .when(F.col("next_action") == "end", F.lit("end"))
             .when(F.col("seq") >= cap, F.lit("cap")))
-    whole = Window.partitionBy("crawl_id")
-    stop = F.min(F.when(here.isNotNull(), F.struct(F.col("seq").alias("s"), here.alias("r")))).over(whole)
-    marked = stalls.withColumn("_stop", stop)
+    stops = (stalls.where(here.isNotNull()).groupBy("crawl_id")
+             .agg(F.min(F.struct(F.col("seq").alias("s"), here.alias("r"))).alias("_stop")))
+    marked = stalls.join(maybe_broadcast(stops), "crawl_id", "left")
     s, r = F.col("_stop.s"), F.col("_stop.r")
     keep = F.col("_stop").isNull() | (F.col("seq") < s) | ((F.col("seq") == s) & (r != "stall"))
     return (marked.where(keep)
@@ -167,11 +178,19 @@ def cut_crawl(states: DataFrame, searches: DataFrame | None,
 
 
 def crawl_progress(kept: DataFrame) -> DataFrame:
-    """Links per kept page and the running total in visit order."""
+    """Links per kept page and the running total in visit order.
+
+    The running total is a global running sum in (crawl_id, seq) order minus
+    the sum before the crawl's first page (a per-crawl minimum, one row per
+    crawl), so no crawl is gathered in one task.
+    """
     n = F.size("links").cast("bigint")
-    return kept.select(
-        "crawl_id", "seq", "ui_page", n.alias("n_links"),
-        F.sum(n).over(_by_seq().rowsBetween(Window.unboundedPreceding, 0)).alias("total_links"))
+    pages = kept.select("crawl_id", "seq", "ui_page", n.alias("n_links"))
+    summed = running(pages, ["crawl_id", "seq"], F.col("n_links"), "sum", "_cum")
+    base = summed.groupBy("crawl_id").agg(F.min(F.col("_cum") - F.col("n_links")).alias("_base"))
+    return (summed.join(maybe_broadcast(base), "crawl_id")
+            .select("crawl_id", "seq", "ui_page", "n_links",
+                    (F.col("_cum") - F.col("_base")).alias("total_links")))
 
 
 def number_urls(kept: DataFrame) -> DataFrame:
@@ -252,9 +271,14 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
     rows = snapshots.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_rows"))
     pages = (snapshots.select("crawl_id", "seq", "captured_at", F.col("html").isNull().alias("null_html"))
              .dropDuplicates(["crawl_id", "seq"]))
-    later = Window.partitionBy("crawl_id").orderBy(F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    flagged = pages.withColumn("_late", F.col("captured_at") > F.min("captured_at").over(later))
+    # the least (crawl_id, captured_at) over all later rows in (crawl_id, seq)
+    # order: later rows of other crawls have a greater crawl_id, so the
+    # minimum belongs to this crawl whenever the crawl has a later page
+    later = running(pages, ["crawl_id", "seq"], F.struct("crawl_id", "captured_at"), "min",
+                    "_later", descending=True, inclusive=False)
+    flagged = later.withColumn(
+        "_late", (F.col("_later.crawl_id") == F.col("crawl_id"))
+        & (F.col("captured_at") > F.col("_later.captured_at")))
     per = flagged.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.count_if(F.col("null_html")).alias("n_null_html"),

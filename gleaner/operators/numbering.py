@@ -64,3 +64,44 @@ def index_within(df: DataFrame, group_col: str, idx_col: str, name: str) -> Data
     return (df.join(maybe_broadcast(firsts), group_col)
             .withColumn(name, F.col(idx_col) - F.col("_first") + 1)
             .drop("_first"))
+
+
+_AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
+
+
+def running(df: DataFrame, order_cols: list[str], value: F.Column, op: str, name: str,
+            descending: bool = False, inclusive: bool = True,
+            partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the running ``op`` ('max', 'min' or 'sum') of ``value``
+    over all rows in ``order_cols`` order (reversed when ``descending``),
+    including the row itself unless ``inclusive`` is False.
+
+    Rows are range-partitioned and checkpointed; each partition computes its
+    own running value, and a carry from the earlier partitions (one row per
+    partition, broadcast) completes it.  No group of rows is gathered in one
+    task, however the values are distributed.  NULL values are skipped.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    agg = _AGGS[op]
+    parts = (df.withColumn("_v", value).repartitionByRange(n, *keys)
+             .withColumn("_pid", F.spark_partition_id())
+             .checkpoint(eager=True))
+    frame = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    local = parts.withColumn("_local", agg("_v").over(frame))
+    totals = parts.groupBy("_pid").agg(agg("_v").alias("_t"))
+    # one row per partition; the window over it is bounded by the partition count
+    carry = totals.select("_pid", agg("_t").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    out = local.join(F.broadcast(carry), "_pid")
+    if op == "max":
+        both = F.greatest(F.col("_carry"), F.col("_local"))
+    elif op == "min":
+        both = F.least(F.col("_carry"), F.col("_local"))
+    else:
+        both = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    return out.withColumn(name, both).drop("_v", "_pid", "_local", "_carry")
