@@ -124,25 +124,43 @@ def detect_stalls(states: DataFrame, limit: int = DEFAULT_PROFILE.stall_limit) -
     """Add repeat_count (consecutive pages repeating the previous page's first
     link) and stalled (repeat_count >= limit).
 
-    Pages get gap-free positions in (crawl_id, seq) order; the previous page
-    is a self-join on the position (a unique key); the start of each run of
-    repeats is a running maximum over positions (see
-    :func:`gleaner.operators.numbering.running`), which resets at every
-    crawl because a crawl's first page always starts a run.  No crawl is
+    Pages get gap-free positions in (crawl_id, seq) order, range-partitioned
+    (see :func:`gleaner.operators.numbering.global_index`).  Inside each range
+    partition the previous page is a ``lag`` and the start of each run of
+    repeats a running maximum; the first page of a partition takes its
+    previous page, and every partition its running maximum so far, from
+    tables with one row per partition (broadcast).  Runs restart at every
+    crawl because a crawl's first page always starts one.  No crawl is
     gathered in one task, however long it is.
     """
-    pos = global_index(states, ["crawl_id", "seq"], "_i")
-    prev = pos.select((F.col("_i") + 1).alias("_i"), F.col("crawl_id").alias("_pc"),
-                      F.col("first_href").alias("_prev"))
-    joined = pos.join(prev, "_i", "left")
-    same = F.coalesce((F.col("_pc") == F.col("crawl_id")) & F.col("first_href").isNotNull()
-                      & F.col("_prev").isNotNull() & (F.col("first_href") == F.col("_prev")),
-                      F.lit(False))
-    marked = joined.withColumn("_start", F.when(~same, F.col("_i"))).drop("_pc", "_prev")
-    counted = running(marked, ["_i"], F.col("_start"), "max", "_run")
-    return (counted.withColumn("repeat_count", (F.col("_i") - F.col("_run")).cast("int"))
-            .withColumn("stalled", F.col("repeat_count") >= limit)
-            .drop("_i", "_start", "_run"))
+    pos = global_index(states, ["crawl_id", "seq"], "_i", keep_partition=True)
+    w = Window.partitionBy("_pid").orderBy("_i")
+    firsts = pos.groupBy("_pid").agg(F.min("_i").alias("_f"))
+    edge = (pos.drop("_pid")
+            .join(F.broadcast(firsts.select((F.col("_f") - 1).alias("_i"), F.col("_pid").alias("_np"))),
+                  "_i")
+            .select(F.col("_np").alias("_pid"), F.col("crawl_id").alias("_ec"),
+                    F.col("first_href").alias("_eh")))
+    step = (pos.withColumn("_lc", F.lag("crawl_id").over(w))
+            .withColumn("_lh", F.lag("first_href").over(w))
+            .withColumn("_rn", F.row_number().over(w))
+            .join(F.broadcast(edge), "_pid", "left"))
+    top = F.col("_rn") == 1
+    prev_c = F.when(top, F.col("_ec")).otherwise(F.col("_lc"))
+    prev_h = F.when(top, F.col("_eh")).otherwise(F.col("_lh"))
+    same = F.coalesce((prev_c == F.col("crawl_id")) & F.col("first_href").isNotNull()
+                      & prev_h.isNotNull() & (F.col("first_href") == prev_h), F.lit(False))
+    marked = step.withColumn("_start", F.when(~same, F.col("_i")))
+    totals = marked.groupBy("_pid").agg(F.max("_start").alias("_t"))
+    # one row per partition; the window over it is bounded by the partition count
+    carry = totals.select("_pid", F.max("_t").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    local = F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    counted = (marked.withColumn("_local", local).join(F.broadcast(carry), "_pid")
+               .withColumn("repeat_count",
+                           (F.col("_i") - F.greatest(F.col("_carry"), F.col("_local"))).cast("int")))
+    return (counted.withColumn("stalled", F.col("repeat_count") >= limit)
+            .drop("_i", "_pid", "_lc", "_lh", "_rn", "_ec", "_eh", "_start", "_local", "_carry"))
 
 
 def cut_crawl(states: DataFrame, searches: DataFrame | None,

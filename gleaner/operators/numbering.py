@@ -25,11 +25,12 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low bit
 
 
 def global_index(df: DataFrame, order_cols: list[str], name: str = "idx",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, keep_partition: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order_cols`` order.
 
     ``order_cols`` must identify rows uniquely for the result to be
-    deterministic.
+    deterministic.  With ``keep_partition`` the range partition of each row
+    is kept as ``_pid`` (partitions hold consecutive positions).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -46,9 +47,10 @@ def global_index(df: DataFrame, order_cols: list[str], name: str = "idx",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_n")).alias("_start"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
-    return (ordered.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_start") + local)
-            .drop("_pid", "_mid", "_start"))
+    out = (ordered.join(F.broadcast(offsets), "_pid")
+           .withColumn(name, F.col("_start") + local)
+           .drop("_mid", "_start"))
+    return out if keep_partition else out.drop("_pid")
 
 
 def index_within(df: DataFrame, group_col: str, idx_col: str, name: str) -> DataFrame:
