@@ -213,10 +213,16 @@ def crawl_progress(kept: DataFrame) -> DataFrame:
 
 def number_urls(kept: DataFrame) -> DataFrame:
     """crawl_id, id, url: gap-free ids from 1 over all kept links, ordered by
-    crawl_id, seq and position on the page; duplicates kept."""
-    links = harvest_links(kept)
-    idx = global_index(links, ["crawl_id", "seq", "link_pos"], "_idx")
-    return idx.select("crawl_id", (F.col("_idx") + 1).alias("id"), "url")
+    crawl_id, seq and position on the page; duplicates kept.
+
+    A page's first id follows the number of links on all earlier pages (a
+    running sum over pages, see :func:`gleaner.operators.numbering.running`);
+    its links are then numbered in place, so only page rows are sorted.
+    """
+    pages = kept.select("crawl_id", "seq", "links", F.size("links").cast("bigint").alias("_n"))
+    before = running(pages, ["crawl_id", "seq"], F.col("_n"), "sum", "_before", inclusive=False)
+    links = before.select("crawl_id", "_before", F.posexplode("links").alias("_p", "url"))
+    return links.select("crawl_id", (F.col("_before") + F.col("_p") + 1).alias("id"), "url")
 
 
 def estimate_depth(states: DataFrame, max_pages: int = 20, low: int = 10,
