@@ -194,10 +194,8 @@ def _crawl_stores(spark: SparkSession, snapshots_path: str, searches: DataFrame
         _write_batch(kept.select("crawl_id", "seq", "stop_reason", "links"), cut, batch_id)
         if number_links:
             kept = spark.read.parquet(os.path.join(cut, f"batch={batch_id}"))
-            links = CR.harvest_links(kept)
-            idx = global_index(links, ["crawl_id", "seq", "link_pos"], "_g")
-            numbered = index_within(idx, "crawl_id", "_g", "local_id").drop("_g")
-            _write_batch(numbered, local, batch_id)
+            numbered = index_within(CR.number_urls(kept), "crawl_id", "id", "local_id")
+            _write_batch(numbered.drop("id"), local, batch_id)
 
     run_stream(stream_source(spark, snapshots_path, "result_snapshots", max_files), handle,
                os.path.join(out_dir, "checkpoint"), trigger)
