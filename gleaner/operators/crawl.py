@@ -115,11 +115,6 @@ def top_links(links: DataFrame, k: int = 3) -> DataFrame:
     return links.where(F.col("link_pos") < k)
 
 
-def _by_seq() -> Window:
-    """Pages of one crawl in visit order."""
-    return Window.partitionBy("crawl_id").orderBy("seq")
-
-
 def detect_stalls(states: DataFrame, limit: int = DEFAULT_PROFILE.stall_limit) -> DataFrame:
     """Add repeat_count (consecutive pages repeating the previous page's first
     link) and stalled (repeat_count >= limit).
@@ -231,10 +226,12 @@ def estimate_depth(states: DataFrame, max_pages: int = 20, low: int = 10,
     ``max_pages``), and an estimate of ``low``..``high`` listings per page."""
     good = states.where((F.col("seq") >= 1) & (F.col("seq") <= max_pages)
                         & (F.size("links") > 0)).select("crawl_id", "seq")
-    # at most max_pages rows per crawl reach this window
-    ranked = good.withColumn("_rn", F.row_number().over(_by_seq()))
-    depth = (ranked.where(F.col("seq") == F.col("_rn")).groupBy("crawl_id")
-             .agg(F.count(F.lit(1)).alias("n_pages")))
+    # at most max_pages distinct page numbers per crawl; sorted, the i-th equals
+    # i exactly along the leading run of pages without a gap or an empty page
+    seqs = good.groupBy("crawl_id").agg(F.array_sort(F.collect_set("seq")).alias("_s"))
+    depth = seqs.select("crawl_id", F.size(F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size("_s"), F.lit(1))),
+        lambda i: F.try_element_at(F.col("_s"), i) == i)).alias("n_pages"))
     crawls = states.select("crawl_id").distinct()
     out = crawls.join(depth, "crawl_id", "left").select(
         "crawl_id", F.coalesce(F.col("n_pages"), F.lit(0)).cast("int").alias("n_pages"))
