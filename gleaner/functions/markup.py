@@ -43,11 +43,13 @@ RAW_TEXT_TAGS = frozenset({"script", "style"})
 
 class _Tokenizer(HTMLParser):
     def __init__(self, keep_tags: frozenset[str] | None, keep_text: bool,
-                 keep_attrs: frozenset[str] | None = None):
+                 keep_attrs: frozenset[str] | None = None,
+                 text_classes: frozenset[str] | None = None):
         super().__init__(convert_charrefs=True)
         self.keep_tags = keep_tags
         self.keep_attrs = keep_attrs
         self.keep_text = keep_text
+        self.text_classes = text_classes
         self.nodes: list[dict] = []
         # open elements: [tag, node dict or None, index into pieces, raw text parts]
         self.stack: list[list] = []
@@ -80,6 +82,9 @@ class _Tokenizer(HTMLParser):
         tag, node, start, raw = entry
         if node is not None:
             node["end_pos"] = self.pos - 1
+            if self.text_classes is not None and self.text_classes.isdisjoint(
+                    dict(node["attrs"]).get("class", "").split()):
+                return
             if tag in RAW_TEXT_TAGS:
                 node["text"] = "".join(raw).strip()
             else:
@@ -101,6 +106,13 @@ class _Tokenizer(HTMLParser):
         # line and column bookkeeping serves only error positions, not used here
         return j
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # the parser knows a few kinds of '<![...' only; any other is a comment up to '>'
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._flush()
@@ -156,20 +168,17 @@ class _Tokenizer(HTMLParser):
 
 
 def tokenize(html: str, tags: frozenset[str] | None = None, text: bool = True,
-             attrs: frozenset[str] | None = None) -> list[dict]:
+             attrs: frozenset[str] | None = None,
+             text_classes: frozenset[str] | None = None) -> list[dict]:
     """Nodes of one page.
 
     ``tags`` limits the elements returned (all when None), ``text`` says
     whether text pieces are returned and ``attrs`` which attributes are kept
-    (all when None).  Structure is always tracked in full, so positions and
-    element text do not depend on what is returned.
+    (all when None).  With ``text_classes`` only elements of those classes get
+    their text (``class`` must be kept), so nested elements don't repeat a page's
+    text.  Structure is always tracked in full, so positions and element text do
+    not depend on what is returned.
     """
-    t = _Tokenizer(tags, text, attrs)
-    try:
-        t.feed(html)
-        return t.finish()
-    except Exception:  # a page the tokenizer cannot finish keeps what it has
-        t.buf = []
-        while t.stack:
-            t._close(t.stack.pop())
-        return t.nodes
+    t = _Tokenizer(tags, text, attrs, text_classes)
+    t.feed(html)
+    return t.finish()

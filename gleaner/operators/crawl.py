@@ -18,31 +18,44 @@ from gleaner.functions import nodes as N
 from gleaner.functions.text import ascii_digits, ustrip
 from gleaner.operators.html import parse_nodes
 from gleaner.operators.numbering import global_index, running
-from gleaner.session import maybe_broadcast
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
+def _without_dots(path: Column) -> Column:
+    """A URL path from '/' on, its '.' and '..' steps carried out and empty steps dropped."""
+    steps = F.split(path, "/")
+    kept = F.aggregate(
+        F.filter(steps, lambda s: (s != "") & (s != ".")), F.array().cast("array<string>"),
+        lambda done, s: F.when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.array_append(done, s)))
+    folder = F.element_at(steps, -1).isin("", ".", "..") & (F.size(kept) > 0)
+    plain = F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(folder, F.lit("/")).otherwise(F.lit("")))
+    return F.when(path.rlike(r"/\.|//"), plain).otherwise(path)
+
+
 def resolve_url(href: Column, base: Column) -> Column:
-    """``href`` made absolute against the page URL ``base``.
+    """``href``, without outer spaces, made absolute against the page URL ``base``.
 
     Absolute hrefs stay as they are; '//host/x' takes the page's scheme;
     '/x' the page's scheme and host; '?q' and '#f' the page path; other
-    relative hrefs the page's directory.
+    relative hrefs the page's directory, from which '../' leads up.
     """
+    href = F.regexp_replace(href, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
     no_query = F.regexp_extract(base, r"^([^?#]*)", 1)
     no_frag = F.regexp_extract(base, r"^([^#]*)", 1)
-    directory = F.when(no_query == origin, F.concat(origin, F.lit("/"))).otherwise(
-        F.regexp_extract(no_query, r"^(.*/)", 1))
+    directory = F.when(no_query == origin, F.lit("/")).otherwise(
+        F.regexp_extract(F.replace(no_query, origin, F.lit("")), r"^(.*/)", 1))
+    path, rest = F.regexp_extract(href, r"^([^?#]*)", 1), F.regexp_extract(href, r"^[^?#]*(.*)$", 1)
     return (F.when(href.rlike(_SCHEME), href)
             .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-            .when(href.startswith("/"), F.concat(origin, href))
+            .when(href.startswith("/"), F.concat(origin, _without_dots(path), rest))
             .when(href.startswith("?"), F.concat(no_query, href))
-            .when(href.startswith("#"), F.concat(no_frag, href))
-            .otherwise(F.concat(directory, href)))
+            .when(href.startswith("#") | (href == ""), F.concat(no_frag, href))
+            .otherwise(F.concat(origin, _without_dots(F.concat(directory, path)), rest)))
 
 
 def page_states(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
@@ -56,7 +69,8 @@ def page_states(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
     marker = profile.detail_marker if marker is None else marker
     pre = snapshots.select("crawl_id", "seq", "url", "html")
     parsed = parse_nodes(pre, tags=None, text=False, keep_html=False,
-                         attrs=("href", "class")).withColumn(
+                         attrs=("href", "class"),
+                         text_classes=(profile.active_class, profile.page_link_class)).withColumn(
         "has_html", F.col("nodes").isNotNull())
     ns = F.col("nodes")
     anchors = F.filter(ns, lambda n: N.is_element(n, "a")
@@ -166,14 +180,13 @@ def cut_crawl(states: DataFrame, searches: DataFrame | None,
     ('end') or reaches the crawl's cap ('cap'), in that order of precedence
     on one page.  A stalled stop page is dropped; an 'end' or 'cap' page is
     kept.  A crawl without a stop keeps every page ('exhausted').  The stop of
-    each crawl is a partial aggregate (one row per crawl) joined back with a
-    size-checked broadcast.
+    each crawl is a partial aggregate (one row per crawl) joined back.
     """
     limit = profile.stall_limit if limit is None else limit
     stalls = detect_stalls(states, limit)
     if searches is not None:
         caps = searches.select("crawl_id", F.col("max_pages").alias("_cap"))
-        stalls = stalls.join(maybe_broadcast(caps), "crawl_id", "left")
+        stalls = stalls.join(caps, "crawl_id", "left")
     else:
         stalls = stalls.withColumn("_cap", F.lit(None).cast("int"))
     cap = F.coalesce(F.col("_cap"), F.lit(profile.default_max_pages))
@@ -182,7 +195,7 @@ def cut_crawl(states: DataFrame, searches: DataFrame | None,
             .when(F.col("seq") >= cap, F.lit("cap")))
     stops = (stalls.where(here.isNotNull()).groupBy("crawl_id")
              .agg(F.min(F.struct(F.col("seq").alias("s"), here.alias("r"))).alias("_stop")))
-    marked = stalls.join(maybe_broadcast(stops), "crawl_id", "left")
+    marked = stalls.join(stops, "crawl_id", "left")
     s, r = F.col("_stop.s"), F.col("_stop.r")
     keep = F.col("_stop").isNull() | (F.col("seq") < s) | ((F.col("seq") == s) & (r != "stall"))
     return (marked.where(keep)
@@ -201,7 +214,7 @@ def crawl_progress(kept: DataFrame) -> DataFrame:
     pages = kept.select("crawl_id", "seq", "ui_page", n.alias("n_links"))
     summed = running(pages, ["crawl_id", "seq"], F.col("n_links"), "sum", "_cum")
     base = summed.groupBy("crawl_id").agg(F.min(F.col("_cum") - F.col("n_links")).alias("_base"))
-    return (summed.join(maybe_broadcast(base), "crawl_id")
+    return (summed.join(base, "crawl_id")
             .select("crawl_id", "seq", "ui_page", "n_links",
                     (F.col("_cum") - F.col("_base")).alias("total_links")))
 
@@ -323,30 +336,28 @@ def page_url(base: Column, style: Column, page: Column) -> Column:
             .when(style == "query", F.concat(base, F.lit("?p="), (page - 1).cast("string"))))
 
 
-def crawl_frontier(states: DataFrame, searches: DataFrame,
-                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def crawl_frontier(states: DataFrame, searches: DataFrame) -> DataFrame:
     """Result pages of each search reached by following next-page actions
     from page 1, until a page ends the results or its successor was never
     visited.
 
     A 'numbered' or 'forward' action leads from page p to page p + 1, so the
     walk is a chain: the frontier stops at the first page (by number) that is
-    unvisited or says 'end'.  Visits are matched to pages by URL.  One row
-    per page reached: crawl_id, page, url, visited, next_action, last (the
-    page where the walk stopped).  Pages of a search beyond its cap are not
-    followed.
+    unvisited or says 'end'.  It cannot get further than one page beyond the
+    number of visited pages, so no other limit is needed.  Visits are matched to
+    pages by URL.  One row per page reached: crawl_id, page, url, visited,
+    next_action, last (the page where the walk stopped).
     """
-    cap = F.coalesce(F.col("max_pages"), F.lit(profile.default_max_pages))
-    planned = searches.select(
-        "crawl_id", "base_url", "page_style", cap.alias("_cap"),
-        F.explode(F.sequence(F.lit(1), F.greatest(cap, F.lit(1)))).alias("page"))
-    planned = planned.select("crawl_id", "page", "_cap",
-                             page_url(F.col("base_url"), F.col("page_style"), F.col("page")).alias("url"))
     visits = (states.select("crawl_id", "url", "next_action", "seq")
               .groupBy("crawl_id", "url").agg(F.min(F.struct("seq", "next_action")).alias("v")))
+    seen = visits.groupBy("crawl_id").agg(F.count(F.lit(1)).cast("int").alias("_seen"))
+    planned = searches.select("crawl_id", "base_url", "page_style").join(seen, "crawl_id", "left").select(
+        "crawl_id", "base_url", "page_style",
+        F.explode(F.sequence(F.lit(1), F.coalesce("_seen", F.lit(0)) + 1)).alias("page"))
+    planned = planned.select("crawl_id", "page",
+                             page_url(F.col("base_url"), F.col("page_style"), F.col("page")).alias("url"))
     joined = planned.where(F.col("url").isNotNull()).join(visits, ["crawl_id", "url"], "left")
-    stop_here = (F.col("v").isNull() | (F.col("v.next_action") == "end")
-                 | (F.col("page") >= F.col("_cap")))
+    stop_here = F.col("v").isNull() | (F.col("v.next_action") == "end")
     stops = joined.groupBy("crawl_id").agg(F.min(F.when(stop_here, F.col("page"))).alias("stop"))
     walk = joined.join(stops, "crawl_id").where(F.col("page") <= F.col("stop"))
     return walk.select(

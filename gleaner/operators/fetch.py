@@ -1,11 +1,10 @@
 """Fetching listed URLs, replayed from recorded HTTP responses.
 
-A fetch is a left join of the URL table with the responses of one attempt.
-Identical repeated responses of the attempt are removed with a
-``dropDuplicates`` on url, the join key, so the response bodies are shuffled
-once for both steps.  A URL listed many times
-(the promoted venue) is one hot join key on the URL side only; the responses
-side has one row for it, and adaptive execution splits the hot partition.
+A fetch is a left join of the URL table with one recorded response per URL.
+Which response counts is decided on the small columns; its body is then picked
+by response id and joined once, whatever the number of attempts.  A URL listed
+many times (the promoted venue) is a hot key on the URL side of that join only.
+Both sides are shuffled for the join itself, so Spark can split the hot key.
 """
 
 from __future__ import annotations
@@ -38,20 +37,20 @@ def accepted(rule: str, status: F.Column, final_url: F.Column,
     return F.coalesce(ok, F.lit(False))
 
 
-def response_attempt(responses: DataFrame, attempt: int | None = None,
-                     with_body: bool = True) -> DataFrame:
-    """Recorded responses of one attempt (all when None), repeats removed.
+def pick_responses(responses: DataFrame, picked: F.Column) -> DataFrame:
+    """At most one response per URL, body included: the one with the response id
+    that the aggregate ``picked`` gives for the URL's attempts.  Rows that were
+    stored twice count once."""
+    ids = responses.select("url", "attempt", "response_id", "final_url", "http_status").groupBy("url").agg(
+        picked.alias("response_id")).select("response_id")
+    return (responses.select("url", "attempt", "response_id", "final_url", "http_status", "error", "body")
+            .join(ids, "response_id", "left_semi").dropDuplicates(["response_id"]))
 
-    For one attempt the repeats are removed by URL alone, the key the fetch
-    join uses, so bodies are shuffled once for both steps.
-    """
-    cols = ["url", "attempt", "response_id", "final_url", "http_status", "error"]
-    if with_body:
-        cols.append("body")
-    r = responses.select(*cols)
-    if attempt is not None:
-        return r.where(F.col("attempt") == attempt).dropDuplicates(["url"])
-    return r.dropDuplicates(["url", "attempt"])
+
+def id_of_attempt(attempt: int, ok: F.Column | None = None) -> F.Column:
+    """Aggregate: the id of a URL's response to ``attempt``, if ``ok`` holds for it."""
+    right = F.col("attempt") == attempt
+    return F.min(F.when(right if ok is None else right & ok, F.col("response_id")))
 
 
 def failure_text(rule_ok: F.Column, has_row: F.Column, status: F.Column,
@@ -71,8 +70,22 @@ def fetch_pages(urls: DataFrame, responses: DataFrame, attempt: int = 1, rule: s
     """One fetch result per listed id for ``attempt`` judged by ``rule``:
     id, url, final_url, http_status, html, status, error, responded (whether a
     response was recorded) and the ``keep`` columns."""
-    resp = response_attempt(responses, attempt)
-    j = urls.select("id", "url", *keep).join(resp, "url", "left")
+    return _judged(urls, pick_responses(responses, id_of_attempt(attempt)), rule, profile, keep)
+
+
+def fetch_with_retry(urls: DataFrame, responses: DataFrame, rule: str = "strict",
+                     profile: SiteProfile = DEFAULT_PROFILE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like :func:`fetch_pages` for attempt 1, and for attempt 2 where the first
+    was not accepted; ``attempts`` says how many were made."""
+    ok = accepted(rule, F.col("http_status"), F.col("final_url"), profile)
+    picked = pick_responses(responses, F.coalesce(id_of_attempt(1, ok), id_of_attempt(2)))
+    return _judged(urls, picked, rule, profile, (*keep, "attempt")).withColumn(
+        "attempts", F.coalesce("attempt", F.lit(2)).cast("int")).drop("attempt")
+
+
+def _judged(urls: DataFrame, picked: DataFrame, rule: str, profile: SiteProfile,
+            keep: tuple[str, ...]) -> DataFrame:
+    j = urls.select("id", "url", *[c for c in keep if c != "attempt"]).join(picked, "url", "left")
     ok = accepted(rule, F.col("http_status"), F.col("final_url"), profile)
     has_row = F.col("response_id").isNotNull()
     return j.select(
@@ -131,14 +144,10 @@ def retry_queue(urls: DataFrame, responses: DataFrame, rule: str = "strict") ->
 def merge_attempts(urls: DataFrame, responses: DataFrame, rule: str = "strict") -> DataFrame:
     """First-attempt successes plus second-attempt successes of the retry
     queue; a retried row keeps its id and takes the URL after redirects."""
-    first = fetch_pages(urls, responses, 1, rule)
-    ok1 = first.where(F.col("status") == "success").select(
-        "id", F.lit(1).alias("attempt"), "url", "http_status", "html")
-    retry = first.where(F.col("status") == "error").select("id", "url")
-    second = fetch_pages(retry, responses, 2, rule)
-    ok2 = second.where(F.col("status") == "success").select(
-        "id", F.lit(2).alias("attempt"), F.col("final_url").alias("url"), "http_status", "html")
-    return ok1.unionByName(ok2)
+    done = fetch_with_retry(urls, responses, rule).where(F.col("status") == "success")
+    return done.select("id", F.col("attempts").alias("attempt"),
+                       F.when(F.col("attempts") == 1, F.col("url")).otherwise(F.col("final_url")).alias("url"),
+                       "http_status", "html")
 
 
 def retry_until_settled(urls: DataFrame, responses: DataFrame, rounds: int = 3,
@@ -150,8 +159,8 @@ def retry_until_settled(urls: DataFrame, responses: DataFrame, rounds: int = 3,
     the (small) response metadata and joined to the ids: attempts = the first
     accepted round, or ``rounds``; the last attempt's status and final URL.
     """
-    meta = response_attempt(responses, None, with_body=False).where(
-        F.col("attempt").between(1, rounds))
+    meta = (responses.select("url", "attempt", "final_url", "http_status")
+            .where(F.col("attempt").between(1, rounds)).dropDuplicates(["url", "attempt"]))
     ok = accepted(rule, F.col("http_status"), F.col("final_url"))
     at = lambda r, c: F.max(F.when(F.col("attempt") == r, F.col(c)))  # one row per attempt
     per_url = meta.groupBy("url").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,33 +33,46 @@ _ARROW_NODE = pa.struct([
 _ARROW_NODES = pa.list_(_ARROW_NODE)
 # Rows per Arrow batch sent back from a parse task; keeps string buffers small.
 _CHUNK_ROWS = 256
+PARSE_ERROR = "cannot parse page"
 
 
-def _tokenize_batches(html_col: str, out_names: list[str], tags, text: bool, attrs):
-    tag_set = None if tags is None else frozenset(t.lower() for t in tags)
-    attr_set = None if attrs is None else frozenset(a.lower() for a in attrs)
+def _tokenize_batches(html_col: str, out_names: list[str], *wanted):
+    def parse(html: str | None) -> tuple[list[dict] | None, str | None]:
+        if html is None:
+            return None, None
+        try:
+            return tokenize(html, *wanted), None
+        except Exception as e:  # one bad page must not stop the job
+            return None, f"{PARSE_ERROR}: {type(e).__name__} {e}"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _CHUNK_ROWS):
                 part = batch.slice(start, _CHUNK_ROWS)
-                pages = part.column(html_col).to_pylist()
-                parsed = [None if h is None else tokenize(h, tag_set, text, attr_set) for h in pages]
-                cols = [part.column(n) for n in out_names]
-                cols.append(pa.array(parsed, type=_ARROW_NODES))
-                yield pa.RecordBatch.from_arrays(cols, names=out_names + ["nodes"])
+                parsed = [parse(h) for h in part.column(html_col).to_pylist()]
+                cols = {n: part.column(n) for n in out_names}
+                failed = pa.array([e for _, e in parsed], pa.string())
+                if failed.null_count < len(failed):
+                    if "error" not in cols:
+                        raise ValueError(next(e for _, e in parsed if e))
+                    cols["error"] = pc.coalesce(failed, cols["error"].cast(pa.string()))
+                cols["nodes"] = pa.array([nodes for nodes, _ in parsed], type=_ARROW_NODES)
+                yield pa.RecordBatch.from_arrays(list(cols.values()), names=list(cols))
 
     return run
 
 
 def parse_nodes(df: DataFrame, html_col: str = "html", tags: Iterable[str] | None = None,
-                text: bool = True, keep_html: bool = False,
-                attrs: Iterable[str] | None = None) -> DataFrame:
+                text: bool = True, keep_html: bool = False, attrs: Iterable[str] | None = None,
+                text_classes: Iterable[str] | None = None) -> DataFrame:
     """Add a ``nodes`` array (see :mod:`gleaner.functions.markup`) to each row.
 
     ``tags`` limits the element kinds kept (all when None), ``text`` whether
-    text pieces are kept and ``attrs`` the attributes kept (all when None);
-    asking only for what a job reads keeps the arrays small.  The markup column is dropped unless ``keep_html``.
+    text pieces are kept, ``attrs`` the attributes kept (all when None) and
+    ``text_classes`` the elements that get their text; asking only for what a job
+    reads keeps the arrays small.  The markup column is dropped unless ``keep_html``.
+    A page that cannot be parsed gets NULL nodes and the reason in ``error``; without
+    such a column to tell of it, the job fails rather than lose the page.
     Filters and projections cannot pass through this step, so callers select
     and filter before it.
     """
@@ -66,9 +80,12 @@ def parse_nodes(df: DataFrame, html_col: str = "html", tags: Iterable[str] | Non
     df = spread(df)
     out_fields = [f for f in df.schema.fields if keep_html or f.name != html_col]
     out_schema = T.StructType(out_fields + [T.StructField("nodes", N.NODES)])
-    fn = _tokenize_batches(html_col, [f.name for f in out_fields],
-                           None if tags is None else list(tags), text,
-                           None if attrs is None else list(attrs))
+
+    def lowered(names: Iterable[str] | None) -> frozenset[str] | None:
+        return None if names is None else frozenset(n.lower() for n in names)
+
+    fn = _tokenize_batches(html_col, [f.name for f in out_fields], lowered(tags), text, lowered(attrs),
+                           None if text_classes is None else frozenset(text_classes))
     return df.mapInArrow(fn, out_schema)
 
 

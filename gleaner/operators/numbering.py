@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleaner.session import checkpoint_root, maybe_broadcast
+from gleaner.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low bits
 
@@ -58,12 +58,11 @@ def index_within(df: DataFrame, group_col: str, idx_col: str, name: str) -> Data
     ``idx_col`` that is contiguous per group: idx - first idx of the group + 1.
 
     The first index per group comes from a partially aggregated ``min``, so a
-    hot group costs one small row per task before the shuffle; the table of
-    firsts (one row per group) is broadcast when a count shows it is small,
-    so a hot group is not gathered by the join either.
+    hot group costs one small row per task before the shuffle; Spark splits
+    the join of a hot group, or broadcasts the firsts if they are few.
     """
     firsts = df.groupBy(group_col).agg(F.min(idx_col).alias("_first"))
-    return (df.join(maybe_broadcast(firsts), group_col)
+    return (df.join(firsts, group_col)
             .withColumn(name, F.col(idx_col) - F.col("_first") + 1)
             .drop("_first"))
 

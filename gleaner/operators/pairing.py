@@ -9,7 +9,7 @@ from gleaner.functions.text import clip
 from gleaner.operators.html import quick_name
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 from gleaner.sources.archive import (CURRENT_FILES_SQL, MISSING_FILE, current_files, decode,
-                                     file_name, name_id, name_rule)
+                                     file_name, latest_by_name, name_id, name_rule)
 
 ERROR_CHARS = 100
 
@@ -19,16 +19,13 @@ def pair_pages(manifests: DataFrame, archive: DataFrame, extract=None, on_missin
                ) -> DataFrame:
     """Manifest rows paired with the archive file of the same name.
 
-    Work happens where the files lie: the current file of each name is
-    decoded (and, with ``extract``, turned into a few fields) in place, and
-    only the resulting small rows are joined with the manifest on the file
-    name, so page bytes never cross the network.  When the manifest is small
-    the files are first limited to its names (see
-    :func:`gleaner.sources.archive.current_files`).
+    With ``extract`` every file is decoded and turned into a few fields where it
+    lies; only these small rows are joined with the manifest on the file name,
+    so page bytes never cross the network, however many names are repeated.
 
     ``extract`` maps decoded files (path, filename, html, error, ``extra``)
-    to one row per file keyed by filename that keeps ``error``; without it the
-    html itself is returned.  The result has the ``manifest_cols``, the
+    to one row per file that keeps path, filename and ``error``; without it the
+    html itself is returned, and moved by the join.  The result has the ``manifest_cols``, the
     extracted columns, error and ``extra``.  With ``on_missing='error'`` a
     listed name without a file gives a row with error 'missing file'; with
     'skip' it gives nothing.  Unlisted files are ignored.
@@ -36,14 +33,14 @@ def pair_pages(manifests: DataFrame, archive: DataFrame, extract=None, on_missin
     if on_missing not in ("skip", "error"):
         raise ValueError("on_missing must be 'skip' or 'error'")
     man = manifests.select(*manifest_cols)
-    files = current_files(archive, None, names=man.select("filename"))
+    files = current_files(archive) if extract is None else archive.withColumn("filename", file_name())
     html, error = decode(F.col("content"))
     decoded = files.select("path", "filename", html.alias("html"), error.alias("error"),
                            *[c for c in extra if c != "path"])
-    fields = decoded if extract is None else extract(decoded)
+    fields = decoded if extract is None else latest_by_name(extract(decoded))
     fields = fields.withColumn("_found", F.lit(True))
     joined = man.join(fields, "filename", "inner" if on_missing == "skip" else "left")
-    out_cols = [c for c in fields.columns if c not in ("filename", "error", "_found", *extra)]
+    out_cols = [c for c in fields.columns if c not in ("path", "filename", "error", "_found", *extra)]
     if extract is None:
         out_cols = ["html"]
     missing = F.col("_found").isNull()
@@ -99,13 +96,12 @@ def manifest_reconcile(manifests: DataFrame, archive: DataFrame,
 def validate_manifest_names(manifests: DataFrame, archive: DataFrame) -> DataFrame:
     """Manifest rows whose quick_name differs from the quick name of the page now."""
     def page_names(files: DataFrame) -> DataFrame:
-        return files.where(F.col("html").isNotNull()).select(
-            "filename", "error", quick_name("html").alias("page_name"))
+        return files.select("path", "filename", "error", quick_name("html").alias("page_name"))
 
     named = pair_pages(manifests, archive, page_names, "skip",
                        manifest_cols=("id", "filename", "quick_name"))
     named = named.withColumnRenamed("quick_name", "manifest_name")
-    return named.where(~F.col("manifest_name").eqNullSafe(F.col("page_name"))).select(
+    return named.where(F.col("error").isNull() & ~F.col("manifest_name").eqNullSafe(F.col("page_name"))).select(
         "id", "filename", "manifest_name", "page_name")
 
 
@@ -117,7 +113,7 @@ def quarantine_report(manifests: DataFrame, archive: DataFrame) -> DataFrame:
     The listing job skips listed names without a file; the profile and
     contact jobs quarantine them.
     """
-    pairs = pair_pages(manifests, archive, lambda f: f.select("filename", "error"), "error",
+    pairs = pair_pages(manifests, archive, lambda f: f.select("path", "filename", "error"), "error",
                        manifest_cols=("id", "filename"))
     reason = F.when(F.col("error") == MISSING_FILE, F.lit("missing_file")).otherwise(F.lit("undecodable"))
     counts = (pairs.where(F.col("error").isNotNull()).groupBy(reason.alias("reason"))

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions import nodes as N
-from gleaner.functions.markup import TOKEN_LIST_ATTRS
 from gleaner.operators.html import parse_nodes
 
 MAX_RULES = 10_000
@@ -64,9 +63,9 @@ def read_specs(field_specs: DataFrame, spec: str) -> dict[str, list[Selector]]:
     return {f: [s for s in sels if s.field == f] for f in fields}
 
 
-def _test(sel: Selector, subject: Column, token_list: bool) -> Column:
+def _test(sel: Selector, subject: Column) -> Column:
     if sel.test == "any":
-        return subject.isNotNull()
+        return F.lit(True)
     if sel.pattern is None:
         return F.lit(False)
     if sel.test == "contains":
@@ -74,11 +73,7 @@ def _test(sel: Selector, subject: Column, token_list: bool) -> Column:
             return F.lower(subject).contains(sel.pattern.lower())
         return subject.contains(sel.pattern)
     if sel.test == "regex":
-        pat = ("(?iU)" if sel.ignore_case else "(?U)") + sel.pattern
-        hit = subject.rlike(pat)
-        if token_list:
-            hit = hit | F.exists(F.split(subject, " "), lambda t: t.rlike(pat))
-        return hit
+        return subject.rlike(("(?iU)" if sel.ignore_case else "(?U)") + sel.pattern)
     raise ValueError(f"unknown test {sel.test!r}; expected one of {TESTS}")
 
 
@@ -86,11 +81,8 @@ def selector_predicate(sel: Selector):
     """Column predicate over a node for one selector."""
     def pred(n: Column) -> Column:
         kind = N.is_text(n) if sel.tag == "#text" else N.is_element(n, sel.tag)
-        if sel.attr is None:
-            subject, token_list = n["text"], False
-        else:
-            subject, token_list = N.attr(n, sel.attr), sel.attr.lower() in TOKEN_LIST_ATTRS
-        return kind & F.coalesce(_test(sel, subject, token_list), F.lit(False))
+        subject = n["text"] if sel.attr is None else N.attr(n, sel.attr)
+        return kind & F.coalesce(_test(sel, subject), F.lit(False))
     return pred
 
 

@@ -144,7 +144,7 @@ def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     h = Harvest(spark, folder)
-    pages = P.pair_pages(h.manifests, h.page_archive, lambda f: f.select("filename", "error"), "skip",
+    pages = P.pair_pages(h.manifests, h.page_archive, lambda f: f.select("path", "filename", "error"), "skip",
                          manifest_cols=("id", "filename"))
     return L.status_counts(pages)
 
@@ -363,7 +363,7 @@ def collect_and_download(spark: SparkSession, folder: str) -> DataFrame:
 def redirect_report(spark: SparkSession, folder: str) -> DataFrame:
     h = Harvest(spark, folder)
     links = CR.number_urls(CR.cut_crawl(CR.page_states(h.result_snapshots), h.searches))
-    res = CO.fetch_with_retry(links, h.responses)
+    res = CO.fetch_links(links, h.responses)
     harvested = links.select("id", F.col("url").alias("requested_url"))
     ok = res.where(F.col("status") == "success").select("id", "final_url", "attempts")
     return (ok.join(harvested, "id")

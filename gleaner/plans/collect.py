@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gleaner.functions.text import archive_name
 from gleaner.operators import crawl as CR
 from gleaner.operators.extract import listing_fields
-from gleaner.operators.fetch import fetch_pages, with_archive_names
+from gleaner.operators.fetch import fetch_with_retry, with_archive_names
 from gleaner.plans.download import write_outputs
 from gleaner.plans.listing import present_table, summary
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
@@ -49,24 +49,15 @@ def collect_url_list(spark: SparkSession, snapshots: DataFrame, searches: DataFr
     return links
 
 
-def fetch_with_retry(links: DataFrame, responses: DataFrame, rule: str = "strict",
-                     profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Attempt 1 for every id; attempt 2 for the ids attempt 1 did not accept.
-
-    One row per id: crawl_id, id, url (final URL when the retry succeeded),
+def fetch_links(links: DataFrame, responses: DataFrame, rule: str = "strict",
+                profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per link: crawl_id, id, url (final URL when the retry succeeded),
     attempts, final_url and http_status of the last attempt, status, error,
-    html of the accepted body.
-    """
-    first = fetch_pages(links, responses, 1, rule, profile, keep=("crawl_id",))
-    done = first.where(F.col("status") == "success").withColumn("attempts", F.lit(1))
-    again = first.where(F.col("status") == "error").select("crawl_id", "id", "url")
-    second = fetch_pages(again, responses, 2, rule, profile, keep=("crawl_id",))
-    second = second.withColumn(
-        "url", F.when(F.col("status") == "success", F.col("final_url")).otherwise(F.col("url"))
-    ).withColumn("attempts", F.lit(2))
-    cols = COLLECT_COLUMNS + ["html"]
-    return done.select(*cols).unionByName(second.select(*cols)).withColumn(
-        "attempts", F.col("attempts").cast("int"))
+    html of the accepted body."""
+    fetched = fetch_with_retry(links, responses, rule, profile, keep=("crawl_id",))
+    retried = (F.col("attempts") == 2) & (F.col("status") == "success")
+    return fetched.withColumn("url", F.when(retried, F.col("final_url")).otherwise(F.col("url"))).select(
+        *COLLECT_COLUMNS, "html")
 
 
 def collect_and_download(spark: SparkSession, snapshots: DataFrame, searches: DataFrame | None,
@@ -74,7 +65,7 @@ def collect_and_download(spark: SparkSession, snapshots: DataFrame, searches: Da
                          profile: SiteProfile = DEFAULT_PROFILE) -> dict[str, DataFrame]:
     links = collect_url_list(spark, snapshots, searches, out_dir, profile)
     path = os.path.join(out_dir, "results")
-    with_archive_names(fetch_with_retry(links, responses, "strict", profile), profile) \
+    with_archive_names(fetch_links(links, responses, "strict", profile), profile) \
         .write.mode("overwrite").parquet(path)
     results = spark.read.parquet(path)
     out = write_outputs(spark, results, out_dir)
@@ -119,7 +110,7 @@ def search_outcome(spark: SparkSession, snapshots: DataFrame, searches: DataFram
     per_crawl = kept.groupBy("crawl_id").agg(
         F.max("stop_reason").alias("stop_reason"), F.count(F.lit(1)).alias("pages_kept"))
     links = CR.number_urls(kept)
-    fetched = fetch_with_retry(links, responses, "strict", profile).groupBy("crawl_id").agg(
+    fetched = fetch_links(links, responses, "strict", profile).groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("n_links"),
         F.count_if(F.col("status") == "success").alias("n_downloaded"),
         F.count_if(F.col("status") == "error").alias("n_failed"))

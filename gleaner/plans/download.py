@@ -15,9 +15,11 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gleaner.operators.fetch import fetch_pages, status_totals, with_archive_names
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
+from gleaner.session import exists
 from gleaner.sources.archive import write_manifest, write_page_archive
 
 DOWNLOAD_COLUMNS = ["id", "url", "final_url", "http_status", "status", "error",
@@ -54,50 +56,44 @@ def run_download(spark: SparkSession, urls: DataFrame, responses: DataFrame, out
     return out
 
 
-def _stored(spark: SparkSession, store: str) -> DataFrame | None:
-    path = os.path.join(store, "results")
-    if "://" not in path and not os.path.isdir(path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def resume_download(spark: SparkSession, urls: DataFrame, responses: DataFrame, store: str,
                     batches: int = 8, max_batches: int | None = None,
                     profile: SiteProfile = DEFAULT_PROFILE) -> dict[str, DataFrame] | None:
     """Download into ``store``, skipping ids already stored as successes.
 
-    Pending ids are split by a hash of the id into ``batches`` batches; each
+    Pending ids are split by a hash of the URL into ``batches`` batches; each
     batch is one committed append to ``store/results``, so at most one batch
-    of work is lost when the job stops.  ``max_batches`` ends the run early
-    (e.g. a time-boxed run); a later call continues.  When every batch is
-    done the archive, manifest and totals are written from the store and the
-    final results are returned: per id its stored success, else its latest
-    stored attempt.
+    of work is lost when the job stops.  The responses are split the same way
+    first, so each body is read and moved once and not once per batch.
+    ``max_batches`` ends the run early (e.g. a time-boxed run); a later call
+    continues.  When every batch is done the archive, manifest and totals are
+    written from the store and the final results are returned: per id its
+    stored success, else its latest stored attempt.
     """
-    stored = _stored(spark, store)
+    results_path, split_path = f"{store}/results", f"{store}/responses"
     pending = urls.select("id", "url")
-    if stored is not None:
-        done = stored.where(F.col("status") == "success").select("id")
+    if exists(spark, results_path):
+        done = spark.read.parquet(results_path).where(F.col("status") == "success").select("id")
         pending = pending.join(done, "id", "left_anti")
+    batch = F.pmod(F.xxhash64("url"), F.lit(batches)).cast("int")
+    (responses.where(F.col("attempt") == 1).withColumn("batch", batch)
+     .write.mode("overwrite").partitionBy("batch").parquet(split_path))
+    split = spark.read.schema(StructType([*responses.schema, StructField("batch", IntegerType())])).parquet(split_path)
     run = time.time_ns()
     for b in range(batches):
         if max_batches is not None and b >= max_batches:
             return None
-        part = pending.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == b)
-        res = download_results(part, responses, 1, "lenient", profile)
-        (res.withColumn("stored_seq", F.lit(run + b))
-         .write.mode("append").parquet(os.path.join(store, "results")))
-    stored = spark.read.parquet(os.path.join(store, "results"))
-    best = F.max(F.struct((F.col("status") == "success").alias("ok"), F.col("stored_seq"),
-                          *[F.col(c) for c in DOWNLOAD_COLUMNS if c != "id"], F.col("html")))
-    final = stored.groupBy("id").agg(best.alias("b")).select(
-        "id", *[F.col("b")[c].alias(c) for c in DOWNLOAD_COLUMNS if c != "id"], F.col("b.html"))
-    out_dir = os.path.join(store, "final")
-    final.write.mode("overwrite").parquet(os.path.join(out_dir, "results"))
-    results = spark.read.parquet(os.path.join(out_dir, "results"))
-    out = write_outputs(spark, results, out_dir)
+        res = download_results(pending.where(batch == b), split.where(F.col("batch") == b).drop("batch"),
+                               1, "lenient", profile)
+        res.withColumn("stored_seq", F.lit(run + b)).write.mode("append").parquet(results_path)
+    stored = spark.read.parquet(results_path)
+    # the row that counts is chosen without the page, and the page then fetched once
+    best = stored.groupBy("id").agg(F.max(F.struct(
+        (F.col("status") == "success").alias("ok"), "stored_seq")).alias("b")).select("id", "b.stored_seq")
+    final_path = f"{store}/final"
+    (stored.join(best, ["id", "stored_seq"], "left_semi").select(*DOWNLOAD_COLUMNS, "html")
+     .write.mode("overwrite").parquet(f"{final_path}/results"))
+    results = spark.read.parquet(f"{final_path}/results")
+    out = write_outputs(spark, results, final_path)
     out["results"] = results.select(*DOWNLOAD_COLUMNS)
     return out

@@ -1,8 +1,7 @@
 """The listing job: archived pages plus manifest to the 11-column listing table.
 
-Plan: pair manifest and archive on metadata, join page bytes once on path,
-parse each page once (Arrow batches), extract every field with native
-expressions, and write the extracted rows.  The written rows cut the lineage:
+Plan: parse each page once where it lies (Arrow batches), extract every field
+with native expressions, join the extracted rows with the manifest, and write them.  The written rows cut the lineage:
 the table, the quarantine, the CSV export and the counts are all read from
 them, so no page is parsed twice and a lost executor only repeats a stage of
 a written job.
@@ -44,7 +43,7 @@ def listing_rows(manifests: DataFrame, archive: DataFrame,
     """Extracted listing values (NULL = not found) of every paired page,
     quarantined pages included with their error."""
     def extract(files: DataFrame) -> DataFrame:
-        return listing_fields(files, profile, keys=("filename", "error", *extra))
+        return listing_fields(files, profile, keys=tuple(dict.fromkeys(("path", "filename", "error", *extra))))
 
     rows = pair_pages(manifests, archive, extract, "skip", extra, manifest_cols=("id", "filename"))
     return rows.select("id", *[c for c in rows.columns if c != "id"])

@@ -71,7 +71,7 @@ def fill(rows: DataFrame, columns: list[str], placeholders: dict[str, str]) -> D
 def profile_rows(manifests: DataFrame, archive: DataFrame, field_specs: DataFrame) -> DataFrame:
     """Profile values (NULL = not found) of every paired page, with errors."""
     def extract(files: DataFrame) -> DataFrame:
-        return body_fields(files, field_specs, keys=("filename", "error"), with_phone=True,
+        return body_fields(files, field_specs, keys=("path", "filename", "error"), with_phone=True,
                            readable_only=False)
 
     return pair_pages(manifests, archive, extract, "error",
@@ -80,7 +80,7 @@ def profile_rows(manifests: DataFrame, archive: DataFrame, field_specs: DataFram
 
 def contact_rows(manifests: DataFrame, archive: DataFrame, field_specs: DataFrame) -> DataFrame:
     def extract(files: DataFrame) -> DataFrame:
-        return contact_fields(files, field_specs, keys=("filename", "error"), readable_only=False)
+        return contact_fields(files, field_specs, keys=("path", "filename", "error"), readable_only=False)
 
     return pair_pages(manifests, archive, extract, "error", manifest_cols=("id", "filename"))
 

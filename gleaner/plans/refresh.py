@@ -1,53 +1,50 @@
 """Incremental upkeep of a stored listing table.
 
-The store keeps versions of the table, each with a signature per id: a hash
-of the manifest entry and of the archive file it pairs with (path, length,
-modification time and a hash of the content).  A refresh
-
-1. pairs manifest and archive on metadata and computes current signatures
-   (page bytes are only hashed, not parsed);
-2. keeps stored rows whose id still pairs with an unchanged signature;
+The store has two slots and a pointer to the one that counts. A slot holds the
+table and the quarantine, each row with a signature of its manifest entry and of
+the archive file it pairs with (path, length, modification time and a hash of
+the content).  A refresh
+
+1. pairs manifest and archive and computes current signatures (page bytes are
+   only hashed, not parsed);
+2. keeps stored rows, good and bad, whose signature is unchanged;
 3. extracts only new or changed ids (the one Python parse);
-4. drops ids that no longer qualify (entry gone, file gone, undecodable);
-5. writes the result as a new version and then points the store at it.
+4. drops ids that no longer qualify (entry gone, file gone), and moves ids whose
+   page became undecodable to the quarantine;
+5. writes the result to the other slot and then points the store at it.
 
 The table therefore equals a full rebuild after every refresh, and a
 repeated refresh changes nothing.  Stopping before step 5 leaves the
-previous version in place.
+previous version in place, and no more than one older version is kept.
 """
 
 from __future__ import annotations
 
-import os
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.pairing import split_errors
 from gleaner.plans.listing import LISTING_COLUMNS, listing_rows, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.sources.archive import current_files
+from gleaner.session import exists
+from gleaner.sources.archive import file_name, latest_by_name
 
 POINTER = "_current"
+SLOTS = ("a", "b")
+QUARANTINE_COLUMNS = ["id", "filename", "status", "error"]
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    path = os.path.join(store, POINTER)
-    if "://" not in path and not os.path.isdir(path):
-        return None
-    try:
-        rows = spark.read.text(path).collect()
-    except Exception:
-        return None
+def current_slot(spark: SparkSession, store: str) -> str | None:
+    path = f"{store}/{POINTER}"
+    rows = spark.read.text(path).collect() if exists(spark, path) else []
     return rows[0][0] if rows else None
 
 
 def signatures(manifests: DataFrame, archive: DataFrame) -> DataFrame:
-    """id -> signature of its manifest entry and paired file (metadata join;
-    the content only enters as a hash computed where it is read)."""
-    files = current_files(archive).select("filename", "path", "length", "modified_at",
-                                           F.xxhash64("content").alias("content_hash"))
+    """id -> signature of its manifest entry and paired file (the content
+    only enters as a hash computed where it is read)."""
+    files = latest_by_name(archive.select(file_name().alias("filename"), "path", "length", "modified_at",
+                                          F.xxhash64("content").alias("content_hash")))
     pairs = manifests.select("id", "filename", "url", "quick_name", "collected_at").join(files, "filename")
     sig = F.xxhash64("id", "filename", "url", "quick_name", "collected_at", "path",
                      "length", "modified_at", "content_hash")
@@ -57,31 +54,41 @@ def signatures(manifests: DataFrame, archive: DataFrame) -> DataFrame:
 def refresh_listing(spark: SparkSession, manifests: DataFrame, archive: DataFrame, store: str,
                     profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Bring the listing table stored under ``store`` up to date; returns it."""
-    version = current_version(spark, store)
-    current = signatures(manifests, archive)
-    sig_path = os.path.join(store, f"sig-{time.time_ns()}")
-    current.write.mode("overwrite").parquet(sig_path)
-    current = spark.read.parquet(sig_path)
-    if version is None:
-        kept = None
-        todo = current.select("id")
-    else:
-        stored = spark.read.parquet(os.path.join(store, version))
-        kept = stored.join(current, ["id", "sig"], "left_semi")
-        todo = current.join(stored.select("id", "sig"), ["id", "sig"], "left_anti").select("id")
-    changed = manifests.join(todo, "id", "left_semi")
-    good, _bad = split_errors(listing_rows(changed, archive, profile, extra=()))
-    fresh = present_table(good).join(current, "id")
-    table = fresh if kept is None else kept.unionByName(fresh)
-    new_version = f"v-{time.time_ns()}"
-    table.write.mode("overwrite").parquet(os.path.join(store, new_version))
-    spark.createDataFrame([(new_version,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(store, POINTER))
+    slot = current_slot(spark, store)
+    target = f"{store}/{SLOTS[1] if slot == SLOTS[0] else SLOTS[0]}"
+    signatures(manifests, archive).write.mode("overwrite").parquet(f"{store}/signatures")
+    current = spark.read.parquet(f"{store}/signatures")
+    kept, todo = {}, current
+    if slot is not None:
+        for part in ("rows", "quarantine"):
+            stored = spark.read.parquet(f"{store}/{slot}/{part}")
+            kept[part] = stored.join(current, ["id", "sig"], "left_semi")
+            todo = todo.join(stored.select("id", "sig"), ["id", "sig"], "left_anti")
+    changed = manifests.join(todo.select("id"), "id", "left_semi")
+    files = archive.withColumn("_name", file_name()).join(
+        changed.select(F.col("filename").alias("_name")), "_name", "left_semi").drop("_name")
+    listing_rows(changed, files, profile, extra=()).write.mode("overwrite").parquet(f"{store}/changed")
+    good, bad = split_errors(spark.read.parquet(f"{store}/changed"))
+    for part, fresh in (("rows", present_table(good)), ("quarantine", bad)):
+        fresh = fresh.join(current, "id")
+        table = kept[part].unionByName(fresh) if part in kept else fresh
+        table.write.mode("overwrite").parquet(f"{target}/{part}")
+    spark.createDataFrame([(target.rsplit("/", 1)[1],)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(f"{store}/{POINTER}")
     return read_listing(spark, store)
 
 
-def read_listing(spark: SparkSession, store: str) -> DataFrame:
-    version = current_version(spark, store)
-    if version is None:
+def _read(spark: SparkSession, store: str, part: str, columns: list[str]) -> DataFrame:
+    slot = current_slot(spark, store)
+    if slot is None:
         raise FileNotFoundError(f"no listing table stored under {store}")
-    return spark.read.parquet(os.path.join(store, version)).select(*LISTING_COLUMNS)
+    return spark.read.parquet(f"{store}/{slot}/{part}").select(*columns)
+
+
+def read_listing(spark: SparkSession, store: str) -> DataFrame:
+    return _read(spark, store, "rows", LISTING_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The pages that the stored table leaves out because they cannot be read."""
+    return _read(spark, store, "quarantine", QUARANTINE_COLUMNS)

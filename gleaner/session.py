@@ -1,4 +1,4 @@
-"""Session-level helpers: shipping the package, shared work folders, size checks."""
+"""Session-level helpers: shipping the package, shared work folders, input splits."""
 
 from __future__ import annotations
 
@@ -9,16 +9,12 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set[str] = set()
 _roots: dict[str, str] = {}
 _lock = threading.Lock()
 
-# Largest row count of a side that may be broadcast after an explicit check.
-BROADCAST_ROWS_CONF = "gleaner.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -60,58 +56,64 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    root = (spark.conf.get("spark.checkpoint.dir", None) or _roots.get(sc.applicationId)
-            or sc.getCheckpointDir())
-    if root and root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
     with _lock:
+        root = (spark.conf.get("spark.checkpoint.dir", None) or _roots.get(sc.applicationId)
+                or sc.getCheckpointDir())
         if not root:
-            root = _roots.get(sc.applicationId)
-            if root is None:
-                if not is_local(spark):
-                    raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-                root = tempfile.mkdtemp(prefix="gleaner-work-")
-                _roots[sc.applicationId] = root
+            if not is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+            root = _roots[sc.applicationId] = tempfile.mkdtemp(prefix="gleaner-work-")
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder under the checkpoint root for one run of a job.
+    The first write creates it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def is_small(df: DataFrame, limit: int | None = None) -> bool:
-    """True when a count shows ``df`` has at most ``limit`` rows (default
-    ``gleaner.broadcastRows``)."""
-    limit = broadcast_limit(df.sparkSession) if limit is None else limit
-    return limit > 0 and df.limit(limit + 1).count() <= limit
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system Spark reads
+    the path from. Any failure but 'not found' is raised."""
+    fs, where = _file_system(spark, path)
+    return fs.exists(where)
 
 
-def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the
-    join to the planner (shuffle join, with AQE skew splitting)."""
-    return F.broadcast(df) if is_small(df, limit) else df
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, where = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, where = _file_system(spark, path)
+    return fs.exists(where) and fs.getFileStatus(where).isFile()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote in this run."""
+    fs, where = _file_system(spark, path)
+    fs.delete(where, True)
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy Python work.
 
-    Large inputs already arrive in many file splits and are left alone; a
-    small input stored as a single row group would otherwise be parsed by one
-    task.  The check uses only the planned partition count.
+    An input smaller than one split per core, such as a single row group, would
+    be parsed by a few tasks. It is dealt out first, which moves at most that
+    many bytes; a larger input arrives in enough splits and stays where it is.
+    The size is the planner's estimate, so nothing runs to find it.
     """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(slots) if size < slots * split else df

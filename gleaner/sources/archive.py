@@ -1,9 +1,9 @@
 """Page archive and manifest: readers and writers.
 
-The archive is a table of files (path, modified_at, length, content bytes).
-Decisions about which file counts are made on the small path column first;
-the content column is joined afterwards on ``path``, a unique key, so page
-bytes cross the network at most once and never pile up behind a hot key.
+The archive is a table of files (path, modified_at, length, content bytes). Of
+files that share a name, the one with the greatest path counts. Jobs that only
+need a few fields of a page extract them where the file lies and then choose
+among the small rows (:func:`latest_by_name`), so page bytes stay where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.text import archive_name
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.session import is_small, maybe_broadcast
 from gleaner.sources.tables import MANIFESTS
 
 DECODE_ERROR = "cannot decode as UTF-8: invalid byte sequence"
@@ -56,32 +55,32 @@ def decode(content: F.Column) -> tuple[F.Column, F.Column]:
     return html, error
 
 
-def current_files(archive: DataFrame, profile: SiteProfile | None = None,
-                  names: DataFrame | None = None) -> DataFrame:
-    """Archive rows that count, with a ``filename`` column: for each file name
-    the row with the greatest path.
+def latest_by_name(rows: DataFrame) -> DataFrame:
+    """Of the rows of each ``filename`` the one with the greatest ``path``.
 
-    The content is only filtered, never shuffled: the paths superseded by a
-    greater path of the same name are found on the path column alone and
-    removed with an anti-join (broadcast when a count shows they are few, as
-    they are unless many names are stored twice).  With a profile only
-    well-named files are kept.  ``names`` (a filename column) limits the
-    files to those names when it is small enough to broadcast; a larger set
-    is left to the caller's later join.
+    The choice is partly made in each task, so a name with many files does not
+    gather them. Meant for extracted fields, not for page text.
+    """
+    rest = [c for c in rows.columns if c != "filename"]
+    best = rows.groupBy("filename").agg(F.max_by(F.struct(*rest), "path").alias("_row"))
+    return best.select("filename", *[F.col("_row")[c].alias(c) for c in rest])
+
+
+def current_files(archive: DataFrame, profile: SiteProfile | None = None) -> DataFrame:
+    """Archive rows that count, content included, with a ``filename`` column.
+
+    With a profile only well-named files are kept. The paths that a greater path
+    of the same name supersedes are found on the path column alone. Removing them
+    is a join, for which Spark moves page bytes only if they are too many to broadcast.
     """
-    meta = archive.select("path", file_name().alias("filename"))
     files = archive.withColumn("filename", file_name())
     if profile is not None:
-        meta = meta.where(name_rule(F.col("filename"), profile))
         files = files.where(name_rule(F.col("filename"), profile))
-    repeated = (meta.groupBy("filename")
-                .agg(F.max("path").alias("_latest"), F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1))
-    superseded = (meta.join(repeated, "filename").where(F.col("path") != F.col("_latest"))
-                  .select("path"))
-    if names is not None and is_small(names):
-        files = files.join(F.broadcast(names.select("filename").distinct()), "filename", "left_semi")
-    return files.join(maybe_broadcast(superseded), "path", "left_anti")
+    meta = files.select("filename", "path")
+    latest = meta.groupBy("filename").agg(F.max("path").alias("_latest"), F.count(F.lit(1)).alias("_n"))
+    superseded = (meta.join(latest.where(F.col("_n") > 1), "filename")
+                  .where(F.col("path") != F.col("_latest")).select("path"))
+    return files.join(superseded, "path", "left_anti")
 
 
 def read_page_files(archive: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
@@ -90,7 +89,6 @@ def read_page_files(archive: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
 
     One row per kept file name; of files sharing a name the greatest path
     counts.  ``extra`` passes more archive columns through (e.g. modified_at).
-    No page bytes are shuffled (see :func:`current_files`).
     """
     files = current_files(archive, profile)
     html, error = decode(F.col("content"))

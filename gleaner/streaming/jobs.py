@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import crawl as CR
-from gleaner.operators.numbering import global_index, index_within
+from gleaner.operators.numbering import index_within, running
 from gleaner.operators.pairing import split_errors
 from gleaner.plans.listing import listing_rows, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
+from gleaner.session import child_names, exists, is_file, remove
 from gleaner.sources.tables import SCHEMAS
 from gleaner.sources.urllist import write_url_list
 
@@ -34,7 +35,7 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files: int | No
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" not in path and os.path.isfile(path):
+    if is_file(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
@@ -50,16 +51,6 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | None
     return w.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" in path:
-        try:
-            spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-    return os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path))
-
-
 # Keys of settling passes sort after every micro-batch id.
 SETTLE_BASE = 10 ** 18
 
@@ -85,39 +76,35 @@ def stream_listing_table(spark: SparkSession, archive_path: str, manifests, out_
     ``manifests`` is a DataFrame, or a function returning one that is called
     for every batch so that entries added later are seen.  Each batch
     extracts the pages of its own files that pair with a manifest entry.
-    Files whose entry is not there yet go to a pending store and are tried
-    again by later batches, and once more when an available-now run ends,
-    until their id is extracted; so a batch reads only its new files and the
-    small pending set, never the whole history.  The table holds, per id, the
-    row of the file with the greatest path, as the batch job does;
-    undecodable pages go to the quarantine.
+    Files whose entry is not there yet wait in a pending store.  Every batch
+    tries the waiting files again and writes those that still wait as the next
+    version of that store, so a batch reads only its new files and the waiting
+    ones, never the whole history; an available-now run ends with one more try.
+    A batch that is repeated after a failure starts from the version before its
+    own.  The table holds, per id, the row of the file with the greatest path, as
+    the batch job does; undecodable pages go to the quarantine.
     """
     pending = os.path.join(out_dir, "pending")
     rows = os.path.join(out_dir, "rows")
     cols = ["path", "modified_at", "length", "content"]
-    names = F.substring_index("path", "/", -1)
-
-    def current_manifests() -> DataFrame:
-        return manifests() if callable(manifests) else manifests
+    name = F.substring_index("path", "/", -1)
+    written: list[int] = []
 
     def process(new: DataFrame, key: int) -> None:
-        man = current_manifests()
-        listed = man.join(new.select(names.alias("filename")).distinct(), "filename", "left_semi")
-        candidates = new
-        if _exists(spark, pending):
-            waiting = spark.read.parquet(pending).drop("batch").select(*cols)
-            open_entries = man
-            if _exists(spark, rows):
-                open_entries = man.join(spark.read.parquet(rows).select("id").distinct(), "id",
-                                        "left_anti")
-            late = open_entries.join(waiting.select(names.alias("filename")).distinct(),
-                                     "filename", "left_semi")
-            listed = listed.unionByName(late).dropDuplicates(["id"])
-            candidates = new.unionByName(waiting)
-        _write_batch(listing_rows(listed, candidates, profile), rows, key)
-        unpaired = (new.withColumn("filename", names)
-                    .join(man.select("filename"), "filename", "left_anti").drop("filename"))
-        _write_batch(unpaired, pending, key)
+        man = manifests() if callable(manifests) else manifests
+        versions = sorted(int(n) for n in child_names(spark, pending) if n.isdigit() and int(n) < key)
+        if versions:
+            new = new.unionByName(spark.read.parquet(f"{pending}/{versions[-1]}"))
+        new = new.withColumn("_name", name)
+        listed = man.join(new.select(F.col("_name").alias("filename")).distinct(), "filename", "left_semi")
+        _write_batch(listing_rows(listed, new.drop("_name"), profile), rows, key)
+        if key >= SETTLE_BASE:
+            return  # the next run's first batch goes on from the last batch's version
+        new.join(man.select(F.col("filename").alias("_name")), "_name", "left_anti").select(*cols) \
+            .write.mode("overwrite").parquet(f"{pending}/{key}")
+        written.append(key)
+        if len(written) > 2:  # a repeated batch needs the version before its own, nothing older
+            remove(spark, f"{pending}/{written.pop(0)}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*cols).persist()
@@ -128,7 +115,7 @@ def stream_listing_table(spark: SparkSession, archive_path: str, manifests, out_
 
     run_stream(stream_source(spark, archive_path, "page_archive", max_files), handle,
                os.path.join(out_dir, "checkpoint"), trigger)
-    if trigger == "available" and _exists(spark, pending):
+    if trigger == "available" and exists(spark, pending):
         empty = spark.createDataFrame([], SCHEMAS["page_archive"]).select(*cols)
         process(empty, SETTLE_BASE + time.time_ns() // 1000)
     return listing_from_store(spark, rows)
@@ -222,11 +209,12 @@ def stream_url_numbering(spark: SparkSession, snapshots_path: str, searches: Dat
     crawl), so a late crawl only shifts offsets, not stored rows.
     """
     _crawl_stores(spark, snapshots_path, searches, out_dir, profile, trigger, max_files, True)
-    local = latest_batch(spark.read.parquet(os.path.join(out_dir, "local_links")), "crawl_id")
+    # a crawl's latest batch is told by its pages: it may have left the crawl without links
+    last = spark.read.parquet(os.path.join(out_dir, "cut")).groupBy("crawl_id").agg(F.max("batch").alias("batch"))
+    local = (spark.read.parquet(os.path.join(out_dir, "local_links"))
+             .join(last, ["crawl_id", "batch"], "left_semi").drop("batch"))
     counts = local.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n"))
-    ordered = global_index(counts, ["crawl_id"], "_pos")
-    # offsets: links of all earlier crawls, by a range-partitioned running sum
-    offsets = prefix_sum(ordered, "_pos", "n", "offset")
+    offsets = running(counts, ["crawl_id"], F.col("n"), "sum", "offset", inclusive=False)
     out = local.join(offsets.select("crawl_id", "offset"), "crawl_id").select(
         "crawl_id", (F.col("offset") + F.col("local_id")).alias("id"), "url")
     path = os.path.join(out_dir, "numbered")
@@ -236,26 +224,6 @@ def stream_url_numbering(spark: SparkSession, snapshots_path: str, searches: Dat
     return result
 
 
-def prefix_sum(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Sum of ``value_col`` over all rows before each row in ``order_col`` order.
-
-    Rows are range-partitioned; each partition keeps a local running sum and
-    adds the totals of earlier partitions (one row per partition).
-    """
-    from pyspark.sql import Window
-    n = df.sparkSession.sparkContext.defaultParallelism
-    parts = (df.repartitionByRange(n, order_col)
-             .withColumn("_pid", F.spark_partition_id()))
-    local_w = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = parts.withColumn("_local", F.coalesce(F.sum(value_col).over(local_w), F.lit(0)))
-    totals = parts.groupBy("_pid").agg(F.sum(value_col).alias("_t"))
-    starts = totals.select("_pid", (F.coalesce(
-        F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))).alias("_start"))
-    return (local.join(F.broadcast(starts), "_pid")
-            .withColumn(name, F.col("_start") + F.col("_local")).drop("_pid", "_local", "_start"))
-
-
 # DuckDB SQL stating the final result of stream_fetch_status.
 STREAM_FETCH_STATUS_SQL = r"""
 WITH r AS (

@@ -25,8 +25,8 @@ TITLES = [
     ("Арман,,", "Арман", ", "),
     (None, None, None),
     ("", None, None),
-    ("KaRima, центр плова, проспект Мангилик Ел, 54, Астана — ГорКарта", "KaRima",
-     "проспект Мангилик Ел, 54, Астана"),
+    ("Тёплый угол, пекарня, бульвар Звёздный, 8Б, Орал — ГорКарта", "Тёплый угол",
+     "бульвар Звёздный, 8Б, Орал"),
 ]
 
 
@@ -43,8 +43,8 @@ METRICS = [
     ("og", "Оценка 5, чек 900тг", (None, None, None, "900 тнг")),
     ("description", "Оценка 4.5 120 отзывов", ("4.5", "5120", None, None)),
     ("description", f"чек 3{NBSP}000 тнг, 1 200 фото", (None, None, "200", f"3{NBSP}000 тнг")),
-    ("og", "Оценка 4.5, 180 фото, 3362 отзыва, чек 3000 тнг.", ("4.5", "3362", "180", "3000 тнг")),
-    ("og", "Оценка 4.5, 180 фото, 3 362 отзыва, чек 3 000 тнг", ("4.5", "362", "180", None)),
+    ("og", "Здесь чек 740 тнг, 61 отзыв, оценка 3.9 и 17 фото", ("3.9", "61", "17", "740 тнг")),
+    ("og", "Чек 1 250 тнг; оценка 3.9; 7 041 отзыв; 17 фото", ("3.9", "041", "17", None)),
     ("description", "", (None, None, None, None)),
     ("og", None, (None, None, None, None)),
 ]
