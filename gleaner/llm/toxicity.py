@@ -69,6 +69,14 @@ def _norms(length: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(np.maximum(length + 2 - s, 1) * (s - 1) * DECAY**(2 * s) for s in spans))
 
 
+def _responses(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The response to each word: the weights of its triples, by its norm."""
+    sums = np.zeros(len(data), np.float32)
+    for start, triple, weight in _triples(data):
+        sums[start] += weights[triple] * np.float32(weight)
+    return np.add.reduceat(sums, np.stack([starts - 1, ends], axis=1).ravel())[::2] / _norms(ends - starts)
+
+
 @dataclass
 class Model:
     """One weight per letter triple, the machine's offset, and the line that turns a response into log-odds."""
@@ -81,13 +89,10 @@ class Model:
     def response(self, texts: pa.Array) -> np.ndarray:
         """The strongest response to a word of each text; -1 for texts without words."""
         data, bounds = joined_bytes(texts)
-        sums = np.zeros(len(data), np.float32)
-        for start, triple, weight in _triples(data):
-            sums[start] += self.weights[triple] * np.float32(weight)
         starts, ends = word_bounds(data)
         worst = np.full(len(texts), -1.0)
         if len(starts):
-            words = np.add.reduceat(sums, np.stack([starts - 1, ends], axis=1).ravel())[::2] / _norms(ends - starts)
+            words = _responses(data, starts, ends, self.weights)
             doc = np.searchsorted(bounds, starts) - 1
             first = np.flatnonzero(np.diff(doc, prepend=-1))
             worst[doc[first]] = np.maximum.reduceat(words, first) + self.offset
@@ -145,27 +150,28 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Model:
     common = np.argsort(-good - bad, kind="stable")
     landmarks = np.concatenate([marks, common[~np.isin(common, marks)][:LANDMARKS - len(marks)]])
 
-    # the triples of every known word, and those of the landmarks as columns
-    vocabulary = np.concatenate([[32], *(np.append(data[a:b], 32) for a, b in zip(starts[at], ends[at]))]).astype(np.uint8)
-    first, last = word_bounds(vocabulary)
-    found = [(start, triple, np.full(len(start), weight)) for start, triple, weight in _triples(vocabulary)]
-    place, triples, values = (np.concatenate(x) for x in zip(*found))
-    owner = (np.cumsum(SPACES[vocabulary]) - 1)[place]
-    values = values / _norms(last - first)[owner]
-    order = np.argsort(owner, kind="stable")
-    owner, triples, values = owner[order], triples[order], values[order]
-    used = np.unique(triples[np.isin(owner, landmarks)])
+    def spelled(words: np.ndarray) -> np.ndarray:
+        """The bytes of some known words, with a space around each."""
+        return np.concatenate([[32], *(np.append(data[a:b], 32) for a, b in zip(starts[at[words]], ends[at[words]]))]
+                              ).astype(np.uint8)
+
+    # the triples of the landmarks are the columns in which words are compared
+    used = np.unique(np.concatenate([triple for _, triple, _ in _triples(spelled(landmarks))]))
     column = np.full(_LETTERS**3, -1, np.int32)
     column[used] = np.arange(len(used))
 
     def rows_of(words: np.ndarray) -> np.ndarray:
         """One row per word: the weight of each landmark triple in it."""
-        row = np.full(len(known), -1)
-        row[words] = np.arange(len(words))
-        mine = np.flatnonzero((row[owner] >= 0) & (column[triples] >= 0))
-        cells = row[owner[mine]] * len(used) + column[triples[mine]]
-        return np.bincount(cells, values[mine], len(words) * len(used)).reshape(-1, len(used)).astype(np.float32)
-
+        text, out = spelled(words), np.zeros(len(words) * len(used), np.float32)
+        first, last = word_bounds(text)
+        owner = np.cumsum(SPACES[text]) - 1
+        for start, triple, weight in _triples(text):
+            known_triple = column[triple] >= 0
+            np.add.at(out, owner[start[known_triple]] * len(used) + column[triple[known_triple]], np.float32(weight))
+        return out.reshape(-1, len(used)) / _norms(last - first)[:, None].astype(np.float32)
+
+    vocabulary = spelled(np.arange(len(known)))
+    spans = word_bounds(vocabulary)
     basis = rows_of(landmarks)
     size, vectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
     sound = size > 1e-4 * size[-1]
@@ -182,13 +188,14 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Model:
         guilty, times = np.unique(blamed[~in_clean[blamed]], return_counts=True)
         clean = np.flatnonzero(in_clean)
         clean = clean[np.argsort(-response[clean], kind="stable")][:ORDINARY_WORDS]
-        x = np.concatenate([rows_of(w) @ space for part in (guilty, clean) for w in np.array_split(part, 1 + len(part) // 2000)])
+        x = np.concatenate([rows_of(words) @ space for part in (guilty, clean)
+                            for words in np.array_split(part, 1 + len(part) // 500) if len(words)])
         x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
         y = np.repeat([1.0, -1.0], [len(guilty), len(clean)])
         w = _machine(x, y, np.concatenate([np.sqrt(times), np.ones(len(clean))]))
         weights = np.zeros(_LETTERS**3, np.float32)
         weights[used] = space @ w[:-1]
-        response = np.bincount(owner, weights[triples] * values, len(known)) + w[-1]
+        response = _responses(vocabulary, *spans, weights) + w[-1]
     scores, label = np.maximum.reduceat(response[word], top), toxic[doc[top]]
     judges = judging[doc[top]]
     if len(np.unique(label[judges])) < 2:
