@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gleaner.functions import nodes as N
 from gleaner.functions.text import ascii_digits, ustrip
 from gleaner.operators.html import parse_nodes
-from gleaner.operators.numbering import global_index, running
+from gleaner.operators.numbering import global_index, index_within, running
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
@@ -233,6 +233,39 @@ def number_urls(kept: DataFrame) -> DataFrame:
     return links.select("crawl_id", (F.col("_before") + F.col("_p") + 1).alias("id"), "url")
 
 
+def crawl_timing(kept: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Time from each kept visit's predecessor to it, in microseconds, and the
+    gap's rank in its crawl (1: the longest; ties: smaller seq).
+
+    Both the predecessor and the rank come from global positions, so a crawl's
+    visits are not gathered in one task.
+    """
+    times = snapshots.select("crawl_id", "seq", "captured_at").dropDuplicates(["crawl_id", "seq"])
+    visits = global_index(kept.select("crawl_id", "seq").join(times, ["crawl_id", "seq"]), ["crawl_id", "seq"], "_i")
+    before = visits.select("crawl_id", (F.col("_i") + 1).alias("_i"), F.col("seq").alias("prev_seq"),
+                           F.col("captured_at").alias("_before"))
+    gaps = visits.join(before, ["crawl_id", "_i"]).select(
+        "crawl_id", "seq", "prev_seq", (F.unix_micros("captured_at") - F.unix_micros("_before")).alias("gap_us"))
+    ordered = global_index(gaps.withColumn("_short", -F.col("gap_us")), ["crawl_id", "_short", "seq"], "_r")
+    return index_within(ordered, "crawl_id", "_r", "gap_rank").select(
+        "crawl_id", "seq", "prev_seq", "gap_us", F.col("gap_rank").cast("int").alias("gap_rank"))
+
+
+def venue_presence(links: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per search (base_url) and venue URL: the first and last crawl that lists
+    it, how many do, and whether the latest does.  Crawls are in order of their
+    start; crawls without links or without a search don't count."""
+    crawl = F.struct("started_at", "crawl_id")
+    listed = links.select("crawl_id", "url").distinct().join(
+        searches.select("crawl_id", "base_url", "started_at").dropDuplicates(["crawl_id"]), "crawl_id")
+    latest = listed.groupBy("base_url").agg(F.max(crawl).alias("_latest")).withColumnRenamed("base_url", "_base")
+    seen = listed.groupBy("base_url", "url").agg(F.min(crawl).alias("_first"), F.max(crawl).alias("_last"),
+                                                 F.count(F.lit(1)).alias("n_crawls"))
+    return seen.join(latest, F.col("base_url").eqNullSafe(F.col("_base"))).select(
+        "base_url", "url", F.col("_first.crawl_id").alias("first_crawl"), F.col("_last.crawl_id").alias("last_crawl"),
+        "n_crawls", (F.col("_last.crawl_id") == F.col("_latest.crawl_id")).alias("in_latest"))
+
+
 def estimate_depth(states: DataFrame, max_pages: int = 20, low: int = 10,
                    high: int = 15) -> DataFrame:
     """Pages with listings before the first missing or empty page (at most

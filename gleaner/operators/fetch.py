@@ -41,8 +41,9 @@ def pick_responses(responses: DataFrame, picked: F.Column) -> DataFrame:
     """At most one response per URL, body included: the one with the response id
     that the aggregate ``picked`` gives for the URL's attempts.  Rows that were
     stored twice count once."""
-    ids = responses.select("url", "attempt", "response_id", "final_url", "http_status").groupBy("url").agg(
-        picked.alias("response_id")).select("response_id")
+    small = responses.select("url", "attempt", "response_id", "final_url", "http_status",
+                             (F.octet_length("body") > 0).alias("has_body"))
+    ids = small.groupBy("url").agg(picked.alias("response_id")).select("response_id")
     return (responses.select("url", "attempt", "response_id", "final_url", "http_status", "error", "body")
             .join(ids, "response_id", "left_semi").dropDuplicates(["response_id"]))
 
@@ -150,6 +151,42 @@ def merge_attempts(urls: DataFrame, responses: DataFrame, rule: str = "strict")
                        "http_status", "html")
 
 
+def retry_yield(urls: DataFrame, responses: DataFrame, rounds: int = 3, rule: str = "lenient") -> DataFrame:
+    """Per retry round and reason of the failure before it: ids requested, ids
+    recovered and their share; reason 'all' sums up a round.
+
+    Rounds are those of :func:`retry_until_settled`.  Outcomes depend on the URL
+    alone, so ids are counted per URL first.
+    """
+    ok = accepted(rule, F.col("http_status"), F.col("final_url"))
+    meta = responses.select("url", "attempt", "http_status", "final_url", "error").where(
+        F.col("attempt").between(1, rounds))
+    tried = meta.groupBy("url").agg(F.map_from_entries(F.array_distinct(F.collect_set(F.struct(
+        "attempt", F.struct(ok.alias("ok"), failure_reason(F.lit(True), F.col("http_status"), F.col("error"))
+                            .alias("reason")))))).alias("tried"))
+    counts = urls.groupBy("url").agg(F.count(F.lit(1)).alias("n")).join(tried, "url", "left")
+
+    def outcome(r: int, field: str) -> F.Column:
+        return F.try_element_at("tried", F.lit(r))[field]
+
+    def won(r: int) -> F.Column:
+        return F.coalesce(outcome(r, "ok"), F.lit(False))
+
+    steps = []
+    for r in range(2, rounds + 1):
+        open_ = ~won(1)
+        for earlier in range(2, r):
+            open_ &= ~won(earlier)
+        steps.append(F.when(open_, F.struct(
+            F.lit(r).alias("attempt"), F.coalesce(outcome(r - 1, "reason"), F.lit("no_response")).alias("reason"),
+            won(r).alias("won"))))
+    asked = counts.select("n", F.explode(F.array_compact(F.array(*steps))).alias("s")).select("n", "s.*")
+    both = asked.select("n", "attempt", "won", F.explode(F.array("reason", F.lit("all"))).alias("reason"))
+    return (both.groupBy("attempt", "reason")
+            .agg(F.sum("n").alias("n_ids"), F.sum(F.when(F.col("won"), F.col("n")).otherwise(0)).alias("n_recovered"))
+            .withColumn("recovered_share", F.col("n_recovered") / F.col("n_ids")))
+
+
 def retry_until_settled(urls: DataFrame, responses: DataFrame, rounds: int = 3,
                         rule: str = "lenient") -> DataFrame:
     """Rounds 1..``rounds``: each id still without an accepted result asks for

@@ -105,6 +105,16 @@ def validate_manifest_names(manifests: DataFrame, archive: DataFrame) -> DataFra
         "id", "filename", "manifest_name", "page_name")
 
 
+def damaged_entries(manifests: DataFrame, archive: DataFrame) -> DataFrame:
+    """id, filename, url and reason ('missing', 'undecodable' or 'empty') of the
+    manifest rows whose saved page is of no use."""
+    pairs = pair_pages(manifests, archive, lambda f: f.select(
+        "path", "filename", "error", (F.col("html") == "").alias("is_empty")), "error")
+    reason = (F.when(F.col("error") == MISSING_FILE, "missing").when(F.col("error").isNotNull(), "undecodable")
+              .when(F.col("is_empty"), "empty"))
+    return pairs.select("id", "filename", "url", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def quarantine_report(manifests: DataFrame, archive: DataFrame) -> DataFrame:
     """Pages each table job quarantines, by job and reason, from the pairing
     alone (no page is parsed): job ('listing', 'profile', 'contact'),

@@ -106,5 +106,43 @@ def approx_check_quantiles(rows: DataFrame, accuracy: int = 10000,
                                    for i, n in enumerate(("p25", "p50", "p75"))]))
 
 
+def profile_numeric(rows: DataFrame) -> DataFrame:
+    """Typed profile values: rating DECIMAL(4,2), its comma read as a dot, and
+    reviews BIGINT; NULL when missing or not a clean number."""
+    return rows.select("id", rating_number(F.translate("rating", ",", ".")).alias("rating"),
+                       _digits(F.col("reviews")).alias("reviews"))
+
+
+def venue_changes(rows: DataFrame) -> DataFrame:
+    """Per canonical URL and field (rating, reviews, check) with more than one
+    value among the venue's saved pages: the number of values, and the first
+    and last id with a value, with these values."""
+    numbers = listing_numeric(rows).join(rows.where(F.col("url") != "").select("id", "url"), "id")
+    fields = {"rating": "rating", "reviews": "reviews", "check": "check_amount"}
+    values = numbers.select("url", "id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(c).cast("decimal(21,2)").alias("value"))
+        for name, c in fields.items()])).alias("v")).select("url", "id", "v.*").where(F.col("value").isNotNull())
+    return (values.groupBy("url", "field")
+            .agg(F.countDistinct("value").alias("n_values"), F.min("id").alias("first_id"),
+                 F.max("id").alias("last_id"), F.min_by("value", "id").alias("first_value"),
+                 F.max_by("value", "id").alias("last_value"))
+            .where(F.col("n_values") > 1))
+
+
+DIRECTORY_FIELDS = ["name", "address", "phone", "rating", "reviews", "photos", "avg_check", "categories",
+                    "email", "instagram", "website"]
+
+
+def venue_directory(rows: DataFrame) -> DataFrame:
+    """One record per canonical URL: each field's value from the latest saved
+    page that has one (ties: larger id), and the venue's number of pages."""
+    def newest(c: str) -> F.Column:
+        found = F.col(c).isNotNull() & (F.col(c) != "")
+        return F.max_by(c, F.when(found, F.struct("modified_at", "id"))).alias(c)
+
+    return (rows.where(F.col("url") != "").groupBy("url")
+            .agg(*[newest(c) for c in DIRECTORY_FIELDS], F.count(F.lit(1)).alias("n_pages")))
+
+
 def listing_coverage(rows: DataFrame) -> DataFrame:
     return coverage(rows)

@@ -26,6 +26,7 @@ from gleaner.plans import collect as CO
 from gleaner.plans import download as D
 from gleaner.plans import profile as PR
 from gleaner.plans import refresh as RF
+from gleaner.plans import repair as RP
 from gleaner.plans import listing as L
 from gleaner.profile import DEFAULT_PROFILE
 from gleaner.session import work_dir
@@ -482,3 +483,44 @@ def search_outcome(spark: SparkSession, folder: str) -> DataFrame:
     h = Harvest(spark, folder)
     return CO.search_outcome(spark, h.result_snapshots, h.searches, h.responses,
                              work_dir(spark, "search-outcome"))
+
+
+def crawl_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.crawl_timing(_kept(spark, folder), Harvest(spark, folder).result_snapshots)
+
+
+def venue_presence(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.venue_presence(CR.harvest_links(_kept(spark, folder)), Harvest(spark, folder).searches)
+
+
+def retry_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.retry_yield(_urls(spark, folder), Harvest(spark, folder).responses)
+
+
+def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    good, _bad = P.split_errors(PR.profile_rows(h.manifests, h.page_archive, h.field_specs))
+    return R.profile_numeric(good)
+
+
+def venue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_dir(spark, 'venue-changes')}/rows"
+    _listing_rows(spark, folder).write.parquet(path)
+    return R.venue_changes(spark.read.parquet(path))
+
+
+def venue_directory(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return R.venue_directory(PR.directory_rows(_listing_rows(spark, folder), h.page_archive, h.manifests,
+                                               h.field_specs))
+
+
+def user_fields_table(spark: SparkSession, folder: str, spec: str = "extra") -> DataFrame:
+    h = Harvest(spark, folder)
+    return PR.run_user_fields_job(spark, h.manifests, h.page_archive, h.field_specs,
+                                  work_dir(spark, "user-fields"), spec)["table"]
+
+
+def repair_archive(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return RP.repair_archive(spark, h.manifests, h.page_archive, h.responses, work_dir(spark, "repair"))

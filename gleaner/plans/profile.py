@@ -114,3 +114,35 @@ def run_contact_job(spark: SparkSession, manifests: DataFrame, archive: DataFram
                     field_specs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return run_table_job(spark, contact_rows(manifests, archive, field_specs), out_dir,
                          CONTACT_COLUMNS, CONTACT_PLACEHOLDERS, CONTACT_LABELS)
+
+
+def user_field_rows(manifests: DataFrame, archive: DataFrame, field_specs: DataFrame, spec: str) -> DataFrame:
+    """Values of a rule set's fields (NULL = not found) for every paired page, with errors."""
+    rules = read_specs(field_specs, spec)
+
+    def extract(files: DataFrame) -> DataFrame:
+        return extract_fields(files, rules, keys=("path", "filename", "error"), readable_only=False)
+
+    return pair_pages(manifests, archive, extract, "error", manifest_cols=("id", "filename"))
+
+
+def run_user_fields_job(spark: SparkSession, manifests: DataFrame, archive: DataFrame, field_specs: DataFrame,
+                        out_dir: str, spec: str = "extra") -> dict[str, DataFrame]:
+    """A table of user-defined fields, with CSV and quarantine like the others."""
+    rows = user_field_rows(manifests, archive, field_specs, spec)
+    fields = [c for c in rows.columns if c not in ("id", "filename", "error")]
+    columns = ["id", *fields, "filename"]
+    return run_table_job(spark, rows, out_dir, columns, dict.fromkeys(fields, NOT_GIVEN), columns)
+
+
+def directory_rows(listing: DataFrame, archive: DataFrame, manifests: DataFrame,
+                   field_specs: DataFrame) -> DataFrame:
+    """Listing rows with the e-mail, Instagram link and website of the same page."""
+    rules = read_specs(field_specs, "contact") | read_specs(field_specs, "profile")
+    rules = {f: rules[f] for f in ("email", "instagram", "website")}
+
+    def extract(files: DataFrame) -> DataFrame:
+        return extract_fields(files, rules, keys=("path", "filename", "error"), readable_only=False)
+
+    more = pair_pages(manifests, archive, extract, "skip", manifest_cols=("id", "filename"))
+    return listing.join(more.select("id", "filename", *rules), ["id", "filename"])

@@ -49,6 +49,22 @@ def url_list_rejects(lines: DataFrame) -> DataFrame:
         "list_id", "line_no", "line", reason.alias("reason"))
 
 
+def read_url_files(spark: SparkSession, folder: str) -> DataFrame:
+    """list_id, id, url from a folder of UTF-8 text files, one list per file.
+
+    A list is named after its file, without the extension ``.txt`` and with
+    percent codes decoded.  Lines end in a line feed, a carriage return or both.
+    """
+    def decoded(name: F.Column) -> F.Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    name = F.regexp_replace(decoded(F.col("_metadata.file_name")), r"\.txt$", "")  # Spark encodes file names too
+    lines = spark.read.text(folder).select(
+        decoded(name).alias("list_id"),
+        F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+    return read_url_list(lines).drop("line_no")
+
+
 def write_url_list(urls: DataFrame, path: str, list_col: str = "list_id") -> None:
     """Write 'id. url' lines in id order, one folder per list.
 

@@ -62,3 +62,13 @@ def test_quick_name(spark):
                                "b string")
     got = [r[0] for r in df.select(quick_name(F.col("b"))).collect()]
     assert got == ["A &amp; B", "Неизвестно", "", "a\nb", None]
+
+
+def test_unknown_sections_do_not_end_the_page():
+    tags = [n["tag"] for n in tokenize("<p>a</p><![foo[bar]]><h1>b</h1><![if x]><i>c</i>", text=False)]
+    assert tags == ["p", "h1", "i"]
+
+
+def test_text_only_of_some_classes():
+    nodes = tokenize('<div class="x"><b class="y z">1</b><b>2</b></div>', text=False, text_classes=frozenset({"y"}))
+    assert [n["text"] for n in nodes] == ["", "1", ""]
