@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from gleaner.llm.tokenizer_files import tokenizer_file
 # The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_PIECES = 300_000  # encoded pieces that a worker remembers
+PORTION = 8 << 20  # bytes of text whose new pieces are merged together
 
 _NONE = 2**31 - 1
 
@@ -35,10 +37,12 @@ class Codec:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(t): int(r) for t, r in (x.split() for x in lines if x.strip())}
         self.tokens = {r: t for t, r in self.ranks.items()}
+        self.lengths = np.array([len(self.tokens.get(r, b"")) for r in range(max(self.tokens) + 1)])
+        self.spelling = np.frombuffer(b"".join(self.tokens.get(r, b"") for r in range(len(self.lengths))), np.uint8)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.split = regex.compile(PATTERN).findall
         self.pairs: dict[int, int] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair of tokens makes, or ``_NONE``."""
@@ -51,8 +55,8 @@ class Codec:
             found.append(rank)
         return np.array(found, np.int64)[at]
 
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """The tokens of each piece, by replaying the merges over all pieces at once."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The tokens of each piece as four-byte numbers, by replaying the merges over all pieces at once."""
         lengths = np.array([len(p) for p in pieces])
         n = int(lengths.sum())
         token = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
@@ -100,7 +104,8 @@ class Codec:
             left = before[places]
             look_up(np.unique(np.concatenate([places, left[left >= 0]])))
         alive = token >= 0
-        return [x.tolist() for x in np.split(token[alive], np.cumsum(np.bincount(piece[alive], minlength=len(pieces)))[:-1])]
+        ids, ends = token[alive].astype("<i4").tobytes(), np.cumsum(np.bincount(piece[alive], minlength=len(pieces))) * 4
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text; each match of the pattern is encoded by itself."""
@@ -110,14 +115,19 @@ class Codec:
         new = list({p for pieces in split for p in pieces if p not in self.known})
         if new:
             self.known.update(zip(new, self.merge([p.encode() for p in new])))
-        ids = [np.fromiter((i for p in pieces for i in self.known[p]), np.int32) for pieces in split]
-        offsets = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
+        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that the ids of each row stand for."""
-        return pa.array([b"".join(map(self.tokens.__getitem__, x.values.to_pylist() if x.is_valid else []))
-                         for x in ids], pa.binary())
+        tokens = ids.flatten().to_numpy()
+        rows = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)], dtype=np.int64)
+        ends = np.concatenate([[0], np.cumsum(self.lengths[tokens])])
+        first = np.cumsum(self.lengths) - self.lengths
+        at = np.arange(ends[-1]) + np.repeat(first[tokens] - ends[:-1], self.lengths[tokens])
+        return pa.Array.from_buffers(pa.binary(), len(ids), [
+            None, pa.py_buffer(ends[rows].astype(np.int32)), pa.py_buffer(self.spelling[at])])
 
 
 @lru_cache(maxsize=2)
@@ -127,7 +137,8 @@ def codec(path: str) -> Codec:
 
 def encoded(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids``, the tokens of each whole text. NULL texts count as empty."""
-    return add_column(docs, "ids", "array<int>", lambda texts: codec(path).encode(texts), keep=keep)
+    return add_column(docs, "ids", "array<int>", lambda texts: codec(path).encode(texts), keep=keep,
+                      size=PORTION)
 
 
 def decoded(rows: DataFrame, path: str) -> DataFrame:

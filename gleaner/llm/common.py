@@ -42,7 +42,7 @@ def portions(batches: Iterator[pa.RecordBatch], column: str,
     for batch in batches:
         values = batch.column(column)
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        bounds = np.cumsum([0, *length(values).fill_null(0).to_numpy(zero_copy_only=False)])
+        bounds = np.cumsum([0, *length(values).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)])
         start = 0
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
@@ -51,9 +51,9 @@ def portions(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[pa.Array], pa.Array],
-               text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with the column ``name`` that ``compute`` makes of the texts, a
-    few megabytes at a time. Of the other columns only ``keep`` stays, if given;
+               text: str = "text", keep: list[str] | None = None, size: int = 4 << 20) -> DataFrame:
+    """``docs`` with the column ``name`` that ``compute`` makes of the texts, about
+    ``size`` bytes at a time. Of the other columns only ``keep`` stays, if given;
     an older column of the same name is replaced."""
     ship_package(docs.sparkSession)
     rows = docs.drop(name) if name != text else docs
@@ -62,7 +62,7 @@ def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[pa.Arra
     schema = StructType([rows.schema[c] for c in kept]).add(name, DataType.fromDDL(kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in portions(batches, text):
+        for b in portions(batches, text, size):
             yield pa.RecordBatch.from_arrays([*(b[c] for c in kept), compute(b[text])], names=[*kept, name])
 
     return rows.mapInArrow(run, schema)
