@@ -54,7 +54,8 @@ def resolve_url(href: Column, base: Column) -> Column:
             .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
             .when(href.startswith("/"), F.concat(origin, _without_dots(path), rest))
             .when(href.startswith("?"), F.concat(no_query, href))
-            .when(href.startswith("#") | (href == ""), F.concat(no_frag, href))
+            .when(href == "", base)
+            .when(href.startswith("#"), F.concat(no_frag, href))
             .otherwise(F.concat(origin, _without_dots(F.concat(directory, path)), rest)))
 
 
