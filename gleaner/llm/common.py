@@ -68,6 +68,14 @@ def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[pa.Arra
     return rows.mapInArrow(run, schema)
 
 
+def filtered(docs: DataFrame, needed: list[str], judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` leaves, with their columns unchanged.
+    All but the ``needed`` ones are renamed meanwhile, so none can clash with a new one."""
+    names = {c: c if c in needed else f"_column_{i}" for i, c in enumerate(docs.columns)}
+    left = judge(docs.withColumnsRenamed(names))
+    return left.select(*[left[new].alias(old) for old, new in names.items()])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and each text's bounds in it. NULL is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

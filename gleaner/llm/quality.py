@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gleaner.llm.common import (
     LOWER,
     add_column,
+    filtered,
     joined_bytes,
     ordered_hashes,
     read,
@@ -114,7 +115,7 @@ def judged(rows: DataFrame, lines: DataFrame, host: str = "source") -> DataFrame
 def passing(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass all rules."""
     lines = stored(boilerplate(measured(docs, keep=[host]), host), "quality-lines")
-    return judged(measured(docs), lines, host).where("kept").select(*docs.columns)
+    return filtered(docs, ["text", host], lambda rows: judged(measured(rows), lines, host).where("kept"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import SPACES, add_column, joined_bytes, read, span_hashes, word_bounds
+from gleaner.llm.common import SPACES, add_column, filtered, joined_bytes, read, span_hashes, word_bounds
 
 SAMPLE_ROWS = 1_500  # labelled documents of either kind that the fit reads at most
 SAMPLE_BYTES = 50_000  # longer documents are not used for the fit
@@ -215,7 +215,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         F.col("doc_id").alias("_id"), "toxic").distinct()
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_ROWS) for k in (0, 1)]
-    sample = (docs.join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id"))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id"))
               .where(F.octet_length("text") <= SAMPLE_BYTES)
               .select("doc_id", "text", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "text")
               .limit(2 * SAMPLE_ROWS).collect())
@@ -235,7 +235,7 @@ def scored(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) ->
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are more likely clean than toxic."""
-    return scored(docs, labels).where("toxicity < 0.5").select(*docs.columns)
+    return filtered(docs, ["doc_id", "text"], lambda rows: scored(rows, labels).where("toxicity < 0.5"))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
