@@ -312,25 +312,16 @@ def plan_listing_urls(searches: DataFrame, n: int | None = None,
                       profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Result-page URLs of each search by its paging style.
 
-    'bare': page 1 only, the base URL.  'path': base + '/page/p', p = 1..n.
-    'query': base + '?p=' + (p - 1), p = 1..n.  n is the argument, else the
+    Pages are 1..n (see :func:`page_url`).  n is the argument, else the
     search's max_pages, else the default cap; other styles and n < 1 give
     nothing.
     """
-    n_col = F.lit(n) if n is not None else F.coalesce(F.col("max_pages"),
-                                                      F.lit(profile.default_max_pages))
-    style = F.col("page_style")
-    pages = (F.when(n_col < 1, F.array().cast("array<int>"))
-             .when(style == "bare", F.array(F.lit(1)))
-             .when(style.isin("path", "query"), F.sequence(F.lit(1), n_col))
-             .otherwise(F.array().cast("array<int>")))
-    exploded = searches.select("crawl_id", "base_url", "page_style",
-                               F.explode(pages).alias("page"))
-    url = (F.when(F.col("page_style") == "bare", F.col("base_url"))
-           .when(F.col("page_style") == "path",
-                 F.concat(F.col("base_url"), F.lit("/page/"), F.col("page").cast("string")))
-           .otherwise(F.concat(F.col("base_url"), F.lit("?p="), (F.col("page") - 1).cast("string"))))
-    return exploded.select("crawl_id", F.col("page").cast("int").alias("page"), url.alias("url"))
+    last = F.lit(n) if n is not None else F.coalesce(F.col("max_pages"), F.lit(profile.default_max_pages))
+    pages = F.when(last >= 1, F.sequence(F.lit(1), last))
+    planned = searches.select("crawl_id", "base_url", "page_style", F.explode(pages).alias("page"))
+    url = page_url(F.col("base_url"), F.col("page_style"), F.col("page"))
+    return planned.where(F.col("page_style").isin("bare", "path", "query")).select(
+        "crawl_id", F.col("page").cast("int").alias("page"), url.alias("url"))
 
 
 def snapshot_quality(snapshots: DataFrame) -> DataFrame:
@@ -431,14 +422,13 @@ WITH s AS (
 ), p AS (
   SELECT crawl_id, base_url, page_style, unnest(
     CASE WHEN n < 1 THEN []::INTEGER[]
-         WHEN page_style = 'bare' THEN [1]
-         WHEN page_style IN ('path', 'query') THEN range(1, n + 1)::INTEGER[]
+         WHEN page_style IN ('bare', 'path', 'query') THEN range(1, n + 1)::INTEGER[]
          ELSE []::INTEGER[] END) AS page
   FROM s
 )
 SELECT crawl_id, page::INTEGER AS page,
-       CASE WHEN page_style = 'bare' THEN base_url
-            WHEN page_style = 'path' THEN base_url || '/page/' || page::VARCHAR
+       CASE WHEN page_style = 'bare' AND page = 1 THEN base_url
+            WHEN page_style IN ('bare', 'path') THEN base_url || '/page/' || page::VARCHAR
             ELSE base_url || '?p=' || (page - 1)::VARCHAR END AS url
 FROM p
 """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import ustrip
+from gleaner.operators.components import connected
 from gleaner.plans.listing import LISTING_COLUMNS, coverage, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 
@@ -144,5 +145,19 @@ def venue_directory(rows: DataFrame) -> DataFrame:
             .agg(*[newest(c) for c in DIRECTORY_FIELDS], F.count(F.lit(1)).alias("n_pages")))
 
 
+def business_groups(rows: DataFrame) -> DataFrame:
+    """id and business_id of every listing row: the smallest id reachable over
+    rows that share a canonical URL or the last ten digits of a phone number."""
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    shared = rows.select("id", F.explode(F.array(
+        F.when(F.col("url") != "", F.concat(F.lit("url "), "url")),
+        F.when(F.length(digits) >= 10, F.concat(F.lit("phone "), F.right(digits, F.lit(10)))))).alias("key")).where(
+        F.col("key").isNotNull())
+    first = shared.groupBy("key").agg(F.min("id").alias("b"))
+    roots = connected(shared.join(first, "key").select(F.col("id").alias("a"), "b"))
+    return (rows.select("id").join(roots, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("root", "id").alias("business_id")))
+
+
 def listing_coverage(rows: DataFrame) -> DataFrame:
     return coverage(rows)

@@ -29,7 +29,7 @@ from gleaner.plans import refresh as RF
 from gleaner.plans import repair as RP
 from gleaner.plans import listing as L
 from gleaner.profile import DEFAULT_PROFILE
-from gleaner.session import work_dir
+from gleaner.session import stored, work_dir
 from gleaner.sources import archive as A
 from gleaner.sources import csv as C
 from gleaner.sources import urllist as U
@@ -504,9 +504,11 @@ def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_changes(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{work_dir(spark, 'venue-changes')}/rows"
-    _listing_rows(spark, folder).write.parquet(path)
-    return R.venue_changes(spark.read.parquet(path))
+    return R.venue_changes(stored(_listing_rows(spark, folder), "venue-changes"))
+
+
+def business_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return R.business_groups(stored(_listing_rows(spark, folder), "business-groups"))
 
 
 def venue_directory(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,10 +82,10 @@ def test_resolve_url(spark):
 
 
 def test_plan_listing_urls(spark):
-    s = spark.createDataFrame([("a", "https://x/s", "bare", None), ("b", "https://x/s", "path", 2),
+    s = spark.createDataFrame([("a", "https://x/s", "bare", 2), ("b", "https://x/s", "path", 2),
                                ("c", "https://x/s", "query", 2), ("d", "https://x/s", "path", 0),
                                ("e", "https://x/s", "other", 3)],
                               "crawl_id string, base_url string, page_style string, max_pages int")
     got = sorted(tuple(r) for r in CR.plan_listing_urls(s).collect())
-    assert got == [("a", 1, "https://x/s"), ("b", 1, "https://x/s/page/1"), ("b", 2, "https://x/s/page/2"),
+    assert got == [("a", 1, "https://x/s"), ("a", 2, "https://x/s/page/2"), ("b", 1, "https://x/s/page/1"), ("b", 2, "https://x/s/page/2"),
                    ("c", 1, "https://x/s?p=0"), ("c", 2, "https://x/s?p=1")]

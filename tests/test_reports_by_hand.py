@@ -154,6 +154,22 @@ def test_venues(spark, sample):
         assert (directory[u].phone, directory[u].n_pages) == (newest["phone"], len(v))
 
 
+def test_business_groups(spark, sample):
+    groups, by_key = {i: i for i in sample.listing}, defaultdict(list)
+    for i, r in sample.listing.items():
+        phone = brute.re.sub("[^0-9]", "", r["phone"])
+        for key in [("url", r["url"])] * bool(r["url"]) + [("phone", phone[-10:])] * (len(phone) >= 10):
+            by_key[key].append(i)
+    changed = True
+    while changed:
+        changed = False
+        for ids in by_key.values():
+            least = min(groups[i] for i in ids)
+            changed |= any(groups[i] != least for i in ids)
+            groups.update(dict.fromkeys(ids, least))
+    assert dict(map(tuple, C.business_groups(spark, sample.folder).collect())) == groups
+
+
 def test_check_quantiles(spark, sample):
     amounts = defaultdict(list)
     for r in sample.listing.values():
