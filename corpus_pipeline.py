@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm import lines, packing, quality, simhash, toxicity
-from gleaner.llm.common import read, stored
+from gleaner.llm.common import read
 from gleaner.llm.tokenizer_files import tokenizer_file
+from gleaner.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import LOWER, add_column, joined_bytes, portions, read, span_hashes, stored, word_bounds
-from gleaner.session import ship_package
+from gleaner.llm.common import LOWER, add_column, joined_bytes, portions, read, span_hashes, word_bounds
+from gleaner.session import ship_package, stored
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_WORDS = 200_000  # words whose counts every task holds

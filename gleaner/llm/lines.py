@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import read, stored
+from gleaner.llm.common import read
+from gleaner.session import stored
 
 MAX_SHARE = 0.1
 MIN_PAGES = 10  # a line on fewer pages of its host always stays

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import read, stored
+from gleaner.llm.common import read
+from gleaner.session import stored
 
 SHARD_BYTES = 64 << 20
 ROUND_BITS = 8

@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import read, stored
-from gleaner.session import ship_package
+from gleaner.llm.common import read
+from gleaner.session import ship_package, stored
 
 K = 5
 SCALE = 256

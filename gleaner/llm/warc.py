@@ -27,9 +27,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import read, stored
+from gleaner.llm.common import read
 from gleaner.operators.numbering import running
-from gleaner.session import ship_package, work_dir
+from gleaner.session import ship_package, stored, work_dir
 
 SHARD_BYTES = 64 << 20  # of payloads
 FILE_BYTES = 16 << 20  # of compressed records
@@ -116,6 +116,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
         shard, part, out, done, note, last, copy = None, 0, None, [], None, None, 0
 
         def close() -> None:
