@@ -32,7 +32,8 @@ from gleaner.session import stored
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-MAX_LINE_DOCS = 100  # documents of one host that may hold a line
+MAX_LINE_DOCS = 100  # documents of one host that may hold a line,
+MAX_LINE_PERCENT = 1  # or this share of them, if it is more
 MIN_LEFT_PERCENT = 30  # words of a document that must lie in other lines
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -86,16 +87,20 @@ def measured(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return add_column(docs, "quality", _MEASURES, _measure, keep=keep)
 
 
-def boilerplate(rows: DataFrame, host: str = "source", max_docs: int = MAX_LINE_DOCS) -> DataFrame:
+def boilerplate(rows: DataFrame, host: str = "source", max_docs: int = MAX_LINE_DOCS,
+                max_percent: float = MAX_LINE_PERCENT) -> DataFrame:
     """(host, boilerplate): per host the hashes of lines that more than ``max_docs``
-    of its different documents hold. Hosts without such lines have no row; a NULL host is one host."""
+    and more than ``max_percent`` of its documents hold, not counting copies.
+    Hosts without such lines have no row; a NULL host is one host."""
+    totals = rows.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("total"))
     longest = F.array_max(F.arrays_zip(F.col("quality.line_words"), F.col("quality.lines")))["lines"]
     lines = rows.select(F.col(host).alias("host"), longest.alias("longest"),
                         F.explode(F.array_distinct("quality.lines")).alias("line"))
     counts = (lines.groupBy("host", "line", "longest").agg(F.count(F.lit(1)).alias("docs"))
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("kinds"), F.sum("docs").alias("docs")))
-    return (counts.where((F.col("kinds") > max_docs) & (2 * F.col("kinds") > F.col("docs")))
-            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+    often = counts.where((F.col("kinds") > max_docs) & (2 * F.col("kinds") > F.col("docs")))
+    return (often.join(totals, F.col("host").eqNullSafe(F.col("_host")))
+            .where(100 * F.col("kinds") > max_percent * F.col("total")).groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def judged(rows: DataFrame, lines: DataFrame, host: str = "source") -> DataFrame:
@@ -114,7 +119,7 @@ def judged(rows: DataFrame, lines: DataFrame, host: str = "source") -> DataFrame
 
 def passing(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass all rules."""
-    lines = stored(boilerplate(measured(docs, keep=[host]), host), "quality-lines")
+    lines = stored(boilerplate(stored(measured(docs, keep=[host]), "quality-measures"), host), "quality-lines")
     return filtered(docs, ["text", host], lambda rows: judged(measured(rows), lines, host).where("kept"))
 
 
