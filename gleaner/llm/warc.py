@@ -154,7 +154,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
 
     schema = "file string, records long, bytes long, temporary string"
     n = max(len(starts), 1)
-    written = stored(rows.repartition(n, "shard").sortWithinPartitions("shard", "id", "digest", F.col("html").isNotNull(), "url")
+    written = stored(rows.repartitionByRange(n, "shard").sortWithinPartitions("shard", "id", "digest", F.col("html").isNotNull(), "url")
                      .mapInPandas(write, schema), "warc-written")
     return stored(written.mapInPandas(rename, schema), "warc-manifest")
 
