@@ -43,7 +43,8 @@ class Tokenizer:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(t): int(r) for t, r in (x.split() for x in lines if x.strip())}
-        self.encode_text = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encode_text = tiktoken.Encoding(
+            "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -164,12 +165,15 @@ def packed(docs: DataFrame, path: str, window: int = WINDOW, shard_tokens: int =
                 offset += length
             sequence += 1
         found = pd.DataFrame(out, columns=["doc", "start", "length", "ids_crc32", "sequence_id", "offset"])
-        found["doc_id"] = part["doc_id"].astype("Int64").to_numpy()[found["doc"]]
+        found["doc_id"] = part["doc_id"].to_numpy()[found["doc"]]
         found["doc_tokens"] = part["doc_tokens"].to_numpy()[found["doc"]]
         return found.drop(columns="doc")
 
-    return (rows.groupBy(F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard")).applyInPandas(
-        pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"))
+    # pandas would turn whole numbers beside missing ones into inexact ones, so ids travel as text
+    pieces = rows.withColumn("doc_id", F.col("doc_id").cast("string")).groupBy(
+        F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard")).applyInPandas(
+        pack, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:

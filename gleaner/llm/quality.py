@@ -100,7 +100,8 @@ def boilerplate(rows: DataFrame, host: str = "source", max_docs: int = MAX_LINE_
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("kinds"), F.sum("docs").alias("docs")))
     often = counts.where((F.col("kinds") > max_docs) & (2 * F.col("kinds") > F.col("docs")))
     return (often.join(totals, F.col("host").eqNullSafe(F.col("_host")))
-            .where(100 * F.col("kinds") > max_percent * F.col("total")).groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+            .where(100 * F.col("kinds") > max_percent * F.col("total"))
+            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def judged(rows: DataFrame, lines: DataFrame, host: str = "source") -> DataFrame:

@@ -86,8 +86,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, block: int = BLO
         return df.withColumns({name: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)), "size": F.size("vector")})
 
     n_queries, n_vectors = blocks(queries), blocks(vectors)
-    left = dealt(queries, n_queries, "q").withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1)).cast("array<long>")))
-    right = dealt(vectors, n_vectors, "v").withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1)).cast("array<long>")))
+    def each(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    left = dealt(queries, n_queries, "q").withColumn("v", each(n_vectors))
+    right = dealt(vectors, n_vectors, "v").withColumn("q", each(n_queries))
 
     def match(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(held):
@@ -99,7 +102,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, block: int = BLO
         return pd.DataFrame({"query_id": query, "vec_id": found, "score": score.astype(np.int64)})
 
     keys = ["q", "v", "size"]
-    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(match, "query_id long, vec_id long, score long")
+    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(
+        match, "query_id long, vec_id long, score long")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

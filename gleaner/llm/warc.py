@@ -110,8 +110,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
 
     # a page's revisit note sorts just before its payload, so the payloads are moved once and need no join
     rows = (pages.select(F.coalesce(F.col("page_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.sha1(html).alias("digest"),
-                         F.lit(None).cast("long").alias("refers_to"), "url", html.alias("html"))
-            .union(revisits.select("id", "digest", "refers_to", F.lit(None), F.lit(None)))
+                         F.lit(None).cast("string").alias("refers_to"), "url", html.alias("html"))
+            .union(revisits.select("id", "digest", F.col("refers_to").cast("string"), F.lit(None), F.lit(None)))
             .withColumn("shard", shard_of("id")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +137,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                     out = store.open_output_stream(f"{root}/{done[-1]['temporary']}", compression=None)
                 copy = copy + 1 if r.id == last else 0
                 last = r.id
-                data = record(r.id, copy, r.url, r.html.encode(), note[2] if note and note[:2] == (r.id, r.digest) else None, date)
+                refers_to = note[2] if note and note[:2] == (r.id, r.digest) else None
+                data = record(r.id, copy, r.url, r.html.encode(), refers_to, date)
                 out.write(data)
                 done[-1]["records"] += 1
                 done[-1]["bytes"] += len(data)
@@ -154,8 +155,9 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
 
     schema = "file string, records long, bytes long, temporary string"
     n = max(len(starts), 1)
-    written = stored(rows.repartitionByRange(n, "shard").sortWithinPartitions("shard", "id", "digest", F.col("html").isNotNull(), "url")
-                     .mapInPandas(write, schema), "warc-written")
+    in_order = rows.repartitionByRange(n, "shard").sortWithinPartitions(
+        "shard", "id", "digest", F.col("html").isNotNull(), "url")
+    written = stored(in_order.mapInPandas(write, schema), "warc-written")
     return stored(written.mapInPandas(rename, schema), "warc-manifest")
 
 
@@ -179,8 +181,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         raise ValueError(f"damaged record {fields['WARC-Record-ID']} in {name}")
                     found.append((page(fields["WARC-Record-ID"]), int(head.rpartition(b"Content-Length: ")[2]), digest,
                                   fields["WARC-Type"], None if response else page(fields["WARC-Refers-To"])))
-            out = pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
+            names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+            yield pd.DataFrame(found, columns=names, dtype=object).astype(
+                {"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     ship_package(manifest.sparkSession)
     return manifest.select("file").repartition(max(1, manifest.count())).mapInPandas(

@@ -40,7 +40,7 @@ def test_few_or_no_vectors(spark):
 
 def pages(spark):
     html = [*odd_texts(), prose(1), "", None]
-    rows = [(i, f"http://host/é {i}", h) for i, h in enumerate(html)] + [(None, None, prose(1)), (3, "http://again/", "one")]
+    rows = [(2**60 + i if i > 9 else i, f"http://host/é {i}", h) for i, h in enumerate(html)] + [(None, None, prose(1)), (3, "http://again/", "one")]
     return rows, spark.createDataFrame(rows, "page_id long, url string, html string")
 
 

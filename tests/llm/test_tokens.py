@@ -67,6 +67,11 @@ def test_every_token_is_packed_once(spark):
     assert packing.packed(documents(spark, texts).limit(0), RANKS).count() == 0
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    rows = packing.packed(documents(spark, ["a", "b", "c"], [2**60 + 1, None, 7]), RANKS).collect()
+    assert {r.doc_id for r in rows} == {2**60 + 1, None, 7}
+
+
 def test_neighbours_share_rare_terms():
     rng = np.random.default_rng(1)
     topics = [rng.integers(1000 * t, 1000 * t + 40, 100).astype(np.uint16) for t in (1, 2, 3) for _ in range(10)]
