@@ -28,7 +28,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def portions(batches: Iterator[pa.RecordBatch], column: str,
-             size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+             size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column`` at most
     (a longer text comes alone), which bounds the memory of array work."""
     for batch in batches:
@@ -43,7 +43,7 @@ def portions(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[pa.Array], pa.Array],
-               text: str = "text", keep: list[str] | None = None, size: int = 4 << 20) -> DataFrame:
+               text: str = "text", keep: list[str] | None = None, size: int = 1 << 20) -> DataFrame:
     """``docs`` with the column ``name`` that ``compute`` makes of the texts, about
     ``size`` bytes at a time. Of the other columns only ``keep`` stays, if given;
     an older column of the same name is replaced."""

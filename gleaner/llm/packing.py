@@ -31,7 +31,7 @@ END_ID = 0
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 12  # the rarest terms of a seed that the index is asked for
 K1, B = 1.2, 0.75
-KNOWN_WORDS = 300_000  # encoded words that a worker remembers
+KNOWN_WORDS = 100_000  # encoded words that a worker remembers
 
 # The splits before these spaces depend on what stands around them.
 _JOINED_SPACES = re.compile(r"\s (?:\s|$)").search
