@@ -22,11 +22,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.common import SPACES, add_column, filtered, joined_bytes, read, span_hashes, word_bounds
+from gleaner.session import ship_package
 
 SAMPLE_ROWS = 1_500  # labelled documents of either kind that the fit reads at most
 SAMPLE_BYTES = 50_000  # longer documents are not used for the fit
@@ -136,10 +138,12 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Model:
     starts, ends = word_bounds(data)
     if not len(starts) or toxic.all() or not toxic.any():
         return Model(np.zeros(_LETTERS**3, np.float32), 0.0, 0.0, 10.0 if len(toxic) and toxic.all() else -10.0)
-    doc = np.searchsorted(bounds, starts) - 1
+    doc = (np.searchsorted(bounds, starts) - 1).astype(np.int32)
     known, at, word = np.unique(span_hashes(_CODES.astype(np.uint8)[data], starts, ends),
                                 return_index=True, return_inverse=True)
 
+    word = word.astype(np.int32)
+
     # words of the landmarks: those that toxic documents hold far more often, and common ones
     pairs = np.unique(word.astype(np.int64) * len(texts) + doc)
     held, by = pairs // len(texts), toxic[pairs % len(texts)]
@@ -151,9 +155,10 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Model:
     landmarks = np.concatenate([marks, common[~np.isin(common, marks)][:LANDMARKS - len(marks)]])
 
     def spelled(words: np.ndarray) -> np.ndarray:
-        """The bytes of some known words, with a space around each."""
-        return np.concatenate([[32], *(np.append(data[a:b], 32) for a, b in zip(starts[at[words]], ends[at[words]]))]
-                              ).astype(np.uint8)
+        """The bytes of some known words, with a space byte around each."""
+        first, size = starts[at[words]], ends[at[words]] - starts[at[words]] + 1
+        place = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        return np.concatenate([np.array([32], np.uint8), data[place]])
 
     # the triples of the landmarks are the columns in which words are compared
     used = np.unique(np.concatenate([triple for _, triple, _ in _triples(spelled(landmarks))]))
@@ -180,6 +185,7 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Model:
     # a quarter of the documents only sets the threshold
     judging = np.arange(len(texts)) % 4 == 3
     in_clean = np.bincount(held[~by & ~judging[pairs % len(texts)]], minlength=len(known)) > 0
+    del pairs, held, by
     top = np.flatnonzero(np.diff(doc, prepend=-1))
     response = np.where(in_clean, -1.0, contrast)
     for _ in range(ROUNDS):
@@ -217,11 +223,23 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_ROWS) for k in (0, 1)]
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id"))
               .where(F.octet_length("text") <= SAMPLE_BYTES)
-              .select("doc_id", "text", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "text")
-              .limit(2 * SAMPLE_ROWS).collect())
-    toxic = np.array([r.label == 1 for r in sample], bool)
-    weight = np.where(toxic, totals.get(1, 0) / max(1, toxic.sum()), totals.get(0, 0) / max(1, (~toxic).sum()))
-    return fit([r.text for r in sample], toxic, weight / max(1e-9, weight.mean()) if len(weight) else weight)
+              .select("doc_id", "text", (F.col("toxic") == 1).alias("label")).orderBy(F.xxhash64("doc_id"), "text")
+              .limit(2 * SAMPLE_ROWS).select("text", "label").coalesce(1))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches])
+        label = rows["label"].to_numpy(bool)
+        weight = np.where(label, totals.get(1, 0) / max(1, label.sum()), totals.get(0, 0) / max(1, (~label).sum()))
+        model = fit(rows["text"].tolist(), label, weight / max(1e-9, weight.mean()) if len(weight) else weight)
+        yield pd.DataFrame([(model.weights.tobytes(), model.offset, model.slope, model.shift)],
+                           columns=["weights", "offset", "slope", "shift"])
+
+    # the sample is small, but the fit needs more memory than a driver may have to spare
+    ship_package(docs.sparkSession)
+    found = sample.mapInPandas(run, "weights binary, offset double, slope double, shift double").first()
+    if found is None:
+        return fit([], np.zeros(0, bool), np.zeros(0))
+    return Model(np.frombuffer(found.weights, np.float32), found.offset, found.slope, found.shift)
 
 
 def scored(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
