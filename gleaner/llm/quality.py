@@ -1,20 +1,21 @@
 """Quality rules: thin, repetitive and boilerplate documents.
 
 A document fails the base rules if it has few words or repeats itself. Beyond
-that, normalised lines are hashed and the documents of a host that hold each
-line are counted. Lines above the limit are boilerplate, and a document of
-which too little is left without them is rejected.
-
-Copies of one document share all their lines, yet none of them is boilerplate.
-So a line counts as boilerplate only if the documents that hold it differ
-otherwise, which their longest lines show.
+that, normalised lines are hashed and the different documents of a host that
+hold each line are counted. Lines above the limit are boilerplate, and a
+document of which too little is left without them is rejected.
+
+Copies of one document have the same lines throughout and count as one. Near
+copies differ in a few lines and look like pages that hold little besides
+boilerplate. So the first document that holds a line, by the order of hashes,
+has it as its own: of a group that shares nearly all its text, one stays.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.common import (
@@ -32,8 +33,7 @@ from gleaner.session import stored
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-MAX_LINE_DOCS = 100  # documents of one host that may hold a line,
-MAX_LINE_PERCENT = 1  # or this share of them, if it is more
+MAX_LINE_DOCS = 100  # different documents of one host that may hold a line
 MIN_LEFT_PERCENT = 30  # words of a document that must lie in other lines
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -87,46 +87,56 @@ def measured(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return add_column(docs, "quality", _MEASURES, _measure, keep=keep)
 
 
-def boilerplate(rows: DataFrame, host: str = "source", max_docs: int = MAX_LINE_DOCS,
-                max_percent: float = MAX_LINE_PERCENT) -> DataFrame:
-    """(host, boilerplate): per host the hashes of lines that more than ``max_docs``
-    and more than ``max_percent`` of its documents hold, not counting copies.
-    Hosts without such lines have no row; a NULL host is one host."""
-    totals = rows.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("total"))
-    longest = F.array_max(F.arrays_zip(F.col("quality.line_words"), F.col("quality.lines")))["lines"]
-    lines = rows.select(F.col(host).alias("host"), longest.alias("longest"),
-                        F.explode(F.array_distinct("quality.lines")).alias("line"))
-    counts = (lines.groupBy("host", "line", "longest").agg(F.count(F.lit(1)).alias("docs"))
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("kinds"), F.sum("docs").alias("docs")))
-    often = counts.where((F.col("kinds") > max_docs) & (2 * F.col("kinds") > F.col("docs")))
-    return (often.join(totals, F.col("host").eqNullSafe(F.col("_host")))
-            .where(100 * F.col("kinds") > max_percent * F.col("total"))
-            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
-
-
-def judged(rows: DataFrame, lines: DataFrame, host: str = "source") -> DataFrame:
-    """Adds ``base_failed`` and ``kept`` to rows that have the struct ``quality``."""
-    lines = lines.withColumnsRenamed({"host": "_host", "boilerplate": "_boilerplate"})
+def _same_lines() -> Column:
+    """Equal for documents that have the same lines in the same order."""
+    return F.xxhash64("quality.lines")
+
+
+def _different(rows: DataFrame, host: str) -> DataFrame:
+    """(host, doc, n_words, lines, line_words) of the different documents of each host."""
+    return rows.select(F.col(host).alias("host"), _same_lines().alias("doc"), "quality.n_words", "quality.lines",
+                       "quality.line_words").dropDuplicates(["host", "doc"])
+
+
+def boilerplate(different: DataFrame, max_docs: int = MAX_LINE_DOCS) -> DataFrame:
+    """(host, line, first): the lines that more than ``max_docs`` different
+    documents of a host hold, and the first of these. A NULL host is one host."""
+    return (different.select("host", "doc", F.explode(F.array_distinct("lines")).alias("line"))
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("first"))
+            .where(F.col("docs") > max_docs).drop("docs"))
+
+
+def depleted(rows: DataFrame, host: str = "source", max_docs: int = MAX_LINE_DOCS) -> DataFrame:
+    """(host, doc): the documents of which too little is left without boilerplate."""
+    different = stored(_different(rows, host), "quality-documents")
+    lines = stored(boilerplate(different, max_docs), "quality-lines").withColumnsRenamed({"host": "_host", "line": "_line"})
+    held = different.select("host", "doc", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
+    return (held.join(lines, F.col("host").eqNullSafe(F.col("_host")) & (F.col("x.lines") == F.col("_line")))
+            .where(F.col("doc") != F.col("first"))
+            .groupBy("host", "doc", "n_words").agg(F.sum("x.line_words").alias("shared"))
+            .where(100 * (F.col("n_words") - F.col("shared")) < MIN_LEFT_PERCENT * F.col("n_words"))
+            .select("host", "doc"))
+
+
+def judged(rows: DataFrame, poor: DataFrame, host: str = "source") -> DataFrame:
+    """Adds ``base_failed`` and ``kept`` to rows that have the struct ``quality``; ``poor`` are the depleted documents."""
+    poor = poor.withColumnsRenamed({"host": "_host", "doc": "_doc"})
     q = F.col("quality")
-    pairs = F.arrays_zip(q["lines"].alias("line"), q["line_words"].alias("words"))
-    left = F.aggregate(F.filter(pairs, lambda x: ~F.coalesce(F.array_contains("_boilerplate", x["line"]), F.lit(False))),
-                       F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    depleted = 100 * left < MIN_LEFT_PERCENT * q["n_words"]
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    return (rows.join(lines, F.col(host).eqNullSafe(F.col("_host")), "left")
-            .withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
-            .drop("_host", "_boilerplate"))
+    return (rows.join(poor, F.col(host).eqNullSafe(F.col("_host")) & (_same_lines() == F.col("_doc")), "left")
+            .withColumns({"base_failed": failed, "kept": ~failed & F.col("_doc").isNull()})
+            .drop("_host", "_doc"))
 
 
 def passing(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass all rules."""
-    lines = stored(boilerplate(stored(measured(docs, keep=[host]), "quality-measures"), host), "quality-lines")
-    return filtered(docs, ["text", host], lambda rows: judged(measured(rows), lines, host).where("kept"))
+    poor = stored(depleted(stored(measured(docs, keep=[host]), "quality-measures"), host), "quality-depleted")
+    return filtered(docs, ["text", host], lambda rows: judged(measured(rows), poor, host).where("kept"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
     rows = stored(measured(read(spark, folder, "documents"), keep=["doc_id", "source"]), "quality-measures")
-    lines = stored(boilerplate(rows), "quality-lines")
-    return judged(rows, lines).select("doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols",
-                                      "quality.n_dup_lines", "quality.n_repeat_words", "base_failed", "kept")
+    poor = stored(depleted(rows), "quality-depleted")
+    return judged(rows, poor).select("doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols",
+                                     "quality.n_dup_lines", "quality.n_repeat_words", "base_failed", "kept")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gleaner.llm import lines, quality
 from tests.llm.samples import documents, odd_texts, prose
 
@@ -45,8 +47,20 @@ def test_hosts_are_judged_apart_and_may_be_missing(spark):
     texts = [f"{line}\n{prose(i, 24)}" for i in range(2, 152)]
     mixed = documents(spark, texts, source="a").union(documents(spark, [line * 3], source="b")).union(
         documents(spark, texts[:50], source=None))
-    found = quality.boilerplate(quality.measured(mixed)).collect()
-    assert [r.host for r in found] == ["a"] and len(found[0].boilerplate) == 1
+    rows = quality.measured(mixed).select(F.col("source").alias("host"), F.monotonically_increasing_id().alias("doc"), "quality.lines")
+    assert [r.host for r in quality.boilerplate(rows).collect()] == ["a"]
+
+
+def test_pages_that_are_mostly_one_notice_are_rejected(spark):
+    notice = prose(1, 60, line=60)
+    texts = [f"{notice}\n{prose(i, 10)}" for i in range(2, 202)]
+    assert quality.passing(documents(spark, texts)).count() <= 1  # the first may keep it
+
+
+def test_one_of_many_near_copies_stays(spark):
+    own = prose(1, 120).split("\n")
+    texts = ["\n".join([*own[:i % 10], prose(1000 + i, 12), *own[i % 10 + 1:]]) for i in range(300)]
+    assert quality.passing(documents(spark, texts)).count() >= 1
 
 
 def test_boilerplate_lines_go(spark):
