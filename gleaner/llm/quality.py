@@ -33,7 +33,7 @@ from gleaner.session import stored
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-MAX_LINE_DOCS = 100  # different documents of one host that may hold a line
+MAX_LINE_DOCS = 10  # different documents of one host that may hold a line
 MIN_LEFT_PERCENT = 30  # words of a document that must lie in other lines
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))

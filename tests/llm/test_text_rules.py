@@ -48,7 +48,15 @@ def test_hosts_are_judged_apart_and_may_be_missing(spark):
     mixed = documents(spark, texts, source="a").union(documents(spark, [line * 3], source="b")).union(
         documents(spark, texts[:50], source=None))
     rows = quality.measured(mixed).select(F.col("source").alias("host"), F.monotonically_increasing_id().alias("doc"), "quality.lines")
-    assert [r.host for r in quality.boilerplate(rows).collect()] == ["a"]
+    assert {r.host for r in quality.boilerplate(rows).collect()} == {"a", None}
+
+
+def test_small_and_large_hosts_have_one_limit(spark):
+    notice = prose(1, 60, line=60)
+    small = documents(spark, [f"{notice}\n{prose(i, 10)}" for i in range(2, 32)], source="small")
+    large = documents(spark, [f"{notice}\n{prose(i, 10)}" for i in range(2, 32)] + [prose(i) for i in range(100, 5100)], source="large")
+    kept = Counter(r.source for r in quality.passing(small.union(large)).collect())
+    assert kept["small"] <= 1 and 5000 <= kept["large"] <= 5001
 
 
 def test_pages_that_are_mostly_one_notice_are_rejected(spark):
