@@ -1,4 +1,10 @@
-"""Boilerplate lines, by how large a share of a host's pages holds them."""
+"""Boilerplate lines, by how large a share of a host's different pages holds them.
+
+Copies of a page have the same lines and count as one page. The lines of many
+near copies look like boilerplate, too. So a page that is the first to hold
+several such lines, by the order of hashes, stays whole if they are most of it:
+of a group that shares nearly all its text, one page is left as it was.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +15,7 @@ from gleaner.llm.common import read
 from gleaner.session import stored
 
 MAX_SHARE = 0.1
-MIN_PAGES = 10  # a line on fewer pages of its host always stays
+MIN_PAGES = 10  # a line on fewer different pages of its host always stays
 
 
 def _lines(text: str | Column) -> Column:
@@ -22,23 +28,31 @@ def _key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _keys(text: str | Column) -> Column:
+    """The different lines of a text that have a visible character, as hashes in order of their first place."""
+    return F.array_distinct(F.filter(F.transform(_lines(text), _key), lambda k: k.isNotNull()))
+
+
 def boilerplate(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE,
                 min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, boilerplate): per host the hashes of the lines that stand on at
-    least ``min_pages`` of its pages and on more than ``max_share`` of them.
+    """(host, boilerplate, whole): per host the hashes of the lines that stand on at
+    least ``min_pages`` of its different pages and on more than ``max_share`` of
+    them, and the hashes of the pages that stay whole.
 
     A page has few lines, so a host has few such lines: at most the mean number
     of lines of a page, divided by ``max_share``.
     """
-    pages = docs.select(F.col(host).alias("host"), F.array_distinct(
-        F.filter(F.transform(_lines("text"), _key), lambda k: k.isNotNull())).alias("lines"))
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = (pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line")
-              .agg(F.count(F.lit(1)).alias("with_line")).where(F.col("with_line") >= min_pages))
-    totals = totals.withColumnRenamed("host", "_host")
+    pages = docs.select(F.col(host).alias("host"), _keys("text").alias("lines")).where(F.size("lines") > 0)
+    pages = stored(pages.withColumn("page", F.xxhash64("lines")).dropDuplicates(["host", "page"]), "boilerplate-pages")
+    totals = pages.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("pages"))
+    counts = (pages.select("host", F.struct("page", F.size("lines").alias("size")).alias("page"), F.explode("lines").alias("line"))
+              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"), F.min("page").alias("first"))
+              .where(F.col("with_line") >= min_pages))
     return (counts.join(totals, F.col("host").eqNullSafe(F.col("_host")))
             .where(F.col("with_line") > max_share * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+            .groupBy("host", "first").agg(F.collect_list("line").alias("lines"))
+            .withColumn("whole", F.when((F.size("lines") > 1) & (2 * F.size("lines") > F.col("first.size")), F.col("first.page")))
+            .groupBy("host").agg(F.flatten(F.collect_list("lines")).alias("boilerplate"), F.collect_list("whole").alias("whole")))
 
 
 def without_boilerplate(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE,
@@ -49,13 +63,14 @@ def without_boilerplate(docs: DataFrame, host: str = "source", max_share: float
     NULL host form one host. A text that was all boilerplate is left empty, not removed.
     """
     found = stored(boilerplate(docs, host, max_share, min_pages), "boilerplate-lines").withColumnsRenamed(
-        {"host": "_host", "boilerplate": "_boilerplate"})
+        {"host": "_host", "boilerplate": "_boilerplate", "whole": "_whole"})
     lines = _lines("text")
     left = F.filter(lines, lambda x: F.coalesce(~F.array_contains("_boilerplate", _key(x)), F.lit(True)))
+    stays = F.col("_boilerplate").isNull() | (F.size("_whole") > 0) & F.array_contains("_whole", F.xxhash64(_keys("text")))
     rows = docs.join(found, F.col(host).eqNullSafe(F.col("_host")), "left").withColumn(
-        "_left", F.when(F.col("_boilerplate").isNull(), lines).otherwise(left))
+        "_left", F.when(stays, lines).otherwise(left))
     return rows.withColumns({"lines_dropped": F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)),
-                             "text": F.array_join("_left", "\n")}).drop("_host", "_boilerplate", "_left")
+                             "text": F.array_join("_left", "\n")}).drop("_host", "_boilerplate", "_whole", "_left")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,3 +87,16 @@ def test_line_share_counts_pages_not_occurrences(spark):
     assert all(r.lines_dropped == 0 for r in lines.without_boilerplate(documents(spark, texts)).collect())
     rows = lines.without_boilerplate(documents(spark, texts), max_share=0.09).collect()
     assert sum(r.lines_dropped for r in rows) == 500
+
+
+def test_copies_weigh_as_one_page(spark):
+    texts = [prose(5000, 100)] * 30 + [prose(i) for i in range(60)]
+    rows = lines.without_boilerplate(documents(spark, texts)).collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+
+
+def test_one_of_many_near_copies_stays_whole(spark):
+    own = prose(1, 120).split("\n")
+    texts = ["\n".join([*own[:i % 10], prose(1000 + i, 12), *own[i % 10 + 1:]]) for i in range(50)]
+    rows = lines.without_boilerplate(documents(spark, texts)).collect()
+    assert sum(r.text == texts[r.doc_id] for r in rows) == 1
