@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from gleaner.llm.common import read
 from gleaner.session import stored
 
-MAX_SHARE = 0.1
-MIN_PAGES = 10  # a line on fewer different pages of its host always stays
+MAX_SHARE = 0.02
+MIN_PAGES = 3  # a line on fewer different pages of its host may be there by chance and stays
 
 
 def _lines(text: str | Column) -> Column:

@@ -77,16 +77,19 @@ def test_boilerplate_lines_go(spark):
     rows = {r.doc_id: r for r in lines.without_boilerplate(docs).collect()}
     assert rows[3].text == f"{prose(3)}\n\nlast 3" and rows[3].lines_dropped == 1
     assert rows[20].text is None and rows[21].text == "" and rows[22].text == ""
-    few = lines.without_boilerplate(documents(spark, texts[:9])).collect()
-    assert all(r.text == texts[r.doc_id] for r in few)  # too few pages to tell
+    few = lines.without_boilerplate(documents(spark, texts[:4])).collect()
+    assert all(r.text == f"{prose(r.doc_id)}\n\nlast {r.doc_id}" for r in few)
+    two = lines.without_boilerplate(documents(spark, texts[:2])).collect()
+    assert all(r.text == texts[r.doc_id] for r in two)  # too few pages to tell
     assert lines.without_boilerplate(docs.limit(0)).count() == 0
 
 
 def test_line_share_counts_pages_not_occurrences(spark):
     texts = [("menu\n" * 50 if i < 10 else "") + prose(i) for i in range(100)]
-    assert all(r.lines_dropped == 0 for r in lines.without_boilerplate(documents(spark, texts)).collect())
-    rows = lines.without_boilerplate(documents(spark, texts), max_share=0.09).collect()
-    assert sum(r.lines_dropped for r in rows) == 500
+    assert all(r.lines_dropped == 0 for r in lines.without_boilerplate(documents(spark, texts), max_share=0.1).collect())
+    for share in ({"max_share": 0.09}, {}):
+        rows = lines.without_boilerplate(documents(spark, texts), **share).collect()
+        assert sum(r.lines_dropped for r in rows) == 500
 
 
 def test_copies_weigh_as_one_page(spark):
