@@ -28,6 +28,7 @@ from gleaner.session import stored
 
 WINDOW = 1024
 END_ID = 0
+MARK, MARK_ID = "<|endoftext|>", 50256  # the vocabulary's added token: one id wherever a text contains it
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 12  # the rarest terms of a seed that the index is asked for
 K1, B = 1.2, 0.75
@@ -51,6 +52,13 @@ class Tokenizer:
         return np.array(self.encode_text(text), "<u2").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
+        if MARK not in text:
+            return self._encode_plain(text)
+        first, *parts = (self._encode_plain(part) for part in text.split(MARK))
+        mark = np.array([MARK_ID], "<u2")
+        return np.concatenate([first, *(x for part in parts for x in (mark, part))])
+
+    def _encode_plain(self, text: str) -> np.ndarray:
         if _JOINED_SPACES(text):
             return np.frombuffer(self._ids(text), "<u2")
         first, *words = text.split(" ")

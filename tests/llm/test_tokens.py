@@ -20,6 +20,7 @@ from tests.llm.samples import documents, odd_texts, prose
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 codec = bpe.codec(RANKS)
 library = tiktoken.Encoding("ranks", pat_str=bpe.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 PIECES = st.lists(st.one_of(st.text(max_size=8), st.sampled_from([" ", "  ", "\n", "\t", " \n", "aaa", "aaaaa", "'s", "the", "<|endoftext|>"])))
 
 
@@ -34,7 +35,7 @@ def test_merge_replay_equals_the_library(pieces):
 @given(PIECES)
 def test_kept_words_equal_the_library(pieces):
     text = "".join(pieces)
-    assert packing.tokenizer(RANKS).encode(text).tolist() == library.encode_ordinary(text)
+    assert packing.tokenizer(RANKS).encode(text).tolist() == reader.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip(spark):
@@ -46,9 +47,7 @@ def test_round_trip(spark):
 
 
 def test_every_token_is_packed_once(spark):
-    reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reader.encode_special_tokens = True
-    texts = [*odd_texts(), *(prose(i, 20 + i * 7) for i in range(60))]
+    texts = [*odd_texts(), "one<|endoftext|> two <|endoftext|>", *(prose(i, 20 + i * 7) for i in range(60))]
     ids = [e.ids + [0] for e in reader.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     rows = packing.packed(documents(spark, texts), RANKS, shard_tokens=10_000).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
