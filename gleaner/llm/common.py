@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from gleaner.session import ship_package
@@ -68,6 +70,25 @@ def filtered(docs: DataFrame, needed: list[str], judge: Callable[[DataFrame], Da
     return left.select(*[left[new].alias(old) for old, new in names.items()])
 
 
+def most_frequent(counts: DataFrame, limit: int, key: str = "word") -> pd.DataFrame:
+    """The rows of ``counts`` (``key``, count, ...) with the highest counts, at most ``limit``, the most frequent first.
+
+    The cut is found from a histogram of counts in steps of a few percent, so
+    that tasks send only the chosen rows to the driver.
+    """
+    step = F.floor(F.log2("count") * 16)
+    sizes = sorted(((r.step, r.n) for r in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()),
+                   reverse=True)  # at most 16 rows for each doubling of the count
+    lowest, total = None, 0
+    for value, n in sizes:
+        total += n
+        if total > limit:
+            break
+        lowest = value
+    chosen = counts.where(step >= lowest if lowest is not None else F.lit(False)).toPandas()
+    return chosen.sort_values(["count", key], ascending=[False, True])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and each text's bounds in it. NULL is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import LOWER, add_column, joined_bytes, portions, read, span_hashes, word_bounds
+from gleaner.llm.common import LOWER, add_column, joined_bytes, most_frequent, portions, read, span_hashes, word_bounds
 from gleaner.session import ship_package, stored
 
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -88,25 +88,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
 
 
-def frequent_words(counts: DataFrame, limit: int) -> pd.DataFrame:
-    """The words with the highest counts, at most ``limit``, the most frequent first.
-
-    The cut is found from a histogram of counts in steps of a few percent, so
-    that tasks send only the chosen words to the driver.
-    """
-    step = F.floor(F.log2("count") * 16)
-    sizes = sorted(((r.step, r.n) for r in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()),
-                   reverse=True)  # at most 16 rows for each doubling of the count
-    lowest, total = None, 0
-    for value, n in sizes:
-        total += n
-        if total > limit:
-            break
-        lowest = value
-    chosen = counts.where(step >= lowest if lowest is not None else F.lit(False)).toPandas()
-    return chosen.sort_values(["count", "word"], ascending=[False, True])
-
-
 def class_triples(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     """How often each class follows each two classes, over all texts."""
     ship_package(texts.sparkSession)
@@ -173,7 +154,7 @@ def scored(docs: DataFrame) -> DataFrame:
     """
     training = docs.where(~held_out())
     counts = stored(word_counts(training), "word-counts")
-    top = frequent_words(counts, FREQUENT_WORDS)
+    top = most_frequent(counts, FREQUENT_WORDS)
     heads = top.loc[top["word"] != 0, "word"].to_numpy(np.int64).view(np.uint64)[:WORD_CLASSES - 1]
     table = train(class_triples(training, heads)) / np.log(10)
 
