@@ -27,7 +27,7 @@ from gleaner.llm.vocabularies import byte_encoder, piece_encoder
 from gleaner.session import ship_package, stored
 
 FREQUENT_PAIRS = 400_000  # pairs whose counts every task holds
-_STRIDE = 64
+_STRIDE = 16
 
 
 def _gallop(values: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -48,7 +48,7 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return common_ends(b, a)[::-1]
     if not len(a):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    # every 64th value gallops from the start, those after it from where it was found
+    # every 16th value gallops from the start, those after it from where it was found
     posts = _gallop(a[::_STRIDE], b, np.zeros(-(-len(a) // _STRIDE), np.int64))
     place = _gallop(a, b, np.repeat(posts, _STRIDE)[:len(a)])
     same = np.flatnonzero(b[place] == a)
@@ -69,15 +69,15 @@ class Aligner:
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """(n_a, n_b, groups, linked pairs) of a text with a space before it. A
-        text that either vocabulary cannot spell out byte by byte has no tokens."""
+        text that the second vocabulary does not spell out byte by byte has no tokens."""
         nothing = 0, 0, "", np.empty(0, np.int64)
         if not text:
             return nothing
         a, b = self.a.encode(" " + text), self.b.encode(text)
-        whole = (" " + text).encode()
-        if any(b"".join(map(names.__getitem__, ids.tolist())) != whole for names, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+        # byte-level tokens spell out any text
+        if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != (" " + text).encode():
             return nothing
-        in_a, in_b = common_ends(np.cumsum(self.widths_a[a]), np.cumsum(self.widths_b[b]))
+        in_a, in_b = common_ends(np.cumsum(self.widths_a[a], dtype=np.int32), np.cumsum(self.widths_b[b], dtype=np.int32))
         # a group's tokens of the first list stand before those of the second
         group_a, group_b = np.searchsorted(in_a, np.arange(len(a))), np.searchsorted(in_b, np.arange(len(b)))
         order = np.empty(len(a) + len(b), np.int64)

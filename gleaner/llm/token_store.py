@@ -1,6 +1,6 @@
 """Token ids in files that are compressed by a grammar and can be read at any place.
 
-Documents are sorted by id and dealt to shards of some two million tokens. In each
+Documents are sorted by id and dealt to shards of about a million tokens. In each
 shard, pairs of neighbouring symbols that are frequent get a symbol of their own,
 again and again (Re-Pair). A shard is one row of a Parquet data set:
 
@@ -33,10 +33,10 @@ from gleaner.session import ship_package, stored, work_dir
 
 END_ID = 1
 FIRST_RULE = 1 << 20  # above all token ids
-SHARD_TOKENS = 2_000_000
-TASK_TOKENS = 64_000_000  # that a write task sorts and compresses, shard by shard
+SHARD_TOKENS = 1_000_000
+TASK_TOKENS = 8_000_000  # that a write task sorts and compresses, shard by shard
 LEAST = 8  # occurrences that make a pair frequent
-LEAST_GAIN = 0.02  # share of the symbols that a round must save for another to follow
+LEAST_GAIN = 0.04  # share of the symbols that a round must save for another to follow
 
 _SLOTS = 1 << 20
 _NONE = 2**31 - 1
@@ -75,8 +75,8 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         frequent = (times >= LEAST) & (in_order[first] >= 0)
         pair, times = in_order[first[frequent]], times[frequent]
         pair = pair[np.argsort(-times, kind="stable")]
-        table = np.full(_SLOTS, len(pair))
-        np.minimum.at(table, _slots(pair), np.arange(len(pair)))  # of pairs with one slot the rarer waits for a later round
+        table = np.full(_SLOTS, len(pair), np.int32)
+        table[_slots(pair[::-1])] = np.arange(len(pair), dtype=np.int32)[::-1]  # of pairs with one slot the rarer waits for a later round
         rank = table[_slots(pairs)]
         rank = np.where(np.append(pair, -2)[rank] == pairs, rank, _NONE)
         places = _chosen(rank)
