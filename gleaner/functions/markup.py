@@ -29,6 +29,7 @@ Node fields:
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({
@@ -39,6 +40,7 @@ VOID_TAGS = frozenset({
 TOKEN_LIST_ATTRS = frozenset({"class", "rel", "rev", "accept-charset", "headers",
                               "accesskey", "dropzone"})
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+_LONG_REFERENCE = re.compile("&#(?:([xX])([0-9a-fA-F]{1000,})|([0-9]{1000,}))")
 
 
 class _Tokenizer(HTMLParser):
@@ -179,6 +181,12 @@ def tokenize(html: str, tags: frozenset[str] | None = None, text: bool = True,
     text.  Structure is always tracked in full, so positions and element text do
     not depend on what is returned.
     """
-    t = _Tokenizer(tags, text, attrs, text_classes)
-    t.feed(html)
-    return t.finish()
+    def nodes(markup: str) -> list[dict]:
+        t = _Tokenizer(tags, text, attrs, text_classes)
+        t.feed(markup)
+        return t.finish()
+
+    try:
+        return nodes(html)
+    except ValueError:  # Python reads no number of thousands of digits; ten show as well that there is no such character
+        return nodes(_LONG_REFERENCE.sub(lambda m: f"&#{m[1] or ''}{(m[2] or m[3]).lstrip('0')[:10] or 0}", html))

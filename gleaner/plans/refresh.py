@@ -1,6 +1,7 @@
 """Incremental upkeep of a stored listing table.
 
-The store has two slots and a pointer to the one that counts. A slot holds the
+The store has two slots. Two numbered pointers name the slot that counts; the one
+with the larger number holds, and the other is the next to be written. A slot holds the
 table and the quarantine, each row with a signature of its manifest entry and of
 the archive file it pairs with (path, length, modification time and a hash of
 the content).  A refresh
@@ -13,9 +14,12 @@ the content).  A refresh
    page became undecodable to the quarantine;
 5. writes the result to the other slot and then points the store at it.
 
+Pages to parse are picked by a filter on their names, so page bytes stay where
+they are.
+
 The table therefore equals a full rebuild after every refresh, and a
-repeated refresh changes nothing.  Stopping before step 5 leaves the
-previous version in place, and no more than one older version is kept.
+repeated refresh changes nothing.  A stop at any time leaves the
+previous or the new version in place, and no more than one older version is kept.
 """
 
 from __future__ import annotations
@@ -27,17 +31,20 @@ from gleaner.operators.pairing import split_errors
 from gleaner.plans.listing import LISTING_COLUMNS, listing_rows, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
 from gleaner.session import exists
-from gleaner.sources.archive import file_name, latest_by_name
+from gleaner.sources.archive import file_name, latest_by_name, may_be_in
 
-POINTER = "_current"
+POINTERS = ("_current-0", "_current-1")
 SLOTS = ("a", "b")
 QUARANTINE_COLUMNS = ["id", "filename", "status", "error"]
 
 
-def current_slot(spark: SparkSession, store: str) -> str | None:
-    path = f"{store}/{POINTER}"
-    rows = spark.read.text(path).collect() if exists(spark, path) else []
-    return rows[0][0] if rows else None
+def current_slot(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """The number of the pointer that holds, and its slot; (0, None) for a new store."""
+    found = [(0, None)]
+    for name in POINTERS:
+        if exists(spark, f"{store}/{name}/_SUCCESS"):
+            found += [(r.number, r.slot) for r in spark.read.schema("number long, slot string").json(f"{store}/{name}").collect()]
+    return max(found, key=lambda pointer: pointer[0])
 
 
 def signatures(manifests: DataFrame, archive: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def signatures(manifests: DataFrame, archive: DataFrame) -> DataFrame:
 def refresh_listing(spark: SparkSession, manifests: DataFrame, archive: DataFrame, store: str,
                     profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Bring the listing table stored under ``store`` up to date; returns it."""
-    slot = current_slot(spark, store)
+    number, slot = current_slot(spark, store)
     target = f"{store}/{SLOTS[1] if slot == SLOTS[0] else SLOTS[0]}"
     signatures(manifests, archive).write.mode("overwrite").parquet(f"{store}/signatures")
     current = spark.read.parquet(f"{store}/signatures")
@@ -64,22 +71,23 @@ def refresh_listing(spark: SparkSession, manifests: DataFrame, archive: DataFram
             stored = spark.read.parquet(f"{store}/{slot}/{part}")
             kept[part] = stored.join(current, ["id", "sig"], "left_semi")
             todo = todo.join(stored.select("id", "sig"), ["id", "sig"], "left_anti")
-    changed = manifests.join(todo.select("id"), "id", "left_semi")
-    files = archive.withColumn("_name", file_name()).join(
-        changed.select(F.col("filename").alias("_name")), "_name", "left_semi").drop("_name")
+    changed, files = manifests, archive
+    if slot is not None:
+        changed = manifests.join(todo.select("id"), "id", "left_semi")
+        files = archive.where(may_be_in(changed.select("filename"), file_name()))
     listing_rows(changed, files, profile, extra=()).write.mode("overwrite").parquet(f"{store}/changed")
     good, bad = split_errors(spark.read.parquet(f"{store}/changed"))
     for part, fresh in (("rows", present_table(good)), ("quarantine", bad)):
         fresh = fresh.join(current, "id")
         table = kept[part].unionByName(fresh) if part in kept else fresh
         table.write.mode("overwrite").parquet(f"{target}/{part}")
-    spark.createDataFrame([(target.rsplit("/", 1)[1],)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{store}/{POINTER}")
+    spark.createDataFrame([(number + 1, target.rsplit("/", 1)[1])], "number long, slot string").coalesce(1) \
+        .write.mode("overwrite").json(f"{store}/{POINTERS[(number + 1) % 2]}")
     return read_listing(spark, store)
 
 
 def _read(spark: SparkSession, store: str, part: str, columns: list[str]) -> DataFrame:
-    slot = current_slot(spark, store)
+    _, slot = current_slot(spark, store)
     if slot is None:
         raise FileNotFoundError(f"no listing table stored under {store}")
     return spark.read.parquet(f"{store}/{slot}/{part}").select(*columns)

@@ -14,7 +14,7 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set[str] = set()
 _roots: dict[str, str] = {}
 _lock = threading.Lock()
-
+SPREAD_BYTES = 256 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -97,12 +97,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(where) and fs.getFileStatus(where).isFile()
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Removes a folder that the caller wrote in this run."""
-    fs, where = _file_system(spark, path)
-    fs.delete(where, True)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read from there, so that
     later steps neither repeat its work nor depend on a lost executor."""
@@ -114,14 +108,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy Python work.
 
-    An input smaller than one split per core, such as a single row group, would
-    be parsed by a few tasks. It is dealt out first, which moves at most that
-    many bytes; a larger input arrives in enough splits and stays where it is.
-    The size is the planner's estimate, so nothing runs to find it.
+    A small input, such as a single row group, would be parsed by a few tasks. It
+    is dealt out first, which moves at most ``SPREAD_BYTES`` on a cluster of any
+    size; a larger input stays where it is. The size is the planner's estimate, so
+    nothing runs to find it.
     """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
     split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.files.maxPartitionBytes"))
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(slots) if size < slots * split else df
+    return df.repartition(slots) if size < min(slots * split, SPREAD_BYTES) else df

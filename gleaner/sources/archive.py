@@ -17,6 +17,7 @@ from gleaner.sources.tables import MANIFESTS
 
 DECODE_ERROR = "cannot decode as UTF-8: invalid byte sequence"
 MISSING_FILE = "missing file"
+NAME_BITS = 1 << 20
 
 
 def file_name(path: str | F.Column = "path") -> F.Column:
@@ -55,6 +56,23 @@ def decode(content: F.Column) -> tuple[F.Column, F.Column]:
     return html, error
 
 
+def may_be_in(names: DataFrame, name: F.Column) -> F.Column:
+    """A filter that keeps every row whose ``name`` is in ``names`` (one column), and few others.
+
+    The names become bits of a map of fixed size, which goes with the filter. So
+    page bytes are neither joined nor moved, however many names there are.
+    """
+    slot = F.pmod(F.xxhash64(names.columns[0]), F.lit(NAME_BITS))
+    rows = names.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 8).alias("byte")).agg(
+        F.expr("bit_or(shiftleft(1, cast(slot % 8 as int)))").alias("bits")).collect()  # at most NAME_BITS / 8 rows
+    bits = bytearray(NAME_BITS // 8)
+    for r in rows:
+        bits[r.byte] = r.bits
+    own = F.pmod(F.xxhash64(name), F.lit(NAME_BITS))
+    byte = F.substring(F.lit(bytes(bits)), (F.floor(own / 8) + 1).cast("int"), F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), own % 8) == 1
+
+
 def latest_by_name(rows: DataFrame) -> DataFrame:
     """Of the rows of each ``filename`` the one with the greatest ``path``.
 

@@ -24,7 +24,8 @@ from gleaner.operators.numbering import index_within, running
 from gleaner.operators.pairing import split_errors
 from gleaner.plans.listing import listing_rows, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
-from gleaner.session import child_names, exists, is_file, remove
+from gleaner.session import child_names, exists, is_file
+from gleaner.sources.archive import may_be_in
 from gleaner.sources.tables import SCHEMAS
 from gleaner.sources.urllist import write_url_list
 
@@ -77,34 +78,32 @@ def stream_listing_table(spark: SparkSession, archive_path: str, manifests, out_
     for every batch so that entries added later are seen.  Each batch
     extracts the pages of its own files that pair with a manifest entry.
     Files whose entry is not there yet wait in a pending store.  Every batch
-    tries the waiting files again and writes those that still wait as the next
-    version of that store, so a batch reads only its new files and the waiting
+    tries the waiting files again and writes those that still wait in place of
+    the version before the last, so a batch reads only its new files and the waiting
     ones, never the whole history; an available-now run ends with one more try.
     A batch that is repeated after a failure starts from the version before its
-    own.  The table holds, per id, the row of the file with the greatest path, as
+    own. Waiting files are picked by a filter on their names, which moves no page
+    bytes; it may keep a few listed ones for another try.  The table holds, per id, the row of the file with the greatest path, as
     the batch job does; undecodable pages go to the quarantine.
     """
     pending = os.path.join(out_dir, "pending")
     rows = os.path.join(out_dir, "rows")
     cols = ["path", "modified_at", "length", "content"]
     name = F.substring_index("path", "/", -1)
-    written: list[int] = []
 
     def process(new: DataFrame, key: int) -> None:
         man = manifests() if callable(manifests) else manifests
-        versions = sorted(int(n) for n in child_names(spark, pending) if n.isdigit() and int(n) < key)
-        if versions:
-            new = new.unionByName(spark.read.parquet(f"{pending}/{versions[-1]}"))
+        batches = [int(n.removeprefix("batch=")) for n in child_names(spark, rows) if n.startswith("batch=")]
+        before = max((b for b in batches if b < min(key, SETTLE_BASE)), default=None)
+        if before is not None:
+            new = new.unionByName(spark.read.parquet(f"{pending}/{before % 2}"))
         new = new.withColumn("_name", name)
         listed = man.join(new.select(F.col("_name").alias("filename")).distinct(), "filename", "left_semi")
         _write_batch(listing_rows(listed, new.drop("_name"), profile), rows, key)
         if key >= SETTLE_BASE:
             return  # the next run's first batch goes on from the last batch's version
-        new.join(man.select(F.col("filename").alias("_name")), "_name", "left_anti").select(*cols) \
-            .write.mode("overwrite").parquet(f"{pending}/{key}")
-        written.append(key)
-        if len(written) > 2:  # a repeated batch needs the version before its own, nothing older
-            remove(spark, f"{pending}/{written.pop(0)}")
+        waiting = new.select(F.col("_name").alias("filename")).join(man.select("filename"), "filename", "left_anti")
+        new.where(may_be_in(waiting, F.col("_name"))).select(*cols).write.mode("overwrite").parquet(f"{pending}/{key % 2}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*cols).persist()

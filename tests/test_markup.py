@@ -5,6 +5,7 @@ Every page, title, response and URL below is made up for the tests.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from gleaner.functions.markup import tokenize
@@ -72,3 +73,9 @@ def test_unknown_sections_do_not_end_the_page():
 def test_text_only_of_some_classes():
     nodes = tokenize('<div class="x"><b class="y z">1</b><b>2</b></div>', text=False, text_classes=frozenset({"y"}))
     assert [n["text"] for n in nodes] == ["", "1", ""]
+
+
+@pytest.mark.parametrize("reference", ["&#" + "1" * 5000 + ";", "&#" + "0" * 5000 + "65;", "&#x" + "f" * 5000 + ";", "&#" + "0" * 5000 + ";"])
+def test_overlong_character_references_keep_the_page(reference):
+    nodes = tokenize(f'<p title="{reference}">{reference}</p><a href="/firm/1">b</a>')
+    assert [n["text"] for n in nodes if n["tag"] in ("p", "a")] == ["A" if "65;" in reference else "�", "b"]

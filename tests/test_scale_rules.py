@@ -8,13 +8,16 @@ import os
 from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gleaner import session
 from gleaner.operators.crawl import resolve_url
 from gleaner.operators.fetch import fetch_pages, merge_attempts
 from gleaner.operators.numbering import running
 from gleaner.plans.listing import listing_rows
-from gleaner.plans.refresh import read_quarantine, refresh_listing
+from gleaner.plans.refresh import read_listing, read_quarantine, refresh_listing
+from gleaner.sources.archive import may_be_in
 from gleaner.streaming import jobs as ST
 
 T0 = dt.datetime(2026, 1, 1)
@@ -92,6 +95,42 @@ def test_links_resolve_like_a_browser_does(spark, href):
         assert got.removesuffix("/") == want.removesuffix("/") if want.count("/") < 4 else got == want
 
 
+def test_page_bytes_stay_in_place_in_refreshes_and_streams(spark, tmp_dir, no_broadcast, monkeypatch):
+    monkeypatch.setattr(session, "SPREAD_BYTES", 0)  # as with a large input
+    moved, write = [], DataFrameWriter.parquet
+
+    def watched(self, path, *args, **kwargs):
+        plan = self._df._jdf.queryExecution().executedPlan().toString()
+        moved.extend(line for line in plan.split("\n") if "Exchange" in line and "content#" in plan.split(line)[1].split("+-")[1])
+        return write(self, path, *args, **kwargs)
+
+    archive(spark, [(f"/a/cafe_{i:04d}.html", page(f"N{i}")) for i in range(40)]).write.parquet(f"{tmp_dir}/in")
+    files = spark.read.parquet(f"{tmp_dir}/in")
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for known in (range(20), range(30)):
+        table = refresh_listing(spark, manifest(spark, known), files, f"{tmp_dir}/store")
+        assert {r.id for r in table.collect()} == set(known)
+        assert spark.read.parquet(f"{tmp_dir}/store/changed").count() == (20 if len(known) == 20 else 10)
+    table = ST.stream_listing_table(spark, f"{tmp_dir}/in", manifest(spark, range(20)), f"{tmp_dir}/out")
+    assert table.count() == 20 and not moved
+
+
+def test_filter_by_many_names(spark):
+    names = spark.range(0, 3000, 3).select(F.concat(F.lit("n"), "id").alias("name"))
+    kept = {r.id for r in spark.range(3000).where(may_be_in(names, F.concat(F.lit("n"), "id"))).collect()}
+    assert set(range(0, 3000, 3)) <= kept and len(kept) < 1100
+    assert spark.range(9).where(may_be_in(names.limit(0), F.concat(F.lit("n"), "id"))).count() == 0
+
+
+def test_stop_while_the_pointer_is_written(spark, tmp_dir):
+    files = archive(spark, [("/a/cafe_0001.html", page("A")), ("/a/cafe_0002.html", page("B"))])
+    for known in ([1], [1, 2]):
+        refresh_listing(spark, manifest(spark, known), files, tmp_dir)
+    os.remove(f"{tmp_dir}/_current-0/_SUCCESS")  # the pointer of the second refresh, half written
+    assert [r.id for r in read_listing(spark, tmp_dir).collect()] == [1]
+    assert refresh_listing(spark, manifest(spark, [1, 2]), files, tmp_dir).count() == 2
+
+
 def test_quarantine_is_kept_and_not_parsed_again(spark, tmp_dir):
     files = archive(spark, [("/a/cafe_0001.html", page("A")), ("/a/cafe_0002.html", b"\xff\xfe")])
     refresh_listing(spark, manifest(spark, [1, 2]), files, tmp_dir)
