@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.functions.text import ustrip
+from gleaner.functions.text import nonempty, ustrip
 from gleaner.operators.components import connected
 from gleaner.plans.listing import LISTING_COLUMNS, coverage, present_table
 from gleaner.profile import DEFAULT_PROFILE, SiteProfile
@@ -159,5 +159,16 @@ def business_groups(rows: DataFrame) -> DataFrame:
             .select("id", F.coalesce("root", "id").alias("business_id")))
 
 
+def business_groups_report(rows: DataFrame) -> DataFrame:
+    """Per group of :func:`business_groups`: listing rows, and different canonical
+    URLs, phone numbers (last ten digits) and names among them; '' counts as missing."""
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    values = rows.select("id", nonempty("url").alias("url"), nonempty("name").alias("name"),
+                         F.when(F.length(digits) >= 10, F.right(digits, F.lit(10))).alias("phone"))
+    return values.join(business_groups(rows), "id").groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("url").alias("n_venues"),
+        F.countDistinct("phone").alias("n_phones"), F.countDistinct("name").alias("n_names"))
+
+
 def listing_coverage(rows: DataFrame) -> DataFrame:
     return coverage(rows)

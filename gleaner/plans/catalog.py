@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import crawl as CR
+from gleaner.operators import drift as DR
 from gleaner.operators import extract as X
 from gleaner.operators import fetch as FE
 from gleaner.operators import html as H
@@ -28,6 +29,7 @@ from gleaner.plans import profile as PR
 from gleaner.plans import refresh as RF
 from gleaner.plans import repair as RP
 from gleaner.plans import listing as L
+from gleaner.plans import new_venues as NV
 from gleaner.profile import DEFAULT_PROFILE
 from gleaner.session import stored, work_dir
 from gleaner.sources import archive as A
@@ -526,3 +528,23 @@ def user_fields_table(spark: SparkSession, folder: str, spec: str = "extra") ->
 def repair_archive(spark: SparkSession, folder: str) -> DataFrame:
     h = Harvest(spark, folder)
     return RP.repair_archive(spark, h.manifests, h.page_archive, h.responses, work_dir(spark, "repair"))
+
+
+def download_new_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads what the crawls list and the manifest lacks, into a new store of additions."""
+    h = Harvest(spark, folder)
+    store = work_dir(spark, "new-venues")
+    links = CO.numbered_links(spark, h.result_snapshots, h.searches, store)
+    return NV.download_new_venues(spark, links, h.responses, h.manifests, store)
+
+
+def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.archive_growth(Harvest(spark, folder).page_archive)
+
+
+def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.layout_drift(Harvest(spark, folder).page_archive)
+
+
+def business_groups_report(spark: SparkSession, folder: str) -> DataFrame:
+    return R.business_groups_report(stored(_listing_rows(spark, folder), "business-groups"))

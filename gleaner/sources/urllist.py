@@ -14,6 +14,7 @@ from gleaner.operators.numbering import global_index, index_within
 
 # A kept line: ASCII digits, a dot, white space, then the URL (anything).
 _WS = r"[\s\x1c-\x1f]"
+NO_NAME = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for an empty text
 URL_LINE_RE = r"(?U)^([0-9]+)\." + _WS + r"+([^\n]+)$"
 
 
@@ -50,17 +51,20 @@ def url_list_rejects(lines: DataFrame) -> DataFrame:
 
 
 def read_url_files(spark: SparkSession, folder: str) -> DataFrame:
-    """list_id, id, url from a folder of UTF-8 text files, one list per file.
+    """list_id, id, url from a folder of UTF-8 text files.
 
-    A list is named after its file, without the extension ``.txt`` and with
-    percent codes decoded.  Lines end in a line feed, a carriage return or both.
+    A list is a file, named ``<list_id>.txt``, or the files of a folder
+    ``list_id=<list_id>``, as :func:`write_url_list` makes them; percent codes in
+    the names are decoded.  Lines end in a line feed, a carriage return or both.
     """
     def decoded(name: F.Column) -> F.Column:
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    name = F.regexp_replace(decoded(F.col("_metadata.file_name")), r"\.txt$", "")  # Spark encodes file names too
-    lines = spark.read.text(folder).select(
-        decoded(name).alias("list_id"),
+    of_folder = F.regexp_extract("_metadata.file_path", r"/list_id=([^/]*)/[^/]*$", 1)
+    of_file = F.regexp_replace(decoded(F.col("_metadata.file_name")), r"\.txt$", "")
+    name = F.when(of_folder == NO_NAME, "").when(of_folder != "", decoded(of_folder)).otherwise(of_file)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        decoded(name).alias("list_id"),  # Spark encodes the names once more
         F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
     return read_url_list(lines).drop("line_no")
 
