@@ -2,7 +2,11 @@
 
 Words are too many for a softmax, so a word's probability is that of its class
 after the two classes before it, times the word's share of its class. The most
-frequent words are classes of their own; other words are classed by how they end.
+frequent words are classes of their own. All other words get a vector: how often
+each frequent word stands before and after them in the corpus. Words with similar
+vectors form a class, so the order of rare words counts, too. Vectors are kept by a
+hash of the word; their number grows with the vocabulary, up to ``MAX_VECTORS``,
+beyond which rare words share them.
 
 The class model is log-bilinear: the vectors of the two classes before, each
 through its own matrix, add up to a prediction that is compared with the vector
@@ -32,6 +36,8 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_WORDS = 200_000  # words whose counts every task holds
 CLASSES = 64
 WORD_CLASSES = 40  # the end of a text (0) and the most frequent words
+MAX_VECTORS = 1 << 17
+NEIGHBOURS = 16  # entries of a word's vector for the word before it, and as many for the one after it
 VECTOR = 24
 NOISE = 10  # noise classes per observed one
 STEPS = 400
@@ -39,25 +45,29 @@ STEPS = 400
 _END = np.uint64(0)  # stands for the end of a text among word hashes
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, ending class, text number) of the lower-cased words of all texts, each text's end included."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, text number) of the lower-cased words of all texts, each text's end included."""
     data, bounds = joined_bytes(texts)
     starts, ends = word_bounds(data)
     words = span_hashes(LOWER[data], starts, ends)
     words[words == _END] = 1
-    endings = WORD_CLASSES + LOWER[data[ends - 1]].astype(np.int64) % (CLASSES - WORD_CLASSES)
     after = np.searchsorted(starts, bounds[1:])
-    return (np.insert(words, after, _END), np.insert(endings, after, 0),
-            np.insert(np.searchsorted(bounds, starts) - 1, after, np.arange(len(texts))))
+    return np.insert(words, after, _END), np.insert(np.searchsorted(bounds, starts) - 1, after, np.arange(len(texts)))
 
 
-def _classes(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The class of each token; ``frequent`` holds the hashes of classes 1, 2, ..."""
+def _frequent(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """1, 2, ... for the words whose hashes ``frequent`` holds, -1 for others, and 0 for the end of a text."""
     if not len(frequent):
-        return endings
+        return np.where(words == _END, 0, -1)
     order = np.argsort(frequent)
     at = order[np.minimum(np.searchsorted(frequent, words, sorter=order), len(frequent) - 1)]
-    return np.where((frequent[at] == words) & (words != _END), at + 1, endings)
+    return np.where(words == _END, 0, np.where(frequent[at] == words, at + 1, -1))
+
+
+def _classes(words: np.ndarray, frequent: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """The class of each token; ``learned`` has one for each hash value of the other words."""
+    own = _frequent(words, frequent)
+    return np.where(own >= 0, own, learned[words & np.uint64(len(learned) - 1)])
 
 
 def _triples(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -73,30 +83,80 @@ def held_out() -> F.Column:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, ending, count) over all texts, summed in each task first."""
+    """(word, count) over all texts, summed in each task first."""
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in portions(batches, "text", 16 << 20):
-            words, endings, _ = _tokens(b["text"])
-            code, known = pd.factorize(words)
-            ending = np.zeros(len(known), np.int64)
-            ending[code] = endings
-            yield pa.record_batch({"word": known.view(np.int64), "ending": ending, "count": np.bincount(code)})
+            code, known = pd.factorize(_tokens(b["text"])[0])
+            yield pa.record_batch({"word": known.view(np.int64), "count": np.bincount(code)})
 
-    found = texts.select("text").mapInArrow(run, "word long, ending long, count long")
-    return found.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
+    return texts.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def class_triples(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+def word_vectors(texts: DataFrame, frequent: np.ndarray, size: int) -> np.ndarray:
+    """How often each of the most frequent words stands before and after the words
+    of each of ``size`` hash values, over all texts. Tasks send whole blocks of counts."""
+    ship_package(texts.sparkSession)
+    width, block = 2 * NEIGHBOURS, min(size, 4096)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * width, np.int32)
+        for b in portions(batches, "text", 8 << 20):
+            words, text = _tokens(b["text"])
+            known = _frequent(words, frequent[:NEIGHBOURS - 2]) + 1  # 0: any other word, 1: a text's end
+            own = (words & np.uint64(size - 1)).astype(np.int64) * width
+            inner = words != _END
+            before = np.where(np.diff(text, prepend=-1) > 0, 1, np.append(1, known[:-1]))
+            for cell in (own + before, own + NEIGHBOURS + np.append(known[1:], 1)):
+                np.add.at(total, cell[inner], 1)
+        for i, part in enumerate(total.reshape(-1, block * width)):
+            yield pa.record_batch({"block": [i], "counts": [part.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for i, counts in zip(b["block"].to_pylist(), b["counts"]):
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.float32)
+        for i, counts in sums.items():
+            yield pa.record_batch({"block": [i], "counts": [counts.tobytes()]})
+
+    out = np.zeros((size // block, block * width), np.float32)
+    sums = texts.select("text").mapInArrow(run, "block long, counts binary").repartition("block").mapInArrow(add, "block long, counts binary")
+    for r in sums.toLocalIterator():  # size * width numbers in all
+        out[r.block] = np.frombuffer(r.counts, np.float32)
+    return out.reshape(size, width)
+
+
+def learned_classes(vectors: np.ndarray, n: int = CLASSES - WORD_CLASSES, rounds: int = 12) -> np.ndarray:
+    """Groups vectors by direction (k-means); the classes are WORD_CLASSES, WORD_CLASSES + 1, ..."""
+    times = vectors.sum(axis=1)
+    x = np.sqrt(vectors / np.maximum(times, 1)[:, None])
+    x -= np.average(x, axis=0, weights=times + 1e-9)
+    x /= np.sqrt((x**2).sum(axis=1, keepdims=True)) + 1e-9
+    # begin with frequent words that differ from each other
+    common = np.argsort(-times, kind="stable")[:50 * n]
+    centres = x[common[:1]]
+    while len(centres) < n:
+        centres = np.concatenate([centres, x[common[[np.argmin((x[common] @ centres.T).max(axis=1))]]]])
+    for _ in range(rounds):
+        own = np.argmax(x @ centres.T, axis=1)
+        for k in range(n):
+            if (own == k).any():
+                centre = np.average(x[own == k], axis=0, weights=times[own == k] + 1e-9)
+                centres[k] = centre / (np.sqrt((centre**2).sum()) + 1e-9)
+    return WORD_CLASSES + np.argmax(x @ centres.T, axis=1)
+
+
+def class_triples(texts: DataFrame, frequent: np.ndarray, learned: np.ndarray) -> np.ndarray:
     """How often each class follows each two classes, over all texts."""
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**3, np.int64)
         for b in portions(batches, "text"):
-            words, endings, text = _tokens(b["text"])
-            total += np.bincount(_triples(_classes(words, endings, frequent), text), minlength=CLASSES**3)
+            words, text = _tokens(b["text"])
+            total += np.bincount(_triples(_classes(words, frequent, learned), text), minlength=CLASSES**3)
         found = np.flatnonzero(total)
         yield pa.record_batch({"triple": found, "count": total[found]})
 
@@ -156,20 +216,23 @@ def scored(docs: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     top = most_frequent(counts, FREQUENT_WORDS)
     heads = top.loc[top["word"] != 0, "word"].to_numpy(np.int64).view(np.uint64)[:WORD_CLASSES - 1]
-    table = train(class_triples(training, heads)) / np.log(10)
+    n_vectors = min(MAX_VECTORS, 1 << max(8, int(counts.count()).bit_length()))
+    learned = learned_classes(word_vectors(training, heads, n_vectors))
+    table = train(class_triples(training, heads, learned)) / np.log(10)
 
     in_class = counts.where(~F.col("word").isin([int(w) for w in heads.view(np.int64)]) & (F.col("word") != 0))
     sizes = np.zeros(CLASSES)
-    for r in in_class.groupBy("ending").agg((F.sum("count") + F.count(F.lit(1))).alias("n")).collect():
-        sizes[r.ending] = r.n
+    places = in_class.groupBy(F.col("word").bitwiseAND(F.lit(n_vectors - 1)).alias("place")).agg(
+        (F.sum("count") + F.count(F.lit(1))).alias("n")).toPandas()  # at most one row per vector
+    np.add.at(sizes, learned[places["place"].to_numpy(np.int64)], places["n"].to_numpy(np.float64))
     shares = np.where(np.arange(CLASSES) < WORD_CLASSES, 0.0, -np.log10(sizes + 1))
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
     top = top.sort_values("word")
     known, known_counts = top["word"].to_numpy(np.int64), top["count"].to_numpy(np.float64)
 
     def measure(texts: pa.Array) -> pa.Array:
-        words, endings, text = _tokens(texts)
-        classes = _classes(words, endings, heads)
+        words, text = _tokens(texts)
+        classes = _classes(words, heads, learned)
         model = table.ravel()[_triples(classes, text)] + shares[classes]
         code, distinct = pd.factorize(words)
         distinct = distinct.view(np.int64)

@@ -40,6 +40,38 @@ def test_insults_are_found_also_with_inserted_characters():
         assert (guess == truth).mean() >= least
 
 
+def test_spelled_out_insults_are_found():
+    texts, toxic = labelled(400, 1)
+    model = toxicity.fit(texts, toxic, np.ones(400))
+    clean, _ = labelled(300, 5)
+    for between in "-", " ", ".", "*":
+        spelled = [t + " " + between.join(INSULTS[i % 4]) + " " + prose(i, 9) for i, t in enumerate(clean) if i % 3]
+        assert (np.array(model.score(pa.array(spelled))) >= 0.5).mean() >= 0.9, between
+
+
+def test_letters_are_closed_up_within_a_text():
+    data, bounds = toxicity.closed_up(*toxicity.joined_bytes(pa.array(["x i-d i. o", "t a", None, "b, c, dd e"])))
+    assert bytes(data) == b"\nxidio\nta\n\nbc, dd e\n" and (data[bounds] == 10).all()
+
+
+def test_a_response_is_the_kernel_sum_over_all_triples():
+    rng = np.random.default_rng(0)
+    weights = rng.normal(size=64**3).astype(np.float32)
+    words = ["idiot", "a", "id*iot", "Strasse"]
+
+    def plain(word: str) -> float:
+        codes, total = [0, *(toxicity._CODES[b] for b in word.encode()), 0], 0.0
+        for i in range(len(codes)):
+            for k in range(i + 2, min(i + toxicity.MAX_SPAN, len(codes) - 1) + 1):
+                total += sum(weights[codes[i] * 64**2 + codes[j] * 64 + codes[k]] for j in range(i + 1, k)) * toxicity.DECAY**(k - i)
+        return total / float(toxicity._norms(np.array([len(word)]))[0])
+
+    model = toxicity.Model(weights, 0.0, 1.0, 0.0)
+    assert np.allclose(model.response(pa.array(words)), [plain(w) for w in words], atol=1e-4)
+    long = " ".join(words * 600_000)  # some megabytes, in several slices
+    assert np.isclose(model.response(pa.array([long]))[0], max(map(plain, words)), atol=1e-4)
+
+
 def test_scores_of_odd_texts_and_labels(spark):
     texts, toxic = labelled(120, 3)
     docs = documents(spark, texts + odd_texts()).withColumnRenamed("lang", "toxic")
@@ -83,5 +115,18 @@ def test_counts_cover_the_training_rows(spark, monkeypatch):
     assert all(np.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_order_of_infrequent_words_counts(spark):
+    rng = random.Random(6)
+    first, second = [f"a{i}x" for i in range(300)], [f"b{i}y" for i in range(300)]
+    texts = [" ".join(f"the {rng.choice(first)} of {rng.choice(second)} {rng.choice(first)}" for _ in range(30)) for _ in range(150)]
+    probes = [" ".join(f"of {a} {b}" for a, b in zip(x, y)) for k in range(20)
+              for a_side, b_side in [(rng.sample(first, 20), rng.sample(second, 20))] for x, y in ((b_side, a_side), (a_side, b_side))]
+    ids = [i for i in range(10_000) if zlib.crc32(str(i).encode()) % 7 != 2][:len(texts)]
+    held = [i for i in range(10_000) if zlib.crc32(str(i).encode()) % 7 == 2][:len(probes)]
+    rows = {r.doc_id: r.score for r in language_model.scored(documents(spark, texts + probes, ids + held)).collect()}
+    better = [rows[a] > rows[b] for a, b in zip(held[::2], held[1::2])]  # "of b a" occurs in the texts, "of a b" does not
+    assert sum(better) >= 18
+
+
 def test_no_documents(spark):
     assert language_model.scored(documents(spark, ["x"]).limit(0)).count() == 0
