@@ -1,15 +1,16 @@
 """Toxic documents, found by a support vector machine on a string kernel.
 
 The kernel compares two words by the letter triples that both hold in order,
-with gaps: a triple that spans d letters counts ``DECAY ** d``. So ``i-d*iot``
-still resembles ``idiot``. A sentence responds as its strongest word does.
+with gaps: a triple that spans d letters counts ``DECAY ** d``. So ``id*iot``
+still resembles ``idiot``. Words that are spelled out, such as ``i-d-i-o-t`` or
+``i d i o t``, are closed up first.
 
 The machine works in the space of a few landmark words (Nyström): words that
 mark toxic documents, and ordinary ones. Labels belong to whole texts, but one
 insult makes a text toxic, so training looks for the word to blame: it fits,
 takes of each toxic text the word that responds most, and fits again, each time
 against the ordinary words that come closest. A document scores as its worst
-sentence does.
+word does.
 
 The response to a word is a sum over its triples. Folding the landmarks into one
 weight per triple therefore gives the same score, without comparing each word
@@ -52,6 +53,22 @@ def _codes() -> np.ndarray:
 
 
 _CODES = _codes()
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
+_SLICE = 4 << 20  # bytes whose triples are in memory at a time
+
+
+def closed_up(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joined texts without the one or two characters between letters that stand alone."""
+    letter = _LETTER[data]
+    alone = np.flatnonzero(letter[1:-1] & ~letter[:-2] & ~letter[2:]) + 1
+    near = np.flatnonzero(np.diff(alone) <= 3)
+    gone = np.concatenate([alone[near] + 1, alone[near + 1] - 1])
+    keep = np.ones(len(data), bool)
+    keep[gone] = False
+    keep[bounds] = True
+    if keep.all():
+        return data, bounds
+    return data[keep], (np.cumsum(keep) - 1)[bounds]
 
 
 def _triples(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -90,11 +107,14 @@ class Model:
 
     def response(self, texts: pa.Array) -> np.ndarray:
         """The strongest response to a word of each text; -1 for texts without words."""
-        data, bounds = joined_bytes(texts)
+        data, bounds = closed_up(*joined_bytes(texts))
         starts, ends = word_bounds(data)
         worst = np.full(len(texts), -1.0)
         if len(starts):
-            words = _responses(data, starts, ends, self.weights)
+            cuts = np.append(np.flatnonzero(np.diff(starts // _SLICE, prepend=-1)), len(starts))
+            words = np.concatenate([
+                _responses(data[starts[a] - 1:ends[b - 1] + 1], starts[a:b] - starts[a] + 1, ends[a:b] - starts[a] + 1, self.weights)
+                for a, b in zip(cuts, cuts[1:])])
             doc = np.searchsorted(bounds, starts) - 1
             first = np.flatnonzero(np.diff(doc, prepend=-1))
             worst[doc[first]] = np.maximum.reduceat(words, first) + self.offset
@@ -134,7 +154,7 @@ def _log_odds_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[fl
 
 def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Model:
     """Trains on whole documents. ``weight``: how many documents each one stands for."""
-    data, bounds = joined_bytes(pa.array(texts, pa.large_string()))
+    data, bounds = closed_up(*joined_bytes(pa.array(texts, pa.large_string())))
     starts, ends = word_bounds(data)
     if not len(starts) or toxic.all() or not toxic.any():
         return Model(np.zeros(_LETTERS**3, np.float32), 0.0, 0.0, 10.0 if len(toxic) and toxic.all() else -10.0)
