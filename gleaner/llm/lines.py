@@ -23,13 +23,13 @@ def _lines(text: str | Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    """The hash of a line without its outer spaces and letter case; NULL if nothing is left."""
+    """The hash of a line without its outer spaces and letter case; NULL if it has no letter or digit."""
     plain = F.lower(F.trim(line))
-    return F.when(plain != "", F.xxhash64(plain))
+    return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(plain))
 
 
 def _keys(text: str | Column) -> Column:
-    """The different lines of a text that have a visible character, as hashes in order of their first place."""
+    """The different lines of a text that have a letter or digit, as hashes in order of their first place."""
     return F.array_distinct(F.filter(F.transform(_lines(text), _key), lambda k: k.isNotNull()))
 
 
@@ -59,18 +59,19 @@ def without_boilerplate(docs: DataFrame, host: str = "source", max_share: float
                         min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``lines_dropped``, their number.
 
-    Lines without a visible character stay, as do NULL texts. Documents with a
+    Lines without a letter or digit, such as a closing brace, stay, as do NULL texts. Documents with a
     NULL host form one host. A text that was all boilerplate is left empty, not removed.
     """
-    found = stored(boilerplate(docs, host, max_share, min_pages), "boilerplate-lines").withColumnsRenamed(
-        {"host": "_host", "boilerplate": "_boilerplate", "whole": "_whole"})
-    lines = _lines("text")
-    left = F.filter(lines, lambda x: F.coalesce(~F.array_contains("_boilerplate", _key(x)), F.lit(True)))
-    stays = F.col("_boilerplate").isNull() | (F.size("_whole") > 0) & F.array_contains("_whole", F.xxhash64(_keys("text")))
-    rows = docs.join(found, F.col(host).eqNullSafe(F.col("_host")), "left").withColumn(
-        "_left", F.when(stays, lines).otherwise(left))
-    return rows.withColumns({"lines_dropped": F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)),
-                             "text": F.array_join("_left", "\n")}).drop("_host", "_boilerplate", "_whole", "_left")
+    found = stored(boilerplate(docs, host, max_share, min_pages), "boilerplate-lines").withColumnRenamed("host", "of_host")
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}  # so that no column clashes with a new one
+    text, lines = names["text"], _lines(names["text"])
+    left = F.filter(lines, lambda x: F.coalesce(~F.array_contains("boilerplate", _key(x)), F.lit(True)))
+    stays = F.col("boilerplate").isNull() | (F.size("whole") > 0) & F.array_contains("whole", F.xxhash64(_keys(text)))
+    rows = docs.withColumnsRenamed(names).join(found, F.col(names[host]).eqNullSafe(F.col("of_host")), "left").withColumn(
+        "left", F.when(stays, lines).otherwise(left))
+    return rows.select(*[F.array_join("left", "\n").alias(c) if c == "text" else F.col(new).alias(c)
+                         for c, new in names.items() if c != "lines_dropped"],
+                       F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).alias("lines_dropped"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -103,3 +104,22 @@ def test_one_of_many_near_copies_stays_whole(spark):
     texts = ["\n".join([*own[:i % 10], prose(1000 + i, 12), *own[i % 10 + 1:]]) for i in range(50)]
     rows = lines.without_boilerplate(documents(spark, texts)).collect()
     assert sum(r.text == texts[r.doc_id] for r in rows) == 1
+
+
+def test_code_keeps_its_braces_and_columns_may_have_any_name(spark):
+    texts = [f"def {prose(i, 3)} {{\n  {prose(i + 100, 5)}\n}}\n---" for i in range(50)]
+    docs = documents(spark, texts).withColumnsRenamed({"lang": "_host", "n_chars": "boilerplate"})
+    rows = lines.without_boilerplate(docs).collect()
+    assert all(r.text == texts[r.doc_id] and r["_host"] == "en" for r in rows) and len(rows) == 50
+
+
+def test_dropped_lines_equal_a_plain_count(spark):
+    rng = random.Random(8)
+    shared = [f"Shared line {i}" for i in range(12)]
+    texts = ["\n".join([prose(i, 60), *(x for k, x in enumerate(shared) if rng.random() < 0.01 * k), "  "]) for i in range(300)]
+    pages = {t: {x.strip(" ").lower() for x in t.split("\n") if any(c.isalnum() for c in x)} for t in texts}
+    held = Counter(x for page in pages.values() for x in page)
+    boilerplate = {x for x, n in held.items() if n >= lines.MIN_PAGES and n > lines.MAX_SHARE * len(pages)}
+    assert 3 < len(boilerplate) < 12
+    for r in lines.without_boilerplate(documents(spark, texts)).collect():
+        assert r.text == "\n".join(x for x in texts[r.doc_id].split("\n") if x.strip(" ").lower() not in boilerplate)
