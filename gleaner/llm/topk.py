@@ -1,7 +1,7 @@
 """Exact top-k inner products by MaxScore.
 
 A vector component is a term, and a term's postings are the vectors of a shard
-with the integer weights they give it. For a block of queries and a shard, the
+with the integer weights they give it. For a batch of queries and a shard, the
 terms are ordered by the most that they can add. The last ones, which even
 together stay below a query's k-th best score so far, are not essential: only
 the postings of the essential terms are traversed, and the other terms are
@@ -10,8 +10,10 @@ probed for the vectors that remain competitive. Shard results merge to the k bes
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from gleaner.session import ship_package, stored
 
 K = 5
 SCALE = 256
-BLOCK = 16_384  # queries in a block, and vectors in a shard
+SHARD = 65_536  # vectors in a shard
 _STEP = 64  # queries of a block that are worked on together
 _SEEDS = 1024  # vectors whose full scores give the first bound
 
@@ -68,42 +70,48 @@ def integer_vectors(rows: DataFrame, scale: int = SCALE) -> DataFrame:
         F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector"))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, block: int = BLOCK) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, shard: int = SHARD) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each
     query with all ``vectors`` but those of its own id, ties to smaller ids.
 
-    Both sides come as (vec_id, vector). Queries and vectors are dealt into
-    blocks of bounded size, and each pair of blocks is one task's work. Repeated
-    rows of a query count once; vectors of another length than a query's don't match it.
+    Both sides come as (vec_id, vector). Each vector goes to one shard, whose task
+    holds its vectors while the queries stream past; only queries are copied.
+    Repeated rows of a query count once; vectors of another length than a query's
+    don't match it.
     """
     ship_package(vectors.sparkSession)
-    queries = queries.distinct()
-
-    def blocks(df: DataFrame) -> int:
-        return max(1, -(-df.count() // block))
-
-    def dealt(df: DataFrame, n: int, name: str) -> DataFrame:
-        return df.withColumns({name: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)), "size": F.size("vector")})
-
-    n_queries, n_vectors = blocks(queries), blocks(vectors)
-    def each(n: int) -> F.Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-
-    left = dealt(queries, n_queries, "q").withColumn("v", each(n_vectors))
-    right = dealt(vectors, n_vectors, "v").withColumn("q", each(n_queries))
-
-    def match(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(held):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        a, b = np.stack(asked["vector"]).astype(np.int64), np.stack(held["vector"]).astype(np.int64)
-        if float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(1, a.shape[1]) < 2**52:
-            a, b = a.astype(np.float64), b.astype(np.float64)  # exact, and faster than integers
-        query, found, score = best_in_shard(a, asked["vec_id"].to_numpy(), b, held["vec_id"].to_numpy(), k)
-        return pd.DataFrame({"query_id": query, "vec_id": found, "score": score.astype(np.int64)})
-
-    keys = ["q", "v", "size"]
-    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(
-        match, "query_id long, vec_id long, score long")
+    shards = max(1, -(-vectors.count() // shard))
+    own = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    rows = vectors.select(own.alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector").union(
+        queries.distinct().select(each.alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector"))
+    rows = rows.withColumn("size", F.size("vector")).repartitionById(shards, F.col("shard").cast("int"))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, ids = None, [], []
+        for batch in batches:
+            kinds = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("shard", "size", "asks")], axis=1)
+            cuts = np.flatnonzero((kinds[1:] != kinds[:-1]).any(axis=1)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(kinds)]):
+                if first == last:
+                    continue
+                *here, asks = kinds[first].tolist()
+                part = batch.slice(first, last - first)
+                found = part["vector"].flatten().to_numpy().reshape(last - first, here[1])
+                if here != key:
+                    key, held, ids = here, [], []
+                if not asks:
+                    held.append(found)
+                    ids.append(part["vec_id"].to_numpy())
+                elif held:
+                    held, ids = [np.concatenate(held)], [np.concatenate(ids)]
+                    a, b = found, held[0]
+                    if float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(1, a.shape[1]) < 2**52:
+                        a, b = a.astype(np.float64), b.astype(np.float64)  # exact, and faster than integers
+                    query, near, score = best_in_shard(a, part["vec_id"].to_numpy(), b, ids[0], k)
+                    yield pa.record_batch({"query_id": query, "vec_id": near, "score": score.astype(np.int64)})
+
+    found = rows.sortWithinPartitions("shard", "size", "asks").mapInArrow(match, "query_id long, vec_id long, score long")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
