@@ -6,9 +6,9 @@ is sorted and written as compressed files that roll at a size limit, with new
 headers and digests. A page whose payload another page also has is written
 without it, as a revisit.
 
-Files get temporary names first. The manifest lists the files of the tasks that
-succeeded; only these get their final names, and the manifest that readers use
-is written last. Files that a lost task left keep their temporary names.
+Spark writes the files: under temporary names, until all tasks have succeeded. Below
+the folder lie ``archives/file=<name>/`` with one file each, and ``manifest``,
+which is written last and without which there is nothing to read.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
-from pyarrow import fs
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +88,7 @@ def shard_starts(sizes: DataFrame, limit: int) -> np.ndarray:
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES,
                    min_revisit_bytes: int = MIN_REVISIT_BYTES, date: str = WARC_DATE) -> DataFrame:
     """Writes every row of ``pages`` (page_id, url, html) as a record below
-    ``folder`` and returns the manifest: (file, records, bytes, temporary).
+    ``folder`` and returns the manifest: (file, records, bytes).
 
     Of the rows with equal payloads of at least ``min_revisit_bytes``, those with
     the largest page_id are responses and the others revisit them. NULL html is an
@@ -115,82 +114,78 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
             .withColumn("shard", shard_of("id")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
-        store.create_dir(root, recursive=True)
-        shard, part, out, done, note, last, copy = None, 0, None, [], None, None, 0
+        shard, part, out, size, note, last, copy = None, 0, [], 0, None, None, 0
 
-        def close() -> None:
-            if out:
-                out.close()
+        def file() -> pd.DataFrame:
+            data = b"".join(out)
+            if data[-1]:  # the record before has 16 MB or more: an empty member ends with a zero byte
+                data += gzip.compress(b"", mtime=0)
+            return pd.DataFrame([(f"pages-{shard:06d}-{part:04d}.warc.gz", len(out), len(data), data[:-1])],
+                                columns=["file", "records", "bytes", "data"])
 
         for batch in batches:
             for r in batch.itertuples(index=False):
                 if r.html is None:
                     note = (r.id, r.digest, int(r.refers_to))
                     continue
-                if r.shard != shard or done[-1]["bytes"] >= file_bytes:
-                    close()
-                    part = part + 1 if r.shard == shard else 0
-                    shard = r.shard
-                    done.append({"file": f"pages-{shard:06d}-{part:04d}.warc.gz", "records": 0, "bytes": 0,
-                                 "temporary": f"{uuid.uuid4().hex}.tmp"})
-                    out = store.open_output_stream(f"{root}/{done[-1]['temporary']}", compression=None)
+                if out and (r.shard != shard or size >= file_bytes):
+                    yield file()
+                    out, size, part = [], 0, part + 1 if r.shard == shard else 0
+                shard = r.shard
                 copy = copy + 1 if r.id == last else 0
                 last = r.id
                 refers_to = note[2] if note and note[:2] == (r.id, r.digest) else None
-                data = record(r.id, copy, r.url, r.html.encode(), refers_to, date)
-                out.write(data)
-                done[-1]["records"] += 1
-                done[-1]["bytes"] += len(data)
-        close()
-        yield pd.DataFrame(done, columns=["file", "records", "bytes", "temporary"])
-
-    def rename(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
-        for batch in batches:
-            for r in batch.itertuples(index=False):  # a repeated task finds its files renamed
-                if store.get_file_info(f"{root}/{r.temporary}").type != fs.FileType.NotFound:
-                    store.move(f"{root}/{r.temporary}", f"{root}/{r.file}")
-            yield batch
+                out.append(record(r.id, copy, r.url, r.html.encode(), refers_to, date))
+                size += len(out[-1])
+        if out:
+            yield file()
 
-    schema = "file string, records long, bytes long, temporary string"
     n = max(len(starts), 1)
-    in_order = rows.repartitionByRange(n, "shard").sortWithinPartitions(
+    in_order = rows.repartitionById(n, F.greatest("shard", F.lit(0)).cast("int")).sortWithinPartitions(
         "shard", "id", "digest", F.col("html").isNotNull(), "url")
-    written = stored(in_order.mapInPandas(write, schema), "warc-written")
-    return stored(written.mapInPandas(rename, schema), "warc-manifest")
+    files = stored(in_order.mapInPandas(write, "file string, records long, bytes long, data binary"), "warc-files")
+    # a text line is written as it is, so the last byte of a file, a zero, comes as its line end
+    (files.select("file", F.col("data").cast("string")).write.option("lineSep", "\x00").partitionBy("file")
+     .text(f"{folder}/archives"))
+    files.select("file", "records", "bytes").write.parquet(f"{folder}/manifest")
+    return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
 
-def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every
     record of the manifest's files. A response whose payload does not match its digest is an error."""
     def page(record_id: str) -> int | None:
         name = record_id.removeprefix("<urn:page:").rstrip(">").split(":")[0]
         return None if name == "none" else int(name)
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
-        for name in (f for b in batches for f in b["file"]):
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, content in ((n.as_py(), c) for b in batches for n, c in zip(b["file"], b["content"])):
             found = []
-            with store.open_input_file(f"{root}/{name}") as raw, gzip.open(raw) as stream:
+            with gzip.open(pa.BufferReader(content.as_buffer())) as stream:
                 for fields, block in records(stream):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     response = fields["WARC-Type"] == "response"
                     if response and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"damaged record {fields['WARC-Record-ID']} in {name}")
-                    found.append((page(fields["WARC-Record-ID"]), int(head.rpartition(b"Content-Length: ")[2]), digest,
+                    found.append((name, page(fields["WARC-Record-ID"]), int(head.rpartition(b"Content-Length: ")[2]), digest,
                                   fields["WARC-Type"], None if response else page(fields["WARC-Refers-To"])))
-            names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-            yield pd.DataFrame(found, columns=names, dtype=object).astype(
-                {"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
 
-    ship_package(manifest.sparkSession)
-    return manifest.select("file").repartition(max(1, manifest.count())).mapInPandas(
-        parse, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    schema = pa.schema([("file", pa.string()), ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                        ("record_type", pa.string()), ("refers_to", pa.int64())])
+    ship_package(spark)
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    if manifest.isEmpty():
+        return spark.createDataFrame([], "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/archives")
+    rows = files.select(F.regexp_extract("path", "/file=([^/]*)/", 1).alias("file"), "content").mapInArrow(
+        parse, "file string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return rows.join(manifest.select("file"), "file", "left_semi").drop("file")
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages as archives in the shared work folder and reads them back."""
     target = work_dir(spark, "warc")
-    return read_archives(write_archives(read(spark, folder, "pages"), target), target)
+    write_archives(read(spark, folder, "pages"), target)
+    return read_archives(spark, target)

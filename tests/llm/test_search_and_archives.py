@@ -28,7 +28,7 @@ def test_top_k_equals_all_products(spark, block):
         scores = whole @ whole[q]
         order = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         expected |= {(q, n + 1, i, scores[i]) for n, i in enumerate(order)}
-    found = topk.nearest(vectors, vectors.where("vec_id % 25 = 0"), block=block).collect()
+    found = topk.nearest(vectors, vectors.where("vec_id % 25 = 0"), shard=block).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
@@ -46,15 +46,16 @@ def pages(spark):
 
 def test_archives_hold_every_page(spark, tmp_dir):
     rows, table = pages(spark)
-    found = warc.read_archives(warc.write_archives(table, tmp_dir, shard_bytes=50_000, file_bytes=900), tmp_dir).collect()
+    warc.write_archives(table, tmp_dir, shard_bytes=50_000, file_bytes=900)
+    found = warc.read_archives(spark, tmp_dir).collect()
     digest = {i: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for i, (_, _, h) in enumerate(rows)}
     order = [-1 if i is None else i for i, _, _ in rows]
     largest = {d: max(order[i] for i, e in digest.items() if e == d) for d in digest.values()}
     expected = [(order[i], len((h or "").encode()), digest[i], "response" if largest[digest[i]] == order[i] else "revisit",
                  None if largest[digest[i]] == order[i] else largest[digest[i]]) for i, (_, _, h) in enumerate(rows)]
     assert sorted(map(str, expected)) == sorted(str((-1 if r.page_id is None else r.page_id, *r[1:])) for r in found)
-    files = glob.glob(f"{tmp_dir}/*.warc.gz")
-    assert len(files) > 3 and not glob.glob(f"{tmp_dir}/*.tmp")
+    files = glob.glob(f"{tmp_dir}/archives/file=*.warc.gz/*")
+    assert len(files) == spark.read.parquet(f"{tmp_dir}/manifest").count() > 3
     with gzip.open(files[0]) as f:
         assert f.read(8) == b"WARC/1.1"
 
@@ -65,10 +66,17 @@ def test_equal_pages_give_equal_files(spark, tmp_dir):
     for name, parts in (("a", 1), ("b", 5)):
         os.mkdir(f"{tmp_dir}/{name}")
         warc.write_archives(table.repartition(parts), f"{tmp_dir}/{name}", shard_bytes=50_000, file_bytes=2_000)
-        content.append({os.path.basename(f): open(f, "rb").read() for f in glob.glob(f"{tmp_dir}/{name}/*.gz")})
-    assert content[0] == content[1]
+        content.append({f.split("/")[-2]: open(f, "rb").read() for f in glob.glob(f"{tmp_dir}/{name}/archives/file=*/*")})
+    assert content[0] == content[1] and len(content[0]) > 1
 
 
 def test_no_pages(spark, tmp_dir):
     _, table = pages(spark)
-    assert warc.read_archives(warc.write_archives(table.limit(0), tmp_dir), tmp_dir).count() == 0
+    warc.write_archives(table.limit(0), tmp_dir)
+    assert warc.read_archives(spark, tmp_dir).count() == 0
+
+
+def test_very_long_page(spark, tmp_dir):
+    size = 17_000_000  # the last byte of its compressed record is not zero
+    warc.write_archives(spark.createDataFrame([(1, "u", "x" * size), (2, "u", "y")], "page_id long, url string, html string"), tmp_dir, file_bytes=1)
+    assert sorted(r.payload_bytes for r in warc.read_archives(spark, tmp_dir).collect()) == [1, size]
