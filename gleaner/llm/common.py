@@ -89,6 +89,24 @@ def most_frequent(counts: DataFrame, limit: int, key: str = "word") -> pd.DataFr
     return chosen.sort_values(["count", key], ascending=[False, True])
 
 
+def directions(x: np.ndarray, weight: np.ndarray, n: int, rounds: int = 12) -> np.ndarray:
+    """``n`` unit vectors around which the rows of ``x`` gather by direction (k-means).
+    It begins with rows of high weight that differ from each other."""
+    x = x / (np.sqrt((x**2).sum(axis=1, keepdims=True)) + 1e-9)
+    heavy = x[np.argsort(-weight, kind="stable")[:50 * n]]
+    centres, nearest = heavy[:1], heavy @ heavy[0]
+    while len(centres) < n:
+        centres = np.concatenate([centres, heavy[[np.argmin(nearest)]]])
+        nearest = np.maximum(nearest, heavy @ centres[-1])
+    for _ in range(rounds):
+        own = np.argmax(x @ centres.T, axis=1)
+        for k in np.unique(own):
+            centre = weight[own == k] @ x[own == k]
+            if centre.any():
+                centres[k] = centre / np.sqrt((centre**2).sum())
+    return centres
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and each text's bounds in it. NULL is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

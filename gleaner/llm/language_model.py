@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.common import LOWER, add_column, joined_bytes, most_frequent, portions, read, span_hashes, word_bounds
+from gleaner.llm.common import LOWER, add_column, directions, joined_bytes, most_frequent, portions, read, span_hashes, word_bounds
 from gleaner.session import ship_package, stored
 
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -128,24 +128,12 @@ def word_vectors(texts: DataFrame, frequent: np.ndarray, size: int) -> np.ndarra
     return out.reshape(size, width)
 
 
-def learned_classes(vectors: np.ndarray, n: int = CLASSES - WORD_CLASSES, rounds: int = 12) -> np.ndarray:
+def learned_classes(vectors: np.ndarray, n: int = CLASSES - WORD_CLASSES) -> np.ndarray:
     """Groups vectors by direction (k-means); the classes are WORD_CLASSES, WORD_CLASSES + 1, ..."""
     times = vectors.sum(axis=1)
     x = np.sqrt(vectors / np.maximum(times, 1)[:, None])
     x -= np.average(x, axis=0, weights=times + 1e-9)
-    x /= np.sqrt((x**2).sum(axis=1, keepdims=True)) + 1e-9
-    # begin with frequent words that differ from each other
-    common = np.argsort(-times, kind="stable")[:50 * n]
-    centres = x[common[:1]]
-    while len(centres) < n:
-        centres = np.concatenate([centres, x[common[[np.argmin((x[common] @ centres.T).max(axis=1))]]]])
-    for _ in range(rounds):
-        own = np.argmax(x @ centres.T, axis=1)
-        for k in range(n):
-            if (own == k).any():
-                centre = np.average(x[own == k], axis=0, weights=times[own == k] + 1e-9)
-                centres[k] = centre / (np.sqrt((centre**2).sum()) + 1e-9)
-    return WORD_CLASSES + np.argmax(x @ centres.T, axis=1)
+    return WORD_CLASSES + np.argmax(x @ directions(x, times + 1e-9, n).T, axis=1)
 
 
 def class_triples(texts: DataFrame, frequent: np.ndarray, learned: np.ndarray) -> np.ndarray:

@@ -1,73 +1,56 @@
 """Packs documents into training sequences next to related documents.
 
 Whole windows of a long document are sequences of their own. What is left of
-each document is dealt to shards, and each shard gets an inverted index with
-BM25 weights. A seed document asks the index for its nearest unused neighbours,
+each document is dealt to shards by its words, so that documents which share many
+lie in one shard, and each shard gets an inverted index with BM25 weights. A seed document asks the index for its nearest unused neighbours,
 which fill its window in order of relevance; the last one is cut to fit, and its
 rest begins the next window. So only a shard's last window can have padding.
 """
 
 from __future__ import annotations
 
-import base64
-import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.bpe import PATTERN
-from gleaner.llm.common import add_column, read
+from gleaner.llm.common import add_column, directions, read
 from gleaner.llm.tokenizer_files import tokenizer_file
+from gleaner.llm.vocabularies import byte_encoder
 from gleaner.session import stored
 
 WINDOW = 1024
 END_ID = 0
 MARK, MARK_ID = "<|endoftext|>", 50256  # the vocabulary's added token: one id wherever a text contains it
 SHARD_TOKENS = 2_000_000
-QUERY_TERMS = 12  # the rarest terms of a seed that the index is asked for
+DIRECTIONS = 32  # numbers that place a document among the others
+SAMPLE = 20_000  # documents that the centres of the shards are fitted on; all documents are then dealt by them
+MAX_CENTRES = 256
 K1, B = 1.2, 0.75
-KNOWN_WORDS = 100_000  # encoded words that a worker remembers
-
-# The splits before these spaces depend on what stands around them.
-_JOINED_SPACES = re.compile(r"\s (?:\s|$)").search
 
 
 class Tokenizer:
-    """Encodes texts as two-byte ids. A word with the space before it always has the same ids, so they are kept."""
+    """Encodes texts as two-byte ids."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(t): int(r) for t, r in (x.split() for x in lines if x.strip())}
-        self.encode_text = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encode_text(text), "<u2").tobytes()
+        self.plain = byte_encoder(path)
+        # a random direction for each id; later merges are rarer and weigh more
+        size = max(len(self.plain.spelling), MARK_ID + 1)
+        self.directions = np.random.default_rng(5).choice([-1, 1], (size, DIRECTIONS)).astype(np.float32)
+        self.directions *= np.log1p(np.arange(size, dtype=np.float32))[:, None]
 
     def encode(self, text: str) -> np.ndarray:
-        if MARK not in text:
-            return self._encode_plain(text)
-        first, *parts = (self._encode_plain(part) for part in text.split(MARK))
-        mark = np.array([MARK_ID], "<u2")
-        return np.concatenate([first, *(x for part in parts for x in (mark, part))])
-
-    def _encode_plain(self, text: str) -> np.ndarray:
-        if _JOINED_SPACES(text):
-            return np.frombuffer(self._ids(text), "<u2")
-        first, *words = text.split(" ")
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self._ids(" " + word)
-        return np.frombuffer(self._ids(first) + b"".join([known[w] for w in words]), "<u2")
+        first, *rest = (self.plain.encode(part) for part in text.split(MARK))
+        return np.concatenate([first, *(x for part in rest for x in ([MARK_ID], part))]).astype("<u2")
+
+    def position(self, ids: np.ndarray) -> np.ndarray:
+        """Where a document's different ids lead to: near for documents that share many of them."""
+        place = self.directions[np.unique(ids)].sum(axis=0)
+        return place / (np.sqrt((place**2).sum()) + 1e-9)
 
 
 @lru_cache(maxsize=2)
@@ -89,15 +72,14 @@ def fill_windows(tails: list[np.ndarray], window: int = WINDOW) -> list[list[tup
     idf = np.log1p((n - df + 0.5) / (df + 0.5))
     of = np.repeat(np.arange(len(known)), df)
     weight = (idf[of] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[docs] / sizes.mean()))).astype(np.float32)
-    shared = np.flatnonzero(df[of] > 1)
-    own = of[shared[np.lexsort((-idf[of[shared]], docs[shared]))]]  # each document's terms, the rarest first
-    begins = np.searchsorted(np.sort(docs[shared]), np.arange(n + 1))
+    own = of[np.argsort(docs, kind="stable")]  # each document's terms
+    begins = np.searchsorted(np.sort(docs), np.arange(n + 1))
 
     def neighbours(seed: int) -> np.ndarray:
-        score = np.zeros(n, np.float32)
-        for t in own[begins[seed]:min(begins[seed] + QUERY_TERMS, begins[seed + 1])]:
-            part = slice(first[t], first[t] + df[t])
-            score[docs[part]] += weight[part]
+        terms = own[begins[seed]:begins[seed + 1]]
+        ends = np.cumsum(df[terms])
+        postings = np.repeat(first[terms] - ends + df[terms], df[terms]) + np.arange(ends[-1])
+        score = np.bincount(docs[postings], weight[postings], n)
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
@@ -135,6 +117,50 @@ def fill_windows(tails: list[np.ndarray], window: int = WINDOW) -> list[list[tup
         seed, start = (pieces[-1][0], pieces[-1][1] + pieces[-1][2]) if cut else (-1, 0)
 
 
+def dealt(sizes: list[int], centres: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """(first shard, number of shards) for each centre."""
+    out, shard, room, at, left = [(0, 1)] * len(sizes), -1, 0, 0, set(range(len(sizes)))
+    while left:
+        at = max(left, key=lambda i: (centres[i] @ centres[at], -i))  # from each centre to the nearest one left
+        left.remove(at)
+        if sizes[at] > room:
+            parts = max(1, round(sizes[at] / limit))
+            out[at] = shard + 1, parts
+            shard, room = shard + parts, max(0, limit - sizes[at]) if parts == 1 else 0
+        else:
+            out[at] = max(shard, 0), 1
+            room -= sizes[at]
+    return out
+
+
+def by_likeness(rows: DataFrame, limit: int) -> DataFrame:
+    """``rows`` (row, tail, position) with ``shard``: documents with near positions share
+    one, and a shard's tails have about ``limit`` bytes, half as many again at most.
+
+    Centres are fitted on a sample. Neighbouring ones share a shard as long as there
+    is room; what lies around one centre is split by a hash if it is too much.
+    """
+    total = rows.agg(F.sum(F.octet_length("tail"))).first()[0] or 0
+    n = min(MAX_CENTRES, 8 * -(-total // limit))
+    if total <= limit:
+        return rows.withColumn("shard", F.lit(0).cast("long"))
+    sample = rows.select("row", "position").orderBy(F.xxhash64("row")).limit(SAMPLE).collect()
+    x = np.stack([np.frombuffer(r.position, np.float32) for r in sample])
+    middle = x.mean(axis=0)
+    centres = directions(x - middle, np.ones(len(x)), n)
+
+    @F.pandas_udf("int")
+    def nearest(positions: pd.Series) -> pd.Series:
+        found = np.frombuffer(b"".join(positions), np.float32).reshape(len(positions), -1)
+        return pd.Series(np.argmax((found - middle) @ centres.T, axis=1))
+
+    rows = stored(rows.withColumn("centre", nearest("position")).drop("position"), "packing-shards")
+    sizes = {r.centre: r.n for r in rows.groupBy("centre").agg(F.sum(F.octet_length("tail")).alias("n")).collect()}  # one row per centre
+    shards = dealt([sizes.get(i, 0) for i in range(n)], centres, limit)
+    before, own = (F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("centre") + 1) for values in zip(*shards))
+    return rows.withColumn("shard", before + F.pmod(F.xxhash64("row"), own.cast("long")))
+
+
 def packed(docs: DataFrame, path: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset) of every piece of every row of ``docs``.
 
@@ -142,20 +168,20 @@ def packed(docs: DataFrame, path: str, window: int = WINDOW, shard_tokens: int =
     token. Each token lies in exactly one piece.
     """
     def cut(texts: pa.Array) -> pa.Array:
-        sizes, sums, tails = [], [], []
+        sizes, sums, tails, places = [], [], [], []
         for t in texts:
             ids = np.append(tokenizer(path).encode(t.as_py() or ""), np.uint16(END_ID))
             whole = len(ids) // window
             sizes.append(len(ids))
             sums.append([checksum(ids[i * window:(i + 1) * window]) for i in range(whole)])
             tails.append(ids[whole * window:].tobytes())
+            places.append(tokenizer(path).position(ids[whole * window:]).tobytes())
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.list_(pa.int64())),
-                                           pa.array(tails, pa.binary())], names=["doc_tokens", "sums", "tail"])
+                                           pa.array(tails, pa.binary()), pa.array(places, pa.binary())],
+                                          names=["doc_tokens", "sums", "tail", "position"])
 
-    rows = add_column(docs, "cut", "struct<doc_tokens: long, sums: array<long>, tail: binary>", cut, keep=["doc_id"])
+    rows = add_column(docs, "cut", "struct<doc_tokens: long, sums: array<long>, tail: binary, position: binary>", cut, keep=["doc_id"])
     rows = stored(rows.select("doc_id", "cut.*", F.monotonically_increasing_id().alias("row")), "packing-tokens")
-    left = rows.agg(F.sum(F.octet_length("tail"))).first()[0] or 0
-    shards = max(1, -(-left // (2 * shard_tokens)))
 
     def pack(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("row", ignore_index=True)
@@ -178,8 +204,7 @@ def packed(docs: DataFrame, path: str, window: int = WINDOW, shard_tokens: int =
         return found.drop(columns="doc")
 
     # pandas would turn whole numbers beside missing ones into inexact ones, so ids travel as text
-    pieces = rows.withColumn("doc_id", F.col("doc_id").cast("string")).groupBy(
-        F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard")).applyInPandas(
+    pieces = by_likeness(rows, 2 * shard_tokens).withColumn("doc_id", F.col("doc_id").cast("string")).groupBy("shard").applyInPandas(
         pack, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 

@@ -80,6 +80,43 @@ def test_neighbours_share_rare_terms():
     assert sum(length for w in windows for _, _, length in w) == 3000 and same.count(1) >= len(same) - 2
 
 
+def test_seeds_ask_for_all_their_terms():
+    """The second document of each window is the best of all by BM25, each term of the seed counted."""
+    rng = np.random.default_rng(2)
+    tails = [rng.integers(0, 60, 100).astype(np.uint16) for _ in range(40)]
+    counts = np.stack([np.bincount(t, minlength=60) for t in tails])
+    df = (counts > 0).sum(axis=0)
+    weight = np.log1p((40 - df + 0.5) / (df + 0.5)) * counts * (packing.K1 + 1) / (counts + packing.K1)
+    used = set()
+    for first, second in ([doc for doc, _, _ in w] for w in packing.fill_windows(tails, 200)):
+        score = weight @ (counts[first] > 0)
+        best = max(score[i] for i in range(40) if i not in used | {first})
+        assert np.isclose(score[second], best, rtol=1e-5)
+        used |= {first, second}
+
+
+def test_like_documents_share_a_shard(spark):
+    """Where topics are smaller than a shard, most of the ten best neighbours by BM25 lie in the seed's own shard."""
+    rng = np.random.default_rng(3)
+    topics = [["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(60)] for _ in range(100)]
+    texts = [" ".join(rng.choice(topics[i % 100], 80)) for i in range(1200)]
+    tokens = packing.tokenizer(RANKS)
+    tails = [tokens.encode(t) for t in texts]
+    rows = spark.createDataFrame([(i, bytearray(t.tobytes()), bytearray(tokens.position(t).tobytes())) for i, t in enumerate(tails)],
+                                 "row long, tail binary, position binary")
+    counts = np.zeros((1200, 50257), np.float32)
+    for i, t in enumerate(tails):
+        np.add.at(counts[i], t, 1)
+    df, size = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    weight = np.log1p((1200 - df + 0.5) / (df + 0.5)) * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * size / size.mean()))
+    score = (counts > 0).astype(np.float32) @ weight.T
+    np.fill_diagonal(score, -1)
+    best = np.argsort(-score, axis=1)[:, :10]
+    for shards in (5, 20):
+        shard = np.array([r.shard for r in packing.by_likeness(rows, sum(t.nbytes for t in tails) // shards + 1).orderBy("row").collect()])
+        assert len(set(shard)) >= shards and (shard[best] == shard[:, None]).mean() >= 0.9
+
+
 @pytest.mark.parametrize("sizes", [[0, 0, 1], [1024], [1023, 1], [700, 700, 700]])
 def test_windows_of_few_documents(sizes):
     windows = packing.fill_windows([np.zeros(n, np.uint16) for n in sizes])
