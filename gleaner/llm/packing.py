@@ -30,6 +30,8 @@ SHARD_TOKENS = 2_000_000
 DIRECTIONS = 32  # numbers that place a document among the others
 SAMPLE = 20_000  # documents that the centres of the shards are fitted on; all documents are then dealt by them
 MAX_CENTRES = 256
+MATRIX_DOCS = 5_000  # documents of a shard whose scores fit in a matrix
+MANY = 32  # a term that more than one in so many documents have is scored there
 K1, B = 1.2, 0.75
 
 
@@ -72,14 +74,24 @@ def fill_windows(tails: list[np.ndarray], window: int = WINDOW) -> list[list[tup
     idf = np.log1p((n - df + 0.5) / (df + 0.5))
     of = np.repeat(np.arange(len(known)), df)
     weight = (idf[of] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[docs] / sizes.mean()))).astype(np.float32)
-    own = of[np.argsort(docs, kind="stable")]  # each document's terms
-    begins = np.searchsorted(np.sort(docs), np.arange(n + 1))
+    # terms that many documents share are scored for all pairs at once; the others by their postings
+    many = (df > n / MANY) & (n <= MATRIX_DOCS)
+    column, held = np.cumsum(many) - 1, many[of]
+    weights, asked = np.zeros((2, n, int(many.sum())), np.float32)
+    weights[docs[held], column[of[held]]], asked[docs[held], column[of[held]]] = weight[held], 1
+    shared = asked @ weights.T if many.any() else None
+    del weights, asked
+    own, owner = of[~held], docs[~held]
+    own = own[np.argsort(owner, kind="stable")]  # each document's other terms
+    begins = np.searchsorted(np.sort(owner), np.arange(n + 1))
 
     def neighbours(seed: int) -> np.ndarray:
         terms = own[begins[seed]:begins[seed + 1]]
         ends = np.cumsum(df[terms])
-        postings = np.repeat(first[terms] - ends + df[terms], df[terms]) + np.arange(ends[-1])
+        postings = np.repeat(first[terms] - ends + df[terms], df[terms]) + np.arange(df[terms].sum())
         score = np.bincount(docs[postings], weight[postings], n)
+        if shared is not None:
+            score = score + shared[seed]
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
@@ -144,7 +156,9 @@ def by_likeness(rows: DataFrame, limit: int) -> DataFrame:
     n = min(MAX_CENTRES, 8 * -(-total // limit))
     if total <= limit:
         return rows.withColumn("shard", F.lit(0).cast("long"))
-    sample = rows.select("row", "position").orderBy(F.xxhash64("row")).limit(SAMPLE).collect()
+    share = min(1.0, SAMPLE / rows.count())
+    picked = F.pmod(F.xxhash64("row"), F.lit(1 << 40)) <= int(share * (1 << 40))  # about SAMPLE rows, whatever the number of tasks
+    sample = rows.where(picked).select("position").collect()
     x = np.stack([np.frombuffer(r.position, np.float32) for r in sample])
     middle = x.mean(axis=0)
     centres = directions(x - middle, np.ones(len(x)), n)
