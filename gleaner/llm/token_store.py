@@ -35,6 +35,7 @@ END_ID = 1
 FIRST_RULE = 1 << 20  # above all token ids
 SHARD_TOKENS = 1_000_000
 TASK_TOKENS = 8_000_000  # that a write task sorts and compresses, shard by shard
+ID_BYTES = 2  # of a token id on its way to the files; enough for vocabularies of up to 65,536 ids
 LEAST = 8  # occurrences that make a pair frequent
 LEAST_GAIN = 0.04  # share of the symbols that a round must save for another to follow
 
@@ -126,8 +127,9 @@ _SCHEMA = ("part long, shard long, before long, n_ids long, doc_ids array<long>,
            "rules binary, lengths binary, symbols binary")
 
 
-def write_tokens(rows: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS, task_tokens: int = TASK_TOKENS) -> None:
-    """Writes every row of ``rows`` (doc_id, ids as four-byte numbers) below ``folder``, a new folder.
+def write_tokens(rows: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS, task_tokens: int = TASK_TOKENS,
+                 id_bytes: int = ID_BYTES) -> None:
+    """Writes every row of ``rows`` (doc_id, ids as numbers of ``id_bytes`` bytes) below ``folder``, a new folder.
 
     Rows without an id come first; rows with the same id are in the order of a
     hash of their tokens. A document lies in one shard, which grows for it if need be.
@@ -135,7 +137,7 @@ def write_tokens(rows: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS,
     spark = rows.sparkSession
     ship_package(spark)
     rows = stored(rows.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids")), "tokens")
-    total = (rows.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // 4
+    total = (rows.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // id_bytes
     tasks = max(spark.sparkContext.defaultParallelism, -(-total // task_tokens))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +153,7 @@ def write_tokens(rows: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS,
 
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                ids = np.frombuffer(ids.as_buffer(), "<i4")
+                ids = np.frombuffer(ids.as_buffer(), f"<u{id_bytes}")
                 if held and size + len(ids) > shard_tokens:
                     yield packed()
                     shard, before, held, size = shard + 1, before + size, [], 0
@@ -164,7 +166,8 @@ def write_tokens(rows: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS,
         ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))] + [
         (n, pa.binary()) for n in ("rules", "lengths", "symbols")])
     order = ["doc_id", F.xxhash64("ids")]
-    rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(shards, _SCHEMA).write.parquet(folder)
+    rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(shards, _SCHEMA).write.option(
+        "compression", "zstd").parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,11 +204,16 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("start") + F.col("task_start")).alias("start"), "ids")
 
 
-def encoded(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids): the tokens of every whole text and an end id. NULL texts are empty."""
-    end = np.array([end_id], "<i4").tobytes()
-    return add_column(docs, "ids", "binary", lambda texts: pa.array(
-        [word_encoder(path).encode(t.as_py() or "").tobytes() + end for t in texts], pa.binary()), keep=["doc_id"])
+def encoded(docs: DataFrame, path: str, end_id: int = END_ID, id_bytes: int = ID_BYTES) -> DataFrame:
+    """(doc_id, ids): the tokens of every whole text and an end id, as numbers of
+    ``id_bytes`` bytes. NULL texts are empty."""
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder = word_encoder(path)
+        if encoder.library.get_vocab_size() > 256**id_bytes:
+            raise ValueError(f"the ids of {path} need more than {id_bytes} bytes")
+        return pa.array([np.append(encoder.encode(t.as_py() or ""), end_id).astype(f"<u{id_bytes}").tobytes() for t in texts], pa.binary())
+
+    return add_column(docs, "ids", "binary", encode, keep=["doc_id"])
 
 
 def grammar_compressed_tokens(spark: SparkSession, folder: str) -> DataFrame:
