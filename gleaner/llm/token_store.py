@@ -59,7 +59,7 @@ def _chosen(rank: np.ndarray) -> np.ndarray:
         tied = tied[(np.arange(len(tied)) - run) % 2 == 0]
         padded = np.concatenate([[False], wins, [False]])
         tied = tied[~padded[tied] & ~padded[tied + 2]]
-        wins[tied[np.append(True, np.diff(tied) > 1)]] = True
+        wins[tied[np.diff(tied, prepend=-2) > 1]] = True
     return np.flatnonzero(wins)
 
 

@@ -54,6 +54,11 @@ def test_compressed_documents_expand_to_themselves(docs):
             assert TS.tokens_between(own, rules, lengths, start, start + 5).tolist() == doc[start:start + 5]
 
 
+def test_a_run_next_to_a_more_frequent_pair():
+    assert TS._chosen(np.array([1, 5, 5])).tolist() == [0]
+    assert TS._chosen(np.array([5, 5, 5])).tolist() == [0, 2]
+
+
 def test_repetition_is_compressed():
     ids = np.tile(np.arange(50), 400)
     symbols, _, rules, _ = TS.compress(ids, np.array([len(ids)]))
