@@ -75,7 +75,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         times = np.diff(first, append=len(in_order))
         frequent = (times >= LEAST) & (in_order[first] >= 0)
         pair, times = in_order[first[frequent]], times[frequent]
-        pair = pair[np.argsort(-times, kind="stable")]
+        pair = pair[np.lexsort((_slots(pair), -times))]  # equally frequent ones in no order of their ids, so that few overlap
         table = np.full(_SLOTS, len(pair), np.int32)
         table[_slots(pair[::-1])] = np.arange(len(pair), dtype=np.int32)[::-1]  # of pairs with one slot the rarer waits for a later round
         rank = table[_slots(pairs)]
