@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from gleaner.llm.bpe import PATTERN
 
 KNOWN_WORDS = 300_000  # encoded words that a worker remembers
+LASTING_WORDS = 100_000  # of them, those met first, mostly the frequent ones, stay when the others are dropped
 PART = 1 << 20  # characters of a text that are encoded at a time
 
 _cut = re.compile("[^\\s\u2581](?= [^\\s\u2581])").search
@@ -84,8 +85,6 @@ class WordEncoder:
                 for w in text.replace("\n", " ").split(" ") if w]
 
     def pieces(self, word: str) -> list[str]:
-        if word.isalpha():
-            return [word]
         return [word[:-1], word[-1]] if word[:-1].isalpha() and not word[-1].isspace() else self.words(word)
 
     def learn(self, words: list[str]) -> None:
@@ -94,7 +93,7 @@ class WordEncoder:
         for w in odd:
             self.known[w] = np.array(self.library.encode(w[1:], add_special_tokens=False).ids, "<i4").tobytes()
         plain = [w for w in words if w[0] != "\x00"] if odd else words
-        pieces = [self.pieces(w) for w in plain]
+        pieces = [[w] if w.isalpha() else self.pieces(w) for w in plain]
         ranks = np.array(self.bpe("\x00".join([*chain.from_iterable(pieces), ""])), np.int64)
         ends = np.concatenate([[0], np.flatnonzero(self.last[ranks]) + 1]) * 4  # after each piece
         ends = ends[np.cumsum([0, *map(len, pieces)])].tolist()
@@ -106,7 +105,7 @@ class WordEncoder:
         for part in parts(text):
             words = self.split(part)
             if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
+                self.known = dict(islice(self.known.items(), LASTING_WORDS))
             if new := list(set(words).difference(self.known)):
                 self.learn(new)
             ids += map(self.known.__getitem__, words)
