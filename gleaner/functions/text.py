@@ -45,6 +45,11 @@ def remove_spaces(c: Column | str) -> Column:
     return F.replace(col_(c), F.lit(" "), F.lit(""))
 
 
+def search_words(c: Column | str) -> Column:
+    """Search words in lower case, ends stripped, inner white space made one space."""
+    return F.lower(F.regexp_replace(F.regexp_replace(col_(c), r"(?U)\s+", " "), r"^ | $", ""))
+
+
 def ascii_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits."""
     return col_(c).rlike(r"^[0-9]+$")

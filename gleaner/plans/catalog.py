@@ -20,6 +20,7 @@ from gleaner.operators import extract as X
 from gleaner.operators import fetch as FE
 from gleaner.operators import html as H
 from gleaner.operators import pairing as P
+from gleaner.operators import recrawl as RC
 from gleaner.operators import report as R
 from gleaner.operators import specs as SP
 from gleaner.operators import urls as UR
@@ -548,3 +549,22 @@ def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_groups_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.business_groups_report(stored(_listing_rows(spark, folder), "business-groups"))
+
+
+def search_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return UR.search_overlap(_urls(spark, folder), Harvest(spark, folder).searches)
+
+
+def search_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    links = stored(CR.number_urls(_kept(spark, folder)), "rank-changes")
+    return RC.search_rank_changes(links, Harvest(spark, folder).searches)
+
+
+def link_age_at_download(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return RC.link_age_at_download(_states(spark, folder), h.result_snapshots, h.responses)
+
+
+def stream_silent_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_silent_crawls(spark, table_path(folder, "result_snapshots"), Harvest(spark, folder).searches,
+                                   work_dir(spark, "stream-silent"))

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.functions.text import archive_name
+from gleaner.functions.text import archive_name, search_words
 from gleaner.operators import crawl as CR
 from gleaner.operators.extract import listing_fields
 from gleaner.operators.fetch import fetch_with_retry, with_archive_names
@@ -115,9 +115,7 @@ def search_outcome(spark: SparkSession, snapshots: DataFrame, searches: DataFram
         F.count_if(F.col("status") == "success").alias("n_downloaded"),
         F.count_if(F.col("status") == "error").alias("n_failed"))
     distinct = links.groupBy("crawl_id").agg(F.countDistinct("url").alias("distinct_urls"))
-    query = F.lower(F.regexp_replace(F.regexp_replace(F.col("query"), r"(?U)\s+", " "),
-                                     r"^ | $", ""))
-    out = (searches.select("crawl_id", "city", query.alias("query"))
+    out = (searches.select("crawl_id", "city", search_words("query").alias("query"))
            .join(per_crawl, "crawl_id", "left").join(fetched, "crawl_id", "left")
            .join(distinct, "crawl_id", "left"))
     counts = ["pages_kept", "n_links", "distinct_urls", "n_downloaded", "n_failed"]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,9 +165,11 @@ def stream_fetch_status(spark: SparkSession, responses_path: str, out_dir: str,
 
 def _crawl_stores(spark: SparkSession, snapshots_path: str, searches: DataFrame | None,
                   out_dir: str, profile: SiteProfile, trigger: str | None,
-                  max_files: int | None, number_links: bool) -> None:
+                  max_files: int | None, number_links: bool,
+                  then: Callable[[DataFrame, int], None] | None = None) -> None:
     """Shared stream: page summaries per batch, then the cut (and the
-    per-crawl link numbering) of every crawl the batch touched."""
+    per-crawl link numbering) of every crawl the batch touched. ``then`` gets
+    each batch after that."""
     states = os.path.join(out_dir, "states")
     cut = os.path.join(out_dir, "cut")
     local = os.path.join(out_dir, "local_links")
@@ -182,6 +185,8 @@ def _crawl_stores(spark: SparkSession, snapshots_path: str, searches: DataFrame
             kept = spark.read.parquet(os.path.join(cut, f"batch={batch_id}"))
             numbered = index_within(CR.number_urls(kept), "crawl_id", "id", "local_id")
             _write_batch(numbered.drop("id"), local, batch_id)
+        if then:
+            then(batch, batch_id)
 
     run_stream(stream_source(spark, snapshots_path, "result_snapshots", max_files), handle,
                os.path.join(out_dir, "checkpoint"), trigger)
@@ -223,6 +228,46 @@ def stream_url_numbering(spark: SparkSession, snapshots_path: str, searches: Dat
     return result
 
 
+def stream_silent_crawls(spark: SparkSession, snapshots_path: str, searches: DataFrame | None,
+                         out_dir: str, profile: SiteProfile = DEFAULT_PROFILE,
+                         trigger: str | None = "available", max_files: int | None = None,
+                         minutes: int = 15) -> DataFrame:
+    """Crawls that fell silent before their end, with the last page to resume from.
+
+    A crawl is silent when the newest capture of any crawl is more than
+    ``minutes`` later than its own newest one and nothing has stopped it. Every batch
+    writes the alarms that then stand to ``out_dir/alarms``, so they can be read while the
+    stream runs; a later visit withdraws one. The state is one row per crawl. Each
+    batch writes it anew in place of the version before the last, so a repeated batch
+    finds the version that it started from.
+    """
+    state, alarms = os.path.join(out_dir, "crawls"), os.path.join(out_dir, "alarms")
+    columns = ["crawl_id", "last_seq", "last_url", "silent_since"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        cut = spark.read.parquet(os.path.join(out_dir, "cut", f"batch={batch_id}"))
+        reasons = cut.groupBy("crawl_id").agg((F.max("stop_reason") == "exhausted").alias("going_on"))
+        rows = (batch.groupBy("crawl_id").agg(F.max(F.struct("seq", "url")).alias("last"), F.max("captured_at").alias("at"))
+                .join(reasons, "crawl_id").withColumn("batch", F.lit(batch_id)))
+        if batch_id:
+            rows = rows.unionByName(spark.read.parquet(f"{state}/{(batch_id - 1) % 2}"))
+        rows.groupBy("crawl_id").agg(
+            F.max("last").alias("last"), F.max("at").alias("at"), F.max_by("going_on", "batch").alias("going_on"),
+            F.max("batch").alias("batch")).write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+        crawls = spark.read.parquet(f"{state}/{batch_id % 2}")
+        clock = crawls.agg(F.max("at").alias("clock"))
+        silent = crawls.join(F.broadcast(clock), F.col("going_on") & (
+            F.col("at") < F.col("clock") - F.make_dt_interval(mins=F.lit(minutes))))
+        _write_batch(silent.select("crawl_id", F.col("last.seq").alias("last_seq"), F.col("last.url").alias("last_url"),
+                                   F.col("at").alias("silent_since")), alarms, batch_id)
+
+    _crawl_stores(spark, snapshots_path, searches, out_dir, profile, trigger, max_files, False, update)
+    newest = max((int(n.removeprefix("batch=")) for n in child_names(spark, alarms) if n.startswith("batch=")), default=None)
+    if newest is None:
+        return spark.createDataFrame([], "crawl_id string, last_seq int, last_url string, silent_since timestamp")
+    return spark.read.parquet(os.path.join(alarms, f"batch={newest}")).select(*columns)
+
+
 # DuckDB SQL stating the final result of stream_fetch_status.
 STREAM_FETCH_STATUS_SQL = r"""
 WITH r AS (

@@ -25,6 +25,7 @@ STATED = {
                             UR.URL_LINES_PARSED_SQL + FE.FIRST_ATTEMPT_SQL + FE.FETCH_STATUS_COUNTS_SQL_TAIL),
     "fetch_failure_report": (C.fetch_failure_report,
                              UR.URL_LINES_PARSED_SQL + FE.FIRST_ATTEMPT_SQL + FE.FETCH_FAILURE_REPORT_SQL_TAIL),
+    "search_overlap": (C.search_overlap, UR.SEARCH_OVERLAP_SQL),
     "snapshot_quality": (C.snapshot_quality, CR.SNAPSHOT_QUALITY_SQL),
     "plan_listing_urls": (C.plan_listing_urls, CR.PLAN_LISTING_URLS_SQL),
     "write_url_list": (C.write_url_list, UR.WRITE_URL_LIST_SQL),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 
 from gleaner.plans import catalog as C
+from gleaner.plans.collect import kept_pages
 from gleaner.sources.tables import read_table
 from gleaner.streaming import jobs as ST
 
@@ -83,3 +85,29 @@ def test_file_before_its_manifest_entry(spark, sf001, tmp_dir):
     table = ST.stream_listing_table(spark, archive, manifests, out)
     expected = C.present_table(spark, sf001)
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_silent_crawls(spark, data_dir, tmp_dir):
+    # as if every crawl had broken off after its second page
+    begun = read_table(spark, f"{data_dir}/sf0.1", "result_snapshots").where("seq <= 2").toArrow()
+    pq.write_table(begun, os.path.join(tmp_dir, "begun.parquet"))
+    snaps = _split(os.path.join(tmp_dir, "begun.parquet"), os.path.join(tmp_dir, "snaps"), 3)
+    late = os.path.join(snaps, "part-000.parquet")
+    os.replace(late, os.path.join(tmp_dir, "late.parquet"))
+    out = os.path.join(tmp_dir, "silent")
+    searches = read_table(spark, f"{data_dir}/sf0.1", "searches")
+    ST.stream_silent_crawls(spark, snaps, searches, out, max_files=1)
+    assert len([n for n in os.listdir(f"{out}/alarms") if n.startswith("batch=")]) == 2
+    os.replace(os.path.join(tmp_dir, "late.parquet"), late)
+    got = ST.stream_silent_crawls(spark, snaps, searches, out, max_files=1)
+
+    pages = spark.createDataFrame(begun)
+    going_on = {r.crawl_id for r in kept_pages(pages, searches).collect() if r.stop_reason == "exhausted"}
+    visits = {}
+    for r in pages.select("crawl_id", "seq", "url", "captured_at").collect():
+        visits.setdefault(r.crawl_id, []).append(r)
+    newest = {c: max(r.captured_at for r in rows) for c, rows in visits.items()}
+    clock = max(newest.values())
+    expected = [(c, *max((r.seq, r.url) for r in visits[c]), newest[c]) for c in going_on
+                if clock - newest[c] > timedelta(minutes=15)]
+    assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
