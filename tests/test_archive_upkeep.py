@@ -6,10 +6,12 @@ import datetime as dt
 import random
 import re
 import shutil
+import time
 from collections import Counter
 
 import pytest
 
+from gleaner.operators import matching
 from gleaner.operators.drift import archive_growth, layout_drift
 from gleaner.operators.matching import match_venues
 from gleaner.operators.report import business_groups_report
@@ -80,6 +82,30 @@ def test_matches_equal_those_of_all_pairs(spark):
     assert Counter(map(tuple, got.collect())) == Counter(map(best, places))
 
 
+def test_many_alike_texts_are_matched_in_time(spark, monkeypatch):
+    monkeypatch.setattr(matching, "CROWD", 500)
+    rng = random.Random(7)
+    names = ["".join(rng.choice("абвгдежзиклмнопрстуфхцчшэюя") for _ in range(9)) for _ in range(5000)]
+    street = "{}, проспект Каменный Ручей, Астана"
+    venues = spark.createDataFrame([(f"u{i:04d}", n, street.format(i)) for i, n in enumerate(names)], "url string, name string, address string")
+    places = spark.createDataFrame([(i, n + " кафе", street.format(i)) for i, n in enumerate(names)], "id bigint, name string, address string")
+    start = time.monotonic()
+    got = match_venues(places, venues).collect()
+    assert time.monotonic() - start < 60  # each of the 25 million pairs has a similarity of about 0.6
+    assert {r.id: r.url for r in got} == {i: f"u{i:04d}" for i in range(5000)}
+    assert min(r.similarity for r in got) > 0.8
+
+
+def test_equal_pieces_count_as_equal_texts(spark):
+    """Also beyond the characters of two bytes."""
+    columns = "name string, address string"
+    places = spark.createDataFrame([(1, "aaaaa", ""), (2, "\U00010428\U00010429\U0001042a", "b"), (3, "ab", "")], f"id bigint, {columns}")
+    venues = spark.createDataFrame([("v", "aaaaa", ""), ("u", "aaa", "a"), ("t", "aaa", ""), ("x", "\U00010428\U00010429\U0001042a", "c"),
+                                    ("w", "ab", "")], f"url string, {columns}")
+    assert {r.id: (r.url, r.similarity) for r in match_venues(places, venues).collect()} == {
+        1: ("t", 1.0), 2: ("x", 0.5), 3: (None, None)}
+
+
 def files(spark, pages):
     """(day, name, markup) as archive rows."""
     return spark.createDataFrame([(f"/{i}/cafe_{n}.html", T0 + dt.timedelta(days=day), len(html), bytearray(html))
