@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gleaner.llm.common import add_column, read
 from gleaner.llm.tokenizer_files import tokenizer_file
-from gleaner.llm.vocabularies import word_encoder
+from gleaner.llm.vocabularies import WordEncoder, word_encoder
 from gleaner.session import ship_package, stored, work_dir
 
 END_ID = 1
@@ -36,6 +36,7 @@ FIRST_RULE = 1 << 20  # above all token ids
 SHARD_TOKENS = 1_000_000
 TASK_TOKENS = 8_000_000  # that a write task sorts and compresses, shard by shard
 ID_BYTES = 2  # of a token id on its way to the files; enough for vocabularies of up to 65,536 ids
+ENCODED_BYTES = 4 << 20  # of text that is encoded at a time, in which each different word is looked at once
 LEAST = 8  # occurrences that make a pair frequent
 LEAST_GAIN = 0.04  # share of the symbols that a round must save for another to follow
 
@@ -204,6 +205,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("start") + F.col("task_start")).alias("start"), "ids")
 
 
+def encoded_texts(encoder: WordEncoder, texts: pa.Array, end_id: int, id_bytes: int) -> pa.Array:
+    """The ids of each text and ``end_id``, as numbers of ``id_bytes`` bytes."""
+    return pa.array([np.append(ids, end_id).astype(f"<u{id_bytes}").tobytes() for ids in encoder.encode_all(texts)], pa.binary())
+
+
 def encoded(docs: DataFrame, path: str, end_id: int = END_ID, id_bytes: int = ID_BYTES) -> DataFrame:
     """(doc_id, ids): the tokens of every whole text and an end id, as numbers of
     ``id_bytes`` bytes. NULL texts are empty."""
@@ -211,9 +217,9 @@ def encoded(docs: DataFrame, path: str, end_id: int = END_ID, id_bytes: int = ID
         encoder = word_encoder(path)
         if encoder.library.get_vocab_size() > 256**id_bytes:
             raise ValueError(f"the ids of {path} need more than {id_bytes} bytes")
-        return pa.array([np.append(encoder.encode(t.as_py() or ""), end_id).astype(f"<u{id_bytes}").tobytes() for t in texts], pa.binary())
+        return encoded_texts(encoder, texts, end_id, id_bytes)
 
-    return add_column(docs, "ids", "binary", encode, keep=["doc_id"])
+    return add_column(docs, "ids", "binary", encode, keep=["doc_id"], size=ENCODED_BYTES)
 
 
 def grammar_compressed_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,15 @@ from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
 from gleaner.llm.bpe import PATTERN
+from gleaner.llm.common import text_bytes
 
 KNOWN_WORDS = 300_000  # encoded words that a worker remembers
 LASTING_WORDS = 100_000  # of them, those met first, mostly the frequent ones, stay when the others are dropped
@@ -42,11 +45,16 @@ class WordEncoder:
 
     Merges run in ``tiktoken``, with a NUL byte as the mark. Words with characters
     outside the common scripts, whose normal form might differ, go to ``tokenizers``.
+    ``encode_all`` finds the ids of each different word of many texts once.
     """
 
     _END = "</w>"
     _plain = re.compile("[\x01-\x1b\x20-\u012f\u0131-\u024f\u0400-\u045f\u2010-\u2027\u2030-\u205e\u4e00-\u9fa5]*").fullmatch
 
+    # the split whose pieces ``spelled_out`` finds from kinds of characters: letters, digits, others
+    _split = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    _kinds = (r"\p{L}", r"\p{N}")
+
     def __init__(self, path: str):
         self.known: dict[str, bytes] = {}
         self.library = Tokenizer.from_file(path)
@@ -54,7 +62,13 @@ class WordEncoder:
         with open(path, encoding="utf-8") as file:
             parsed = json.load(file)
         vocabulary, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
-        self.words = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        split = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(split).findall
+        self.by_kind = split == self._split
+        self.kinds = np.zeros(1 << 16, np.int8)
+        plain = "".join(c for c in map(chr, range(0xD800)) if self._plain(c))
+        for kind, pattern in enumerate(self._kinds, 1):
+            self.kinds[[ord(c) for c in regex.findall(pattern, plain)]] = kind
         self.marks = [t["content"] for t in parsed["added_tokens"]]
         # the printable stand-ins of the bytes that have no character of their own
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -111,6 +125,47 @@ class WordEncoder:
             ids += map(self.known.__getitem__, words)
         return np.frombuffer(b"".join(ids), "<i4")
 
+    def spelled_out(self, words: pa.Array) -> tuple[str, np.ndarray]:
+        """The pieces of plain words without apostrophes, each with a NUL after it, and how many each word has."""
+        codes = np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        kind = self.kinds[codes]
+        last = np.append((kind[1:] != kind[:-1]) | (kind[1:] == 2), True)  # each digit is a piece
+        ends = np.cumsum(pc.utf8_length(words).to_numpy(), dtype=np.int64)
+        last[ends - 1] = True
+        text = np.insert(codes, np.flatnonzero(last) + 1, 0).tobytes().decode("utf-32-le")
+        return text, np.diff(np.cumsum(last)[ends - 1], prepend=0)
+
+    def encode_plain(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of texts in which all characters are plain."""
+        # trimmed, as Arrow's split may read on behind a text that ends with a space
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+        places = split.flatten().dictionary_encode()
+        words, places = places.dictionary, places.indices.to_numpy()
+        odd = pc.or_(pc.match_substring(words, "'"), pc.equal(words, "")).to_numpy(zero_copy_only=False)
+        text, count = self.spelled_out(words.filter(pa.array(~odd))) if not odd.all() else ("", np.empty(0, np.int64))
+        pieces = [self.words(w) for w in words.filter(pa.array(odd)).to_pylist()]
+        text += "".join(p + "\x00" for p in chain.from_iterable(pieces))
+        ranks = np.array(self.bpe(text), np.int64)
+        ends = np.append(0, np.flatnonzero(self.last[ranks]) + 1)[np.cumsum([*count, *map(len, pieces)], dtype=np.int64)]
+        start, size = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        order = np.argsort(odd, kind="stable")  # of the words in ``text``
+        size[order] = np.diff(ends, prepend=0)
+        start[order] = ends - size[order]
+        sizes = size[places]
+        bounds = np.append(0, np.cumsum(sizes))
+        ids = self.ids[ranks][np.repeat(start[places] - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        bounds = bounds[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64))].tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. NULL is empty."""
+        texts = texts.fill_null("")
+        held = texts.to_pylist()
+        plain = np.array([self.by_kind and len(t) <= PART and bool(self._plain(t)) and not any(m in t for m in self.marks)
+                          for t in held], bool)
+        ids = iter(self.encode_plain(texts.filter(pa.array(plain))) if plain.any() else [])
+        return [next(ids) if p else self.encode(t) for p, t in zip(plain, held)]
+
 
 class ByteEncoder:
     """Byte-level BPE by a rank file (base64 token and rank per line). Marks such as an end-of-text string are plain text."""

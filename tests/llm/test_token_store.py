@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,6 +27,25 @@ def test_words_equal_the_library(pieces):
     assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(PIECES, max_size=5))
+def test_many_texts_have_the_ids_of_the_library(texts):
+    texts = [None, *("".join(t) for t in texts), "", "ends in a space ", " begins with one", "it's 'sa ''s don't12 x--7 "]
+    encoder = V.word_encoder(WORDS)
+    assert [i.tolist() for i in encoder.encode_all(pa.array(texts, pa.string()))] == [
+        encoder.library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_a_repeated_word_is_looked_at_once(monkeypatch):
+    encoder, seen = V.WordEncoder(WORDS), []
+    bpe = encoder.bpe
+    monkeypatch.setattr(encoder, "bpe", lambda text: seen.append(text) or bpe(text))
+    texts = pa.array([f"Common words, number{i % 3} " * 20 for i in range(500)])
+    ids = [t for found in TS.encoded_texts(encoder, texts, 1, 2) for t in [np.frombuffer(found.as_py(), "<u2")]]
+    assert len(ids) == 500 and all(i[-1] == 1 for i in ids)
+    assert len(seen) == 1 and seen[0].count("common") == 1
+
+
 @settings(max_examples=300, deadline=None)
 @given(PIECES)
 def test_cuts_do_not_change_the_ids(pieces):
